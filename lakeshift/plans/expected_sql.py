@@ -97,10 +97,14 @@ def micros_sql(expr: str) -> str:
 
 
 def all_events_cte(specs=SHOP_TABLES) -> str:
-    """CTE ``allev``: ``table_name, record_key, op, ts_ms, partition, offset, timestamp`` of all tables."""
+    """CTE ``allev``: every table's decoded events with ``table_name`` and ``record_key``.
+
+    Images are JSON-typed structs of each table's own fields, so ``before``
+    and ``after`` are only used per table; the other columns are shared.
+    """
     parts = []
     for spec in specs:
         parts.append(f"""SELECT '{spec.name}' AS table_name, coalesce(after.{spec.key}, before.{spec.key}) AS record_key,
-         op, ts_ms, "partition", "offset", "timestamp", key, value FROM ev_{spec.name}""")
+         before, after, op, ts_ms, topic, "partition", "offset", "timestamp", key, value FROM ev_{spec.name}""")
     ctes = [events_cte(spec, suffix=f"_{spec.name}") for spec in specs]
     return ",\n".join(ctes) + ",\nallev AS (\n  " + "\n  UNION ALL\n  ".join(parts) + "\n)"

@@ -25,6 +25,7 @@ DEFAULT_CONF = {
     "spark.sql.json.enablePartialResults": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 # Object-store access keys come from the standard environment variables.
