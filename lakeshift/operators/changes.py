@@ -55,19 +55,29 @@ def latest_per_key(
     keys: Sequence[str],
     carry: Sequence[str],
     order: Sequence[str] = WINNER_ORDER,
+    skip_null_keys: bool = True,
 ) -> DataFrame:
     """The winning change per key: greatest ``order`` tuple, nulls lowest.
 
-    ``keys`` group the changes (rows with a null key must be filtered out by
-    the caller); ``carry`` are the columns kept from the winner, which may
-    include the ordering columns.  Exact copies of a change tie completely
-    and are interchangeable.
+    ``keys`` group the changes; ``carry`` are the columns kept from the
+    winner, which may include the ordering columns.  Exact copies of a change
+    tie completely and are interchangeable.  With ``skip_null_keys`` groups
+    with a null key are dropped *after* the aggregation: a filter on a key
+    computed by a JSON parse would otherwise be pushed below the parse and
+    evaluate it again for every row.
     """
+    keyed = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        keyed = c if keyed is None else keyed & c
     ranked = F.struct(
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-        F.struct(*[F.col(c) for c in carry]).alias("_v"),
+        F.struct(*[F.col(c) for c in carry], keyed.alias("_keyed")).alias("_v"),
     )
-    return changes.groupBy(*keys).agg(F.max(ranked).alias("_w")).select(*keys, "_w._v.*")
+    won = changes.groupBy(*keys).agg(F.max(ranked).alias("_w"))
+    if skip_null_keys:
+        won = won.filter(F.col("_w._v._keyed"))
+    return won.select(*keys, *[F.col(f"_w._v.{c}").alias(c) for c in carry])
 
 
 def split_winners(winners: DataFrame, operation: str = "operation") -> tuple[DataFrame, DataFrame]:
@@ -76,29 +86,44 @@ def split_winners(winners: DataFrame, operation: str = "operation") -> tuple[Dat
     return winners.filter(op == DELETE_OP), winners.filter(op.isin(*UPSERT_OPS))
 
 
-def merge_upsert(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _on(keys: list[str], left: str, right: str) -> Column:
+    cond = None
+    for k in keys:
+        c = F.col(f"{left}.{k}") == F.col(f"{right}.{k}")
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def merge_upsert(target: DataFrame, rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Replace every column of target rows whose key matches a row; insert the rest.
 
     ``rows`` has one row per non-null key and the target's columns.  Each
     matching target row is replaced (a repeated target key stays repeated);
     target rows with null or unmatched keys are kept unchanged.
     """
+    keys = _keys(key)
     columns = target.columns
     t = target.alias("t")
     r = rows.select(*columns).withColumn("_hit", F.lit(True)).alias("r")
     # Full outer join on the key: matched target rows take the row's values,
     # unmatched rows on either side pass through.
-    joined = t.join(r, F.col(f"t.{key}") == F.col(f"r.{key}"), "full_outer")
+    joined = t.join(r, _on(keys, "t", "r"), "full_outer")
     hit = F.col("r._hit").isNotNull()
     return joined.select(*[F.when(hit, F.col(f"r.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns])
 
 
-def merge_delete(target: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def merge_delete(target: DataFrame, keys: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Remove target rows whose key is among ``keys``; unknown keys change nothing."""
-    return target.join(keys.select(key).distinct(), key, "left_anti")
+    names = _keys(key)
+    return target.join(keys.select(*names).distinct(), names, "left_anti")
 
 
-def apply_changes(target: DataFrame, winners: DataFrame, key: str, operation: str = "operation") -> DataFrame:
+def apply_changes(target: DataFrame, winners: DataFrame, key: str | Sequence[str],
+                  operation: str = "operation") -> DataFrame:
     """Apply one batch's winners to the target in a single pass.
 
     ``winners`` holds one row per non-null key with the target's columns plus
@@ -106,10 +131,11 @@ def apply_changes(target: DataFrame, winners: DataFrame, key: str, operation: st
     replaces them in every column, or inserts; any other operation leaves the
     key as it was.  Target rows without a winner stay unchanged.
     """
+    keys = _keys(key)
     columns = target.columns
     t = target.withColumn("_in_t", F.lit(True)).alias("t")
     w = winners.select(*columns, F.col(operation).alias("_op"), F.lit(True).alias("_in_w")).alias("w")
-    joined = t.join(w, F.col(f"t.{key}") == F.col(f"w.{key}"), "full_outer")
+    joined = t.join(w, _on(keys, "t", "w"), "full_outer")
     in_target = F.col("t._in_t").isNotNull()
     in_batch = F.col("w._in_w").isNotNull()
     is_delete = in_batch & F.coalesce(F.col("w._op") == DELETE_OP, F.lit(False))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators import changes as ch
-from lakeshift.sources.messages import read_state, table_path
+from lakeshift.sources.messages import read_state, spread, table_path
 from lakeshift.sources.storage import CurrentTable, run_dir
 from lakeshift.spec import CUSTOMERS
 
@@ -25,7 +25,7 @@ LOOKUP_CUSTOMER = 9
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers change log, with the schema stored in its files."""
-    return spark.read.parquet(table_path(data_dir, "customer_log"))
+    return spread(spark.read.parquet(table_path(data_dir, "customer_log")))
 
 
 def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def winners_by_image(log: DataFrame) -> DataFrame:
     """Winning change per customer key, keyed from the after image, else the before image."""
     keyed = log.select(
         ch.key_by_image(KEY).alias(KEY), "operation", "event_timestamp", "partition", "offset", "after"
-    ).filter(F.col(KEY).isNotNull())
+    )
     return ch.latest_per_key(keyed, [KEY], ["operation", "event_timestamp", "partition", "offset", "after"])
 
 
@@ -61,7 +61,7 @@ def winners_by_operation(log: DataFrame) -> DataFrame:
     """Winning change per customer key, keyed from the before image for deletes."""
     keyed = log.select(
         ch.key_by_operation(KEY).alias(KEY), "operation", "event_timestamp", "partition", "offset", "after"
-    ).filter(F.col(KEY).isNotNull())
+    )
     return ch.latest_per_key(keyed, [KEY], ["operation", "event_timestamp", "partition", "offset", "after"])
 
 

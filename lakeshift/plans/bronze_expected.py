@@ -78,3 +78,26 @@ BROKEN_MESSAGES_SQL = _table_events(
 REDELIVERED_MESSAGES_SQL = """SELECT topic, "partition", key, value, count(*) AS copies,
        min("offset") AS first_offset, max("offset") AS last_offset
 FROM cdc_messages GROUP BY topic, "partition", key, value HAVING count(*) >= 2"""
+
+_MUX_PARTS = []
+for _s in SHOP_TABLES:
+    _MUX_PARTS.append(
+        f"SELECT '{_s.name}' AS table_name, to_json(before) AS before_json, to_json(after) AS after_json, "
+        f"op AS operation, ts_ms AS event_timestamp, \"offset\" FROM ev_{_s.name}"
+    )
+
+# The multiplexed log: every table's changes with JSON images (compare as parsed JSON).
+MULTIPLEXED_LOG_SQL = ("WITH " + ",\n".join(events_cte(s, suffix=f"_{s.name}") for s in SHOP_TABLES)
+                       + "\n" + "\nUNION ALL\n".join(_MUX_PARTS))
+
+# The orders rows of the multiplexed log, typed again.
+ORDERS_LOG_SQL = f"""WITH {events_cte(SPECS['orders'])}
+SELECT before, after, op AS operation, ts_ms AS event_timestamp, "offset" FROM ev"""
+
+# Snapshot-read messages of the products table (compare key and value as parsed JSON).
+PRODUCT_SNAPSHOT_MESSAGES_SQL = """SELECT 'shopdb.public.products' AS topic, product_id AS record_key, 'r' AS op,
+       1772323200000 AS ts_ms, encode(to_json(struct_pack(product_id := product_id))::VARCHAR) AS key,
+       encode(to_json(struct_pack(before := NULL, after := struct_pack(product_id := product_id,
+           product_name := product_name, category := category, price := price, stock := stock,
+           created_at := created_at, updated_at := updated_at), op := 'r', ts_ms := 1772323200000))::VARCHAR) AS value
+FROM cur_products"""

@@ -36,7 +36,7 @@ def table_events(messages: DataFrame, spec: TableSpec, prefix: str = "shopdb", s
         "partition",
         "offset",
         "after",
-    ).filter(F.col("record_key").isNotNull())
+    )
 
 
 def winners(events: DataFrame, group: tuple[str, ...] = ("record_key",)) -> DataFrame:
@@ -61,12 +61,12 @@ def write_current(spark: SparkSession, rows: DataFrame, spec: TableSpec, target:
                   keep_event_time: bool = False) -> CurrentTable:
     """Write a batch's result as the table at ``target``.
 
-    The table is first created empty with its row schema when absent, so a
-    batch without upserts still leaves a readable target.
+    An empty result is still written, with the row schema, so a batch
+    without upserts leaves a readable, empty target rather than none.
     """
     table = CurrentTable(target, spec.state_schema(keep_event_time))
-    table.ensure(spark)
-    table.commit(rows, version)
+    if not table.commit(rows, version):
+        return table
     return table
 
 
@@ -115,7 +115,7 @@ def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- all six tables -------------------------------------------------------------
 def all_table_winners(messages: DataFrame, specs=SHOP_TABLES) -> DataFrame:
     """Winner per (table, key) over the messages of all table topics, in one shuffle."""
-    events = decode_all_tables(messages, specs).filter(F.col("record_key").isNotNull())
+    events = decode_all_tables(messages, specs)
     return ch.latest_per_key(
         events.select("table_name", "record_key", *WINNER_COLUMNS, "after"),
         ["table_name", "record_key"],

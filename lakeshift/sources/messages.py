@@ -39,9 +39,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer splits than that.
+
+    A table stored as a few unsplittable files (one row group each) scans in
+    as many tasks; the CPU-heavy decoding after it would then run on a few
+    cores.  Large inputs already have more splits than cores and are left
+    as they are, without an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Messages stored as Parquet, with the declared message schema."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
 
 
 def read_topics(spark: SparkSession, servers: str, topics: Iterable[str], starting: str = "earliest",
@@ -100,4 +112,4 @@ def read_change_log(spark: SparkSession, path: str, spec: TableSpec | None = Non
 def read_state(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A current-state table stored as plain Parquet under its declared row schema."""
     spec = SPECS[name]
-    return spark.read.schema(spec.state_schema(STATE_EVENT_TIME.get(name, False))).parquet(path)
+    return spread(spark.read.schema(spec.state_schema(STATE_EVENT_TIME.get(name, False))).parquet(path))

@@ -119,6 +119,11 @@ class CurrentTable:
         df.select(*[c.name for c in self.schema.fields]).write.mode("overwrite").parquet(self._version_path(version))
         return True
 
+    def latest_before(self, spark: SparkSession, version: int) -> int | None:
+        """The newest committed version older than ``version``."""
+        older = [v for v in self.committed_versions(spark) if v < version]
+        return older[-1] if older else None
+
     def next_version(self, spark: SparkSession) -> int:
         v = self.current_version(spark)
         return 0 if v is None else v + 1

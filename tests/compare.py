@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 from decimal import Decimal
 
@@ -50,24 +51,47 @@ def _key(row):
     return repr(row)
 
 
-def spark_rows(df: DataFrame, columns: list[str] | None = None) -> list[tuple]:
+def _drop_nulls(v):
+    if isinstance(v, dict):
+        return {k: _drop_nulls(x) for k, x in v.items() if x is not None}
+    if isinstance(v, list):
+        return [_drop_nulls(x) for x in v]
+    return v
+
+
+def json_norm(v):
+    """JSON text or bytes as a parsed value, with null fields dropped."""
+    if v is None:
+        return None
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        v = bytes(v).decode("utf-8")
+    return norm(_drop_nulls(json.loads(v)))
+
+
+def _cell(value, column, json_columns):
+    return json_norm(value) if column in json_columns else norm(value)
+
+
+def spark_rows(df: DataFrame, columns: list[str] | None = None, json_columns=()) -> list[tuple]:
     columns = columns or df.columns
-    return sorted((tuple(norm(r[c]) for c in columns) for r in df.select(*columns).collect()), key=_key)
+    rows = df.select(*columns).collect()
+    return sorted((tuple(_cell(r[c], c, json_columns) for c in columns) for r in rows), key=_key)
 
 
-def duck_rows(con, sql: str, columns: list[str] | None = None) -> list[tuple]:
+def duck_rows(con, sql: str, columns: list[str] | None = None, json_columns=()) -> list[tuple]:
     rel = con.sql(sql)
     names = rel.columns
     rows = rel.fetchall()
-    idx = [names.index(c) for c in columns] if columns else range(len(names))
-    return sorted((tuple(norm(r[i]) for i in idx) for r in rows), key=_key)
+    columns = columns or names
+    idx = [names.index(c) for c in columns]
+    return sorted((tuple(_cell(r[i], c, json_columns) for i, c in zip(idx, columns)) for r in rows), key=_key)
 
 
-def assert_same_rows(df: DataFrame, con, sql: str, columns: list[str] | None = None) -> int:
+def assert_same_rows(df: DataFrame, con, sql: str, columns: list[str] | None = None, json_columns=()) -> int:
     """The Spark result equals the SQL result as a multiset of rows."""
     columns = columns or df.columns
-    got = spark_rows(df, columns)
-    want = duck_rows(con, sql, columns)
+    got = spark_rows(df, columns, json_columns)
+    want = duck_rows(con, sql, columns, json_columns)
     if got != want:
         gs, ws = set(got), set(want)
         extra = [r for r in got if r not in ws][:5]
