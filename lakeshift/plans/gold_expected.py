@@ -80,3 +80,26 @@ ORDER_SUMMARY_FROM_MESSAGES_SQL = summary_sql(
 ORDER_SUMMARY_AFTER_CUSTOMER_CHANGES_SQL = summary_sql(
     "cur_orders", f"({CUSTOMERS_AFTER_APPLY_SQL})", "cur_payments", "cur_order_items"
 )
+
+
+def decoded_current_sql(name: str) -> str:
+    """Current rows of one table from its messages, in logical types."""
+    from lakeshift.plans.expected_sql import winners_cte
+
+    spec = SPECS[name]
+    cols = []
+    for c in spec.columns:
+        ref = f"after.{c.name}"
+        if c.kind == "money":
+            cols.append(f"{money_sql(ref)} AS {c.name}")
+        elif c.kind == "timestamp":
+            cols.append(f"{micros_sql(ref)} AS {c.name}")
+        else:
+            cols.append(f"{ref} AS {c.name}")
+    return f"WITH {events_cte(spec)}, {winners_cte(spec)}\nSELECT {', '.join(cols)} FROM won WHERE op IN ('c', 'u', 'r')"
+
+
+# Current customers, products and orders from their messages, decoded.
+CUSTOMERS_CURRENT_DECODED_SQL = decoded_current_sql("customers")
+PRODUCTS_CURRENT_DECODED_SQL = decoded_current_sql("products")
+ORDERS_CURRENT_DECODED_SQL = decoded_current_sql("orders")
