@@ -53,7 +53,7 @@ def bronze_all_tables_job(spark: SparkSession, messages_folder: str, log_root: s
     six logs.
     """
     paths = run_log_streams(
-        spark, lambda: stream_messages(spark, messages_folder, glob), log_root, checkpoint_root, bounded=bounded
+        spark, lambda spec: stream_messages(spark, messages_folder, glob), log_root, checkpoint_root, bounded=bounded
     )
     return read_logs(spark, paths)
 

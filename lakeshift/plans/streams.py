@@ -21,7 +21,7 @@ def silver_stream_all_tables_job(spark: SparkSession, messages_folder: str, root
     """Messages to change logs (one stream per table), then the logs to the
     current tables (one stream for all tables).  Returns the live keys with
     the event that set each."""
-    paths = run_log_streams(spark, lambda: stream_messages(spark, messages_folder, glob), f"{root}/logs",
+    paths = run_log_streams(spark, lambda spec: stream_messages(spark, messages_folder, glob), f"{root}/logs",
                             f"{root}/bronze_checkpoints", bounded=bounded)
     state = run_silver_stream(spark, paths, f"{root}/silver", bounded=bounded)
     return live_report(state.read(spark))

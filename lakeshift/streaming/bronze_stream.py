@@ -52,7 +52,7 @@ def start_log_stream(
 
 def run_log_streams(
     spark: SparkSession,
-    source: Callable[[], DataFrame],
+    source: Callable[[TableSpec], DataFrame],
     log_root: str,
     checkpoint_root: str,
     specs: Iterable[TableSpec] = SHOP_TABLES,
@@ -61,7 +61,9 @@ def run_log_streams(
 ) -> dict[str, str]:
     """Run one change-log stream per table, all started together.
 
-    ``source`` returns a fresh streaming message DataFrame for each query.
+    ``source(spec)`` returns a fresh streaming message DataFrame for each
+    table's query: the table's own topic from a broker, or a message folder
+    that the query filters by topic.
     A bounded run processes all available input and waits for every query;
     an unbounded run ends when any query ends and stops the others.
     Returns the log folder of each table.
@@ -71,7 +73,7 @@ def run_log_streams(
         for spec in specs:
             paths[spec.name] = f"{log_root}/{spec.name}"
             queries.append(
-                start_log_stream(source(), spec, paths[spec.name], f"{checkpoint_root}/{spec.name}", bounded, interval)
+                start_log_stream(source(spec), spec, paths[spec.name], f"{checkpoint_root}/{spec.name}", bounded, interval)
             )
         if bounded:
             for q in queries:
