@@ -95,3 +95,43 @@ def _position_window(key: str):
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
+
+
+# Duplicate groups up to this many rows are broadcast when fetching their bytes.
+BROADCAST_GROUPS = 2_000_000
+
+
+def redeliveries(messages: DataFrame, staging: str) -> DataFrame:
+    """Groups of byte-identical messages (topic, partition, key, value) seen twice or more.
+
+    Grouping on the raw bytes would shuffle every message value.  Instead the
+    first pass shuffles only SHA-256 digests of key and value and keeps the
+    digest groups with two or more rows (written to ``staging``); the second
+    pass fetches the messages of those groups -- broadcasting the groups when
+    their checked row count allows -- and regroups them by their exact bytes,
+    so a digest collision could never merge different messages.  Null keys
+    or values group with other nulls.
+    """
+    spark = messages.sparkSession
+    digests = messages.select(
+        "topic", "partition", "offset", "key", "value",
+        F.sha2("key", 256).alias("_kd"), F.sha2("value", 256).alias("_vd"),
+    )
+    groups = ["topic", "partition", "_kd", "_vd"]
+    repeated = digests.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).drop("_n")
+    repeated.write.mode("overwrite").parquet(staging)
+    repeated = spark.read.parquet(staging)
+    if repeated.count() <= BROADCAST_GROUPS:
+        repeated = F.broadcast(repeated)
+    d, r = digests.alias("d"), repeated.alias("r")
+    on = None
+    for g in groups:
+        c = F.col(f"d.{g}").eqNullSafe(F.col(f"r.{g}"))
+        on = c if on is None else on & c
+    copies = d.join(r, on, "left_semi")
+    return (
+        copies.groupBy("topic", "partition", "key", "value")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"),
+             F.max("offset").alias("last_offset"))
+        .filter(F.col("copies") >= 2)
+    )

@@ -123,27 +123,38 @@ def merge_delete(target: DataFrame, keys: DataFrame, key: str | Sequence[str]) -
 
 
 def apply_changes(target: DataFrame, winners: DataFrame, key: str | Sequence[str],
-                  operation: str = "operation") -> DataFrame:
+                  operation: str = "operation", broadcast_winners: bool = False) -> DataFrame:
     """Apply one batch's winners to the target in a single pass.
 
     ``winners`` holds one row per non-null key with the target's columns plus
     ``operation``.  A ``d`` winner removes the key's rows; ``c``/``u``/``r``
     replaces them in every column, or inserts; any other operation leaves the
     key as it was.  Target rows without a winner stay unchanged.
+
+    With ``broadcast_winners`` (for a batch whose size the caller has
+    checked) the winners are broadcast and the target is only scanned, never
+    shuffled: a left join finds the rows to replace or drop, and the keys it
+    matched decide which winners are inserts.  Otherwise both sides are
+    shuffled into one full outer join.
     """
     keys = _keys(key)
     columns = target.columns
     t = target.withColumn("_in_t", F.lit(True)).alias("t")
-    w = winners.select(*columns, F.col(operation).alias("_op"), F.lit(True).alias("_in_w")).alias("w")
-    joined = t.join(w, _on(keys, "t", "w"), "full_outer")
+    w = winners.select(*columns, F.col(operation).alias("_op"), F.lit(True).alias("_in_w"))
     in_target = F.col("t._in_t").isNotNull()
     in_batch = F.col("w._in_w").isNotNull()
     is_delete = in_batch & F.coalesce(F.col("w._op") == DELETE_OP, F.lit(False))
     is_upsert = in_batch & F.coalesce(F.col("w._op").isin(*UPSERT_OPS), F.lit(False))
-    keep = (in_target & ~is_delete) | (~in_target & is_upsert)
-    return joined.filter(keep).select(
-        *[F.when(is_upsert, F.col(f"w.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns]
-    )
+    values = [F.when(is_upsert, F.col(f"w.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns]
+    if not broadcast_winners:
+        joined = t.join(w.alias("w"), _on(keys, "t", "w"), "full_outer")
+        keep = (in_target & ~is_delete) | (~in_target & is_upsert)
+        return joined.filter(keep).select(*values)
+    joined = t.join(F.broadcast(w).alias("w"), _on(keys, "t", "w"), "left_outer")
+    kept = joined.filter(~is_delete).select(*values)
+    matched = joined.filter(in_batch).select(*[F.col(f"t.{k}").alias(k) for k in keys]).distinct()
+    inserts = w.filter(F.col("_op").isin(*UPSERT_OPS)).join(F.broadcast(matched), keys, "left_anti")
+    return kept.unionByName(inserts.select(*columns))
 
 
 def change_counts(winners: DataFrame, group: str = "table_name", operation: str = "operation") -> DataFrame:

@@ -61,19 +61,34 @@ def keyed_events(messages: DataFrame, specs=SHOP_TABLES) -> DataFrame:
     )
 
 
-def apply_to_state(state: DataFrame, events: DataFrame) -> DataFrame:
+# A batch with at most this many winning keys is broadcast to the merge, so the
+# state is scanned but not shuffled; larger batches use a shuffle join.
+BROADCAST_WINNERS = 2_000_000
+
+
+def apply_to_state(state: DataFrame, events: DataFrame, broadcast_winners: bool = False) -> DataFrame:
     """One batch applied to the multi-table state: winners per key, then one merge."""
     won = ch.latest_per_key(events, STATE_KEYS, [*WINNER_COLUMNS, "after"])
-    return ch.apply_changes(state, won, STATE_KEYS)
+    return ch.apply_changes(state, won, STATE_KEYS, broadcast_winners=broadcast_winners)
 
 
 def apply_batch(spark: SparkSession, state: CurrentTable, events: DataFrame, batch_id: int) -> bool:
-    """Apply one batch as state version ``batch_id``; False when it was already committed."""
+    """Apply one batch as state version ``batch_id``; False when it was already committed.
+
+    The batch's winners are written next to the state first: that cuts the
+    lineage (a lost executor recomputes from the written winners, not from
+    the messages), and their row count decides whether the merge may
+    broadcast them.
+    """
     if state.is_committed(spark, batch_id):
         return False
     previous = state.latest_before(spark, batch_id)
     current = spark.createDataFrame([], state.schema) if previous is None else state.read(spark, previous)
-    state.commit(apply_to_state(current, events), batch_id)
+    staged = f"{state.path}/_batches/{batch_id:09d}"
+    ch.latest_per_key(events, STATE_KEYS, [*WINNER_COLUMNS, "after"]).write.mode("overwrite").parquet(staged)
+    won = spark.read.parquet(staged)
+    small = won.count() <= BROADCAST_WINNERS
+    state.commit(ch.apply_changes(current, won, STATE_KEYS, broadcast_winners=small), batch_id)
     return True
 
 

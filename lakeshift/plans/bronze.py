@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators import envelope as env
+from lakeshift.operators.audits import redeliveries
 from lakeshift.sources.messages import read_change_log, read_messages, read_state, stream_messages, table_path
 from lakeshift.sources.storage import run_dir
 from lakeshift.spec import SHOP_TABLES, SPECS, TableSpec
@@ -136,13 +137,7 @@ def broken_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages sent more than once: equal key and value bytes in one topic partition."""
-    return (
-        _messages(spark, data_dir)
-        .groupBy("topic", "partition", "key", "value")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"),
-             F.max("offset").alias("last_offset"))
-        .filter(F.col("copies") >= 2)
-    )
+    return redeliveries(_messages(spark, data_dir), f"{run_dir(spark, 'redelivered')}/groups")
 
 
 # -- multiplexed log ---------------------------------------------------------------
