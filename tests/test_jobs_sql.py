@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows, duck_connection
 
-from lakeshift.plans import apply, audits, batches, bronze, gold, replay, silver, streams
+from lakeshift.plans import apply, audits, batches, bronze, gold, monitoring, replay, silver, streams
 from lakeshift.plans import apply_expected as AX
 from lakeshift.plans import audits_expected as AUX
 from lakeshift.plans import batches_expected as BX
 from lakeshift.plans import bronze_expected as BRX
 from lakeshift.plans import gold_expected as GX
+from lakeshift.plans import monitoring_expected as MX
 from lakeshift.plans import replay_expected as RX
 from lakeshift.plans.expected_sql import current_table_sql
 from lakeshift.spec import SPECS
@@ -69,6 +70,8 @@ CASES = [
     (audits.foreign_key_audit, AUX.ORPHAN_ROWS_SQL, None, ()),
     (audits.table_audit, AUX.TABLE_AUDIT_SQL, None, ()),
     (audits.table_preview, AUX.TABLE_PREVIEW_SQL, None, ("row_json",)),
+    (monitoring.daily_change_volume, MX.DAILY_CHANGE_VOLUME_SQL, None, ()),
+    (monitoring.replication_lag, MX.REPLICATION_LAG_SQL, None, ()),
 ]
 
 
