@@ -43,9 +43,10 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over the cluster's cores when it yields fewer splits than that.
 
     A table stored as a few unsplittable files (one row group each) scans in
-    as many tasks; the CPU-heavy decoding after it would then run on a few
-    cores.  Large inputs already have more splits than cores and are left
-    as they are, without an extra shuffle.
+    as many tasks; the JSON decoding after a message scan would then run on
+    a few cores.  Large inputs already have more splits than cores and are
+    left as they are, without an extra shuffle.  Only message reads use it:
+    for already-typed tables the extra shuffle costs more than it saves.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
@@ -112,4 +113,4 @@ def read_change_log(spark: SparkSession, path: str, spec: TableSpec | None = Non
 def read_state(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A current-state table stored as plain Parquet under its declared row schema."""
     spec = SPECS[name]
-    return spread(spark.read.schema(spec.state_schema(STATE_EVENT_TIME.get(name, False))).parquet(path))
+    return spark.read.schema(spec.state_schema(STATE_EVENT_TIME.get(name, False))).parquet(path)

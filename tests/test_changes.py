@@ -97,21 +97,37 @@ def test_merge_upsert_replaces_each_matching_row(spark):
     assert out == [(1, None), (1, None), (2, "b"), (3, "c"), (None, "n")]
 
 
-@settings(max_examples=4, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["c", "u", "d", "r", "t"]), st.integers(1, 4)), min_size=1, max_size=12),
-       st.lists(st.integers(1, 3), min_size=12, max_size=12))
-def test_in_order_batching_matches_one_batch_and_closed_form(spark, ops, cuts):
+def _in_order(ops, cuts):
     # Events in time order; batch numbers never decrease along the log.
     specs, batch = [], 1
     for i, (op, cid) in enumerate(ops):
         batch += 1 if cuts[i] == 1 else 0
         specs.append((batch, op, cid, 10 + i, i + 1))
-    one = _run(spark, [(1,) + s[1:] for s in specs])
-    many = _run(spark, specs)
-    events = _events(spark, specs)
-    closed = {r.record_key: (r.operation, r.offset, r.after.city if r.after else None)
-              for r in batches.final_state_closed_form(events).collect()}
-    assert one == many == closed
+    return specs
+
+
+def _closed(spark, specs):
+    return {r.record_key: (r.operation, r.offset, r.after.city if r.after else None)
+            for r in batches.final_state_closed_form(_events(spark, specs)).collect()}
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["c", "u", "d", "r"]), st.integers(1, 4)), min_size=1, max_size=12),
+       st.lists(st.integers(1, 3), min_size=12, max_size=12))
+def test_in_order_batching_matches_one_batch(spark, ops, cuts):
+    # With known operations only, batch boundaries do not matter for in-order input.
+    specs = _in_order(ops, cuts)
+    assert _run(spark, [(1,) + s[1:] for s in specs]) == _run(spark, specs) == _closed(spark, specs)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["c", "u", "d", "t", None]), st.integers(1, 3)), min_size=1,
+                max_size=12),
+       st.lists(st.integers(1, 3), min_size=12, max_size=12), st.permutations(list(range(12))))
+def test_closed_form_matches_batches(spark, ops, cuts, times):
+    # Any operations, times out of order: the declarative end state equals the sequential one.
+    specs = [(b, op, cid, times[i], off) for i, (b, op, cid, _, off) in enumerate(_in_order(ops, cuts))]
+    assert _run(spark, specs) == _closed(spark, specs)
 
 
 @pytest.mark.parametrize("order", [("event_timestamp", "offset", "partition")])
