@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from lakeshift.operators import changes as ch
 from lakeshift.plans import batches
 from lakeshift.sources.storage import CurrentTable, shared_root
-from lakeshift.spec import CUSTOMERS
 
 
 def _events(spark, specs):
