@@ -72,6 +72,11 @@ def apply_to_state(state: DataFrame, events: DataFrame, broadcast_winners: bool
     return ch.apply_changes(state, won, STATE_KEYS, broadcast_winners=broadcast_winners)
 
 
+def staged_winners_path(state: CurrentTable, batch_id: int) -> str:
+    """Where a batch's winners are written before they are merged into the state."""
+    return f"{state.path}/_batches/{batch_id:09d}"
+
+
 def apply_batch(spark: SparkSession, state: CurrentTable, events: DataFrame, batch_id: int) -> bool:
     """Apply one batch as state version ``batch_id``; False when it was already committed.
 
@@ -84,7 +89,7 @@ def apply_batch(spark: SparkSession, state: CurrentTable, events: DataFrame, bat
         return False
     previous = state.latest_before(spark, batch_id)
     current = spark.createDataFrame([], state.schema) if previous is None else state.read(spark, previous)
-    staged = f"{state.path}/_batches/{batch_id:09d}"
+    staged = staged_winners_path(state, batch_id)
     ch.latest_per_key(events, STATE_KEYS, [*WINNER_COLUMNS, "after"]).write.mode("overwrite").parquet(staged)
     won = spark.read.parquet(staged)
     small = won.count() <= BROADCAST_WINNERS

@@ -138,7 +138,8 @@ def write_all_tables(spark: SparkSession, won: DataFrame, target_root: str, vers
 def silver_all_tables_job(spark: SparkSession, messages_path: str, target_root: str) -> DataFrame:
     """Current state of all six tables from all messages as one batch.
 
-    Writes the six tables under ``target_root`` and returns, per live key,
+    Writes the six tables under ``target_root``, and a report of the deletes
+    and upserts applied per table, and returns, per live key,
     the winning event's table, key, operation, time and position.  The
     winners are written once to the shared folder, so the six table writes
     and the returned report read them instead of re-running the shuffle.
@@ -148,9 +149,16 @@ def silver_all_tables_job(spark: SparkSession, messages_path: str, target_root:
     won.write.mode("overwrite").parquet(won_path)
     won = spark.read.parquet(won_path)
     write_all_tables(spark, won, target_root)
+    report_changes(won, f"{target_root}/_reports", batch_id=1)
     return won.filter(F.col("operation").isin(*ch.UPSERT_OPS)).select("table_name", "record_key", *WINNER_COLUMNS)
 
 
+def report_changes(won: DataFrame, reports: str, batch_id: int) -> None:
+    """Record the deletes and upserts one batch applied per table (rewritten on a replay)."""
+    ch.change_counts(won).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+        f"{reports}/batch_id={batch_id}")
+
+
 def silver_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of all six replicated tables; reports the winner per live key."""
     return silver_all_tables_job(spark, table_path(data_dir, "cdc_messages"), run_dir(spark, "silver_all"))

@@ -20,10 +20,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.operators import changes as ch
 from lakeshift.operators.envelope import project_images, record_key
-from lakeshift.plans.batches import apply_batch, state_schema
-from lakeshift.plans.silver import WINNER_COLUMNS, write_current
+from lakeshift.plans.batches import apply_batch, staged_winners_path, state_schema
+from lakeshift.plans.silver import WINNER_COLUMNS, report_changes, write_current
 from lakeshift.sources.storage import CurrentTable
 from lakeshift.spec import SHOP_TABLES, SPECS, union_row_schema
 
@@ -73,10 +72,10 @@ class ApplyToTables:
         version = batch_id + 1
         if batch.isEmpty():
             return
-        events = events_of(batch, self.specs)
-        apply_batch(spark, self.state, events, version)
+        apply_batch(spark, self.state, events_of(batch, self.specs), version)
         state = self.state.read(spark, version)
-        touched = {r[0] for r in events.select("table_name").distinct().collect()}
+        won = spark.read.parquet(staged_winners_path(self.state, version))
+        touched = {r[0] for r in won.select("table_name").distinct().collect()}
         for spec in self.specs:
             if spec.name not in touched:
                 continue
@@ -84,9 +83,7 @@ class ApplyToTables:
                 project_images(F.col("after"), spec).alias("_r")).select("_r.*")
             write_current(spark, rows, spec, f"{self.tables_root}/{spec.name}", version)
         if self.reports_path:
-            won = ch.latest_per_key(events, ["table_name", "record_key"], ["operation"])
-            ch.change_counts(won).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{self.reports_path}/batch_id={batch_id}")
+            report_changes(won, self.reports_path, batch_id)
 
 
 def run_silver_stream(spark: SparkSession, log_paths: dict[str, str], root: str, bounded: bool = True,
