@@ -6,6 +6,7 @@
     python -m lakeshift gold     --tables URI --summary URI
     python -m lakeshift pipeline --messages URI --out URI
     python -m lakeshift audit    --tables URI [--summary URI]
+    python -m lakeshift check    --location URI
 
 Locations are Hadoop URIs; ``s3a://`` credentials come from the standard
 AWS environment variables (see :mod:`lakeshift.session`).  ``--kafka``
@@ -20,7 +21,7 @@ from lakeshift.plans import audits, gold, silver
 from lakeshift.plans.batches import live_report
 from lakeshift.session import build_session
 from lakeshift.sources.messages import stream_messages, stream_topic
-from lakeshift.sources.storage import CurrentTable, list_dir
+from lakeshift.sources.storage import CurrentTable, check_location, list_dir
 from lakeshift.spec import SHOP_TABLES, SPECS
 from lakeshift.streaming.bronze_stream import run_log_streams
 from lakeshift.streaming.silver_stream import run_silver_stream
@@ -71,6 +72,10 @@ def _audit(spark, args):
     audits.audit_tables(spark, tables).show(truncate=False)
 
 
+def _check(spark, args):
+    print(check_location(spark, args.location), "rows written and read back at", args.location)
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="lakeshift")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -103,6 +108,9 @@ def main(argv=None) -> None:
     p.add_argument("--tables", required=True)
     p.add_argument("--summary")
     p.set_defaults(run=_audit)
+    p = sub.add_parser("check", help="write two rows to a location and read them back")
+    p.add_argument("--location", required=True)
+    p.set_defaults(run=_check)
     args = parser.parse_args(argv)
     spark = build_session(f"lakeshift-{args.command}")
     try:

@@ -48,8 +48,13 @@ def spread(df: DataFrame) -> DataFrame:
     left as they are, without an extra shuffle.  Only message reads use it:
     for already-typed tables the extra shuffle costs more than it saves.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the planner's partitioning keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:

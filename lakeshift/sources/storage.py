@@ -129,6 +129,17 @@ class CurrentTable:
         return 0 if v is None else v + 1
 
 
+def check_location(spark: SparkSession, location: str) -> int:
+    """Check that a storage location is writable and readable.
+
+    Overwrites ``location`` with two small rows and reads them back; returns
+    the number of rows read (2 when the store works).
+    """
+    probe = spark.createDataFrame([(1, "write check"), (2, "read back")], "id long, message string")
+    probe.write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location).count()
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for Python-side file access in tests and tools."""
     return path[len("file:"):] if path.startswith("file:") else path
