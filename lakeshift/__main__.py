@@ -21,21 +21,12 @@ from lakeshift.plans import audits, gold, silver
 from lakeshift.plans.batches import live_report
 from lakeshift.session import build_session
 from lakeshift.sources.messages import stream_messages, stream_topic
-from lakeshift.sources.storage import CurrentTable, check_location, list_dir
-from lakeshift.spec import SHOP_TABLES, SPECS
+from lakeshift.sources.storage import check_location, resolve_current
+from lakeshift.spec import SHOP_TABLES
 from lakeshift.streaming.bronze_stream import run_log_streams
 from lakeshift.streaming.silver_stream import run_silver_stream
 
 
-def resolve_table(spark, location: str) -> str:
-    """A table location: the newest committed version when it is a versioned table."""
-    names = [n for n in list_dir(spark, location) if n.startswith("v=")]
-    if not names:
-        return location
-    version = CurrentTable(location, SPECS["orders"].row_schema).current_version(spark)
-    return f"{location.rstrip('/')}/v={version:09d}" if version is not None else location
-
-
 def _bronze(spark, args):
     if args.kafka:
         def source(spec):
@@ -57,7 +48,7 @@ def _current(spark, args):
 
 
 def _gold(spark, args):
-    tables = [resolve_table(spark, f"{args.tables.rstrip('/')}/{n}") for n in gold.SUMMARY_TABLES]
+    tables = [resolve_current(spark, f"{args.tables.rstrip('/')}/{n}") for n in gold.SUMMARY_TABLES]
     print(gold.gold_order_summary_job(spark, *tables, args.summary).count(), "summary rows")
 
 
@@ -66,7 +57,7 @@ def _pipeline(spark, args):
 
 
 def _audit(spark, args):
-    tables = [(n, resolve_table(spark, f"{args.tables.rstrip('/')}/{n}")) for n in audits.AUDIT_TABLES]
+    tables = [(n, resolve_current(spark, f"{args.tables.rstrip('/')}/{n}")) for n in audits.AUDIT_TABLES]
     if args.summary:
         tables.append(("gold_order_summary", args.summary))
     audits.audit_tables(spark, tables).show(truncate=False)

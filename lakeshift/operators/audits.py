@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.functions.codec import decode_money
+from lakeshift.sources.storage import fresh_path
 from lakeshift.spec import ForeignKey, TableSpec
 
 
@@ -106,7 +107,7 @@ def redeliveries(messages: DataFrame, staging: str) -> DataFrame:
 
     Grouping on the raw bytes would shuffle every message value.  Instead the
     first pass shuffles only SHA-256 digests of key and value and keeps the
-    digest groups with two or more rows (written to ``staging``); the second
+    digest groups with two or more rows (written to a new folder under ``staging``); the second
     pass fetches the messages of those groups -- broadcasting the groups when
     their checked row count allows -- and regroups them by their exact bytes,
     so a digest collision could never merge different messages.  Null keys
@@ -119,8 +120,9 @@ def redeliveries(messages: DataFrame, staging: str) -> DataFrame:
     )
     groups = ["topic", "partition", "_kd", "_vd"]
     repeated = digests.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).drop("_n")
-    repeated.write.mode("overwrite").parquet(staging)
-    repeated = spark.read.parquet(staging)
+    staged = fresh_path(staging, "groups")
+    repeated.write.mode("errorifexists").parquet(staged)
+    repeated = spark.read.parquet(staged)
     if repeated.count() <= BROADCAST_GROUPS:
         repeated = F.broadcast(repeated)
     d, r = digests.alias("d"), repeated.alias("r")

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from lakeshift.operators import audits as au
 from lakeshift.plans.gold import SUMMARY_TABLES, gold_order_summary_job
 from lakeshift.sources.messages import read_state, table_path
-from lakeshift.sources.storage import run_dir
+from lakeshift.sources.storage import resolve_current, run_dir
 from lakeshift.spec import FOREIGN_KEYS, SHOP_TABLES
 
 PREVIEW_ROWS = 5
@@ -68,7 +68,7 @@ def audit_tables(spark: SparkSession, tables: list[tuple[str, str]]) -> DataFram
     rows = []
     for name, location in tables:
         try:
-            df = spark.read.parquet(location)
+            df = spark.read.parquet(resolve_current(spark, location))
             count = df.agg(F.count(F.lit(1))).first()[0]
             rows.append((name, list(df.columns), int(count), None))
         except Exception as exc:

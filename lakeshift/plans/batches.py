@@ -25,7 +25,7 @@ from lakeshift.operators import changes as ch
 from lakeshift.operators.envelope import decode_all_tables, project_images
 from lakeshift.plans.silver import WINNER_COLUMNS, all_table_winners, write_current
 from lakeshift.sources.messages import read_messages, table_path
-from lakeshift.sources.storage import CurrentTable, run_dir
+from lakeshift.sources.storage import CurrentTable, fresh_path, run_dir
 from lakeshift.spec import SHOP_TABLES, union_row_schema
 
 STATE_KEYS = ["table_name", "record_key"]
@@ -72,13 +72,11 @@ def apply_to_state(state: DataFrame, events: DataFrame, broadcast_winners: bool
     return ch.apply_changes(state, won, STATE_KEYS, broadcast_winners=broadcast_winners)
 
 
-def staged_winners_path(state: CurrentTable, batch_id: int) -> str:
-    """Where a batch's winners are written before they are merged into the state."""
-    return f"{state.path}/_batches/{batch_id:09d}"
+def apply_batch(spark: SparkSession, state: CurrentTable, events: DataFrame, batch_id: int) -> str | None:
+    """Apply one batch as state version ``batch_id``.
 
-
-def apply_batch(spark: SparkSession, state: CurrentTable, events: DataFrame, batch_id: int) -> bool:
-    """Apply one batch as state version ``batch_id``; False when it was already committed.
+    Returns the folder of the batch's written winners, or None when the
+    version was already committed (a replayed batch, left as it is).
 
     The batch's winners are written next to the state first: that cuts the
     lineage (a lost executor recomputes from the written winners, not from
@@ -86,15 +84,15 @@ def apply_batch(spark: SparkSession, state: CurrentTable, events: DataFrame, bat
     broadcast them.
     """
     if state.is_committed(spark, batch_id):
-        return False
+        return None
     previous = state.latest_before(spark, batch_id)
     current = spark.createDataFrame([], state.schema) if previous is None else state.read(spark, previous)
-    staged = staged_winners_path(state, batch_id)
-    ch.latest_per_key(events, STATE_KEYS, [*WINNER_COLUMNS, "after"]).write.mode("overwrite").parquet(staged)
+    staged = fresh_path(f"{state.path}/_batches", f"{batch_id:09d}")
+    ch.latest_per_key(events, STATE_KEYS, [*WINNER_COLUMNS, "after"]).write.mode("errorifexists").parquet(staged)
     won = spark.read.parquet(staged)
     small = won.count() <= BROADCAST_WINNERS
     state.commit(ch.apply_changes(current, won, STATE_KEYS, broadcast_winners=small), batch_id)
-    return True
+    return staged
 
 
 def apply_in_batches(spark: SparkSession, events: DataFrame, state: CurrentTable, batch_column: str = "batch_day",
@@ -116,8 +114,9 @@ def apply_in_batches(spark: SparkSession, events: DataFrame, state: CurrentTable
 
 def stage_events(spark: SparkSession, messages_path: str, root: str) -> DataFrame:
     """Decode the messages once into a day-partitioned event table and read it back."""
-    path = f"{root}/events"
-    keyed_events(read_messages(spark, messages_path)).write.mode("overwrite").partitionBy("batch_day").parquet(path)
+    path = fresh_path(root, "events")
+    keyed_events(read_messages(spark, messages_path)).write.mode("errorifexists").partitionBy("batch_day").parquet(
+        path)
     return spark.read.parquet(path)
 
 

@@ -9,7 +9,7 @@ from lakeshift.operators import changes as ch
 from lakeshift.operators.envelope import decode_envelope, record_key, snapshot_messages
 from lakeshift.plans.bronze import SNAPSHOT_TS_MS
 from lakeshift.sources.messages import read_state, table_path
-from lakeshift.sources.storage import CurrentTable, run_dir
+from lakeshift.sources.storage import CurrentTable, fresh_path, run_dir
 from lakeshift.spec import PRODUCTS
 
 
@@ -40,8 +40,8 @@ def snapshot_replay_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     table = CurrentTable(f"{run_dir(spark, 'snapshot_replay')}/products", PRODUCTS.state_schema())
     table.commit(read_state(spark, table_path(data_dir, "cur_products"), "products"), 0)
     changes = snapshot_changes(table.read(spark, 0))
-    changes_path = f"{table.path}/_snapshot"
-    changes.write.mode("overwrite").parquet(changes_path)
+    changes_path = fresh_path(table.path, "_snapshot")
+    changes.write.mode("errorifexists").parquet(changes_path)
     changes = spark.read.parquet(changes_path)
     for version in (1, 2):
         table.commit(apply_snapshot(table.read(spark), changes), version)

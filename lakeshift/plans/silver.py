@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshift.functions.codec import decode_money, micros_to_timestamp
 from lakeshift.operators import changes as ch
 from lakeshift.operators.envelope import decode_all_tables, decode_envelope, record_key
 from lakeshift.sources.messages import read_messages, table_path
-from lakeshift.sources.storage import CurrentTable, run_dir
+from lakeshift.sources.storage import CurrentTable, fresh_path, run_dir
 from lakeshift.spec import SHOP_TABLES, SPECS, TableSpec
 
 WINNER_COLUMNS = ["operation", "event_timestamp", "partition", "offset"]
@@ -145,18 +146,27 @@ def silver_all_tables_job(spark: SparkSession, messages_path: str, target_root:
     and the returned report read them instead of re-running the shuffle.
     """
     won = all_table_winners(read_messages(spark, messages_path))
-    won_path = f"{target_root}/_winners"
-    won.write.mode("overwrite").parquet(won_path)
+    won_path = fresh_path(target_root, "_winners")
+    won.write.mode("errorifexists").parquet(won_path)
     won = spark.read.parquet(won_path)
     write_all_tables(spark, won, target_root)
     report_changes(won, f"{target_root}/_reports", batch_id=1)
     return won.filter(F.col("operation").isin(*ch.UPSERT_OPS)).select("table_name", "record_key", *WINNER_COLUMNS)
 
 
+REPORT_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("deletes", T.LongType()),
+    T.StructField("upserts", T.LongType()),
+    T.StructField("ignored", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
 def report_changes(won: DataFrame, reports: str, batch_id: int) -> None:
-    """Record the deletes and upserts one batch applied per table (rewritten on a replay)."""
-    ch.change_counts(won).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-        f"{reports}/batch_id={batch_id}")
+    """Record the deletes and upserts one batch applied per table, once per batch id."""
+    report = ch.change_counts(won).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    CurrentTable(reports, REPORT_SCHEMA).commit(report, batch_id)
 
 
 def silver_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:

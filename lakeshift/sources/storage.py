@@ -1,8 +1,8 @@
 """Storage locations and current-state tables kept as Parquet versions.
 
 Where no table format with ``MERGE`` is installed, a current-state table is
-a directory of immutable versions ``<path>/v=<n>/``; a version counts once
-Spark's ``_SUCCESS`` marker is in it.  Readers open the newest committed
+a directory of immutable versions ``<path>/v=<n>.<attempt>/``; a version
+counts once Spark's ``_SUCCESS`` marker is in one of its attempts.  Readers open the newest committed
 version, so a failed write is never seen, and a batch that is replayed
 after a crash finds its version already committed and leaves it alone.
 Every write replaces the whole table: fine for dimension-sized tables,
@@ -69,39 +69,58 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 class CurrentTable:
-    """A current-state table at ``path`` kept as committed Parquet versions."""
+    """A current-state table at ``path`` kept as committed Parquet versions.
+
+    Each write goes to a new attempt folder ``v=<version>.<id>``; the
+    attempt counts once Spark's ``_SUCCESS`` marker is in it.  Nothing is
+    ever deleted or overwritten: a crashed attempt stays unreadable beside
+    the attempt that later commits the same version.
+    """
 
     def __init__(self, path: str, schema: T.StructType):
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/{VERSION_PREFIX}{version:09d}"
+    def _committed(self, spark: SparkSession) -> dict[int, str]:
+        """Version -> folder of its committed attempt (the first by name if several)."""
+        out: dict[int, str] = {}
+        for name in sorted(list_dir(spark, self.path)):
+            if not name.startswith(VERSION_PREFIX):
+                continue
+            digits = name[len(VERSION_PREFIX):].split(".", 1)[0]
+            if not digits.isdigit():
+                continue
+            version = int(digits)
+            if version not in out and path_exists(spark, f"{self.path}/{name}/_SUCCESS"):
+                out[version] = f"{self.path}/{name}"
+        return out
 
     def committed_versions(self, spark: SparkSession) -> list[int]:
-        out = []
-        for name in list_dir(spark, self.path):
-            if name.startswith(VERSION_PREFIX) and path_exists(spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(out)
+        return sorted(self._committed(spark))
 
     def current_version(self, spark: SparkSession) -> int | None:
         versions = self.committed_versions(spark)
         return versions[-1] if versions else None
 
+    def version_path(self, spark: SparkSession, version: int | None = None) -> str | None:
+        """Folder holding ``version`` (default: the newest), None when not committed."""
+        committed = self._committed(spark)
+        if version is None:
+            version = max(committed) if committed else None
+        return committed.get(version) if version is not None else None
+
     def exists(self, spark: SparkSession) -> bool:
         return self.current_version(spark) is not None
 
     def is_committed(self, spark: SparkSession, version: int) -> bool:
-        return path_exists(spark, f"{self._version_path(version)}/_SUCCESS")
+        return version in self._committed(spark)
 
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         """The newest committed version (or ``version``); empty when absent."""
-        if version is None:
-            version = self.current_version(spark)
-        if version is None:
+        path = self.version_path(spark, version)
+        if path is None:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self._version_path(version))
+        return spark.read.schema(self.schema).parquet(path)
 
     def ensure(self, spark: SparkSession) -> None:
         """Create the table empty, with its row schema, when it does not exist."""
@@ -116,7 +135,8 @@ class CurrentTable:
         spark = df.sparkSession
         if self.is_committed(spark, version):
             return False
-        df.select(*[c.name for c in self.schema.fields]).write.mode("overwrite").parquet(self._version_path(version))
+        attempt = f"{self.path}/{VERSION_PREFIX}{version:09d}.{uuid.uuid4().hex[:12]}"
+        df.select(*[c.name for c in self.schema.fields]).write.mode("errorifexists").parquet(attempt)
         return True
 
     def latest_before(self, spark: SparkSession, version: int) -> int | None:
@@ -129,15 +149,30 @@ class CurrentTable:
         return 0 if v is None else v + 1
 
 
+def resolve_current(spark: SparkSession, location: str) -> str:
+    """The folder to read for a table location: its newest committed version
+    when it is a versioned table, else the location itself."""
+    if not any(n.startswith(VERSION_PREFIX) for n in list_dir(spark, location)):
+        return location
+    path = CurrentTable(location, T.StructType([])).version_path(spark)
+    return path or location
+
+
+def fresh_path(parent: str, name: str) -> str:
+    """A new folder name under ``parent`` that no earlier run can have used."""
+    return f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def check_location(spark: SparkSession, location: str) -> int:
     """Check that a storage location is writable and readable.
 
-    Overwrites ``location`` with two small rows and reads them back; returns
-    the number of rows read (2 when the store works).
+    Writes two small rows to a new folder under ``location`` and reads them
+    back; returns the number of rows read (2 when the store works).
     """
+    target = fresh_path(location, "write-check")
     probe = spark.createDataFrame([(1, "write check"), (2, "read back")], "id long, message string")
-    probe.write.mode("overwrite").parquet(location)
-    return spark.read.parquet(location).count()
+    probe.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).count()
 
 
 def local_path(path: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.plans.bronze import read_logs
 from lakeshift.sources.messages import stream_messages
-from lakeshift.sources.storage import list_dir, shared_root
+from lakeshift.sources.storage import list_dir, resolve_current, shared_root
 from lakeshift.streaming.bronze_stream import run_log_streams
 from lakeshift.streaming.silver_stream import ApplyToTables, multiplexed_stream, run_silver_stream
 
@@ -97,5 +97,5 @@ def test_replayed_batch_changes_nothing(spark):
     step(empty, 1)
     again = sorted(r.asDict(recursive=True).__repr__() for r in step.state.read(spark).collect())
     assert first == again and len(first) == 1
-    tables = spark.read.parquet(f"{root}/tables/customers/v=000000001").collect()
+    tables = spark.read.parquet(resolve_current(spark, f"{root}/tables/customers")).collect()
     assert [r.city for r in tables] == ["a"]
