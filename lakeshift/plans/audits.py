@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from lakeshift.operators import audits as au
 from lakeshift.plans.gold import SUMMARY_TABLES, gold_order_summary_job
 from lakeshift.sources.messages import read_state, table_path
+from lakeshift.sources.concurrency import run_all
 from lakeshift.sources.storage import resolve_current, run_dir
 from lakeshift.spec import FOREIGN_KEYS, SHOP_TABLES
 
@@ -65,15 +66,16 @@ def table_preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) ->
 def audit_tables(spark: SparkSession, tables: list[tuple[str, str]]) -> DataFrame:
     """Columns and row count of each (name, location); an error message instead
     when a table cannot be read.  The other tables are still reported."""
-    rows = []
-    for name, location in tables:
+    def audit(name, location):
         try:
             df = spark.read.parquet(resolve_current(spark, location))
             count = df.agg(F.count(F.lit(1))).first()[0]
-            rows.append((name, list(df.columns), int(count), None))
+            return (name, list(df.columns), int(count), None)
         except Exception as exc:
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            rows.append((name, None, None, message or type(exc).__name__))
+            message = str(exc).strip().splitlines()[0] if str(exc).strip() else ""
+            return (name, None, None, message or type(exc).__name__)
+
+    rows = run_all([lambda n=name, loc=location: audit(n, loc) for name, location in tables])
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 

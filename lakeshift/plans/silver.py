@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from lakeshift.functions.codec import decode_money, micros_to_timestamp
 from lakeshift.operators import changes as ch
 from lakeshift.operators.envelope import decode_all_tables, decode_envelope, record_key
+from lakeshift.sources.concurrency import run_all
 from lakeshift.sources.messages import read_messages, table_path
 from lakeshift.sources.storage import CurrentTable, fresh_path, run_dir
 from lakeshift.spec import SHOP_TABLES, SPECS, TableSpec
@@ -126,14 +127,18 @@ def all_table_winners(messages: DataFrame, specs=SHOP_TABLES) -> DataFrame:
 
 def write_all_tables(spark: SparkSession, won: DataFrame, target_root: str, version: int = 1,
                      specs=SHOP_TABLES) -> dict[str, CurrentTable]:
-    """Write each table's live rows from the all-table winners under ``target_root``."""
-    out = {}
-    for spec in specs:
+    """Write each table's live rows from the all-table winners under ``target_root``.
+
+    The six writes are independent jobs and are submitted together.
+    """
+    def write(spec):
         rows = won.filter(F.col("table_name") == spec.name).filter(F.col("operation").isin(*ch.UPSERT_OPS)).select(
             *[F.col("after").getField(c).alias(c) for c in spec.column_names]
         )
-        out[spec.name] = write_current(spark, rows, spec, f"{target_root}/{spec.name}", version)
-    return out
+        return write_current(spark, rows, spec, f"{target_root}/{spec.name}", version)
+
+    tables = run_all([lambda s=spec: write(s) for spec in specs])
+    return {spec.name: t for spec, t in zip(specs, tables)}
 
 
 def silver_all_tables_job(spark: SparkSession, messages_path: str, target_root: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lakeshift.operators.envelope import project_images, record_key
 from lakeshift.plans.batches import apply_batch, state_schema
 from lakeshift.plans.silver import WINNER_COLUMNS, report_changes, write_current
+from lakeshift.sources.concurrency import run_all
 from lakeshift.sources.storage import CurrentTable
 from lakeshift.spec import SHOP_TABLES, SPECS, union_row_schema
 
@@ -78,12 +79,12 @@ class ApplyToTables:
         # A replayed batch re-checks every table, since its winners were written by the earlier attempt.
         touched = {r[0] for r in won.select("table_name").distinct().collect()} if won else {
             s.name for s in self.specs}
-        for spec in self.specs:
-            if spec.name not in touched:
-                continue
+        def publish(spec):
             rows = state.filter(F.col("table_name") == spec.name).select(
                 project_images(F.col("after"), spec).alias("_r")).select("_r.*")
             write_current(spark, rows, spec, f"{self.tables_root}/{spec.name}", version)
+
+        run_all([lambda s=spec: publish(s) for spec in self.specs if spec.name in touched])
         if self.reports_path and won is not None:
             report_changes(won, self.reports_path, batch_id)
 
