@@ -80,12 +80,6 @@ def latest_per_key(
     return won.select(*keys, *[F.col(f"_w._v.{c}").alias(c) for c in carry])
 
 
-def split_winners(winners: DataFrame, operation: str = "operation") -> tuple[DataFrame, DataFrame]:
-    """(deletes, upserts) among winners; other operations are in neither."""
-    op = F.col(operation)
-    return winners.filter(op == DELETE_OP), winners.filter(op.isin(*UPSERT_OPS))
-
-
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 

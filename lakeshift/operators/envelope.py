@@ -166,19 +166,6 @@ def bare_log(messages: DataFrame, spec: TableSpec) -> DataFrame:
     return parse_messages(messages, spec.row_schema, "bare", keep=())
 
 
-LOG_COLUMNS = [
-    "table_name",
-    "kafka_key",
-    "record_key",
-    "operation",
-    "event_timestamp",
-    "topic",
-    "partition",
-    "offset",
-    "kafka_timestamp",
-]
-
-
 def log_summary(log: DataFrame, spec: TableSpec) -> DataFrame:
     """A table's change log reduced to the shared lineage columns plus its record key."""
     return log.select(

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshift.operators import changes as ch
-from lakeshift.operators.envelope import decode_all_tables, project_images
-from lakeshift.plans.silver import WINNER_COLUMNS, all_table_winners, write_current
-from lakeshift.sources.concurrency import run_all
+from lakeshift.operators.envelope import decode_all_tables
+from lakeshift.plans.silver import WINNER_COLUMNS, all_table_winners
 from lakeshift.sources.messages import read_messages, table_path
 from lakeshift.sources.storage import CurrentTable, fresh_path, run_dir
 from lakeshift.spec import SHOP_TABLES, union_row_schema
@@ -125,16 +124,6 @@ def live_report(state: DataFrame) -> DataFrame:
     return state.select(*REPORT_COLUMNS)
 
 
-def publish_tables(spark: SparkSession, state: DataFrame, root: str, version: int, specs=SHOP_TABLES) -> None:
-    """Write each table's current rows, in its own wire columns, from the state."""
-    def publish(spec):
-        rows = state.filter(F.col("table_name") == spec.name).select(
-            project_images(F.col("after"), spec).alias("_r")).select("_r.*")
-        write_current(spark, rows, spec, f"{root}/{spec.name}", version)
-
-    run_all([lambda s=spec: publish(s) for spec in specs])
-
-
 def batchwise_job(spark: SparkSession, messages_path: str, root: str, replay: bool = False) -> DataFrame:
     """Apply the table-topic events day by day (UTC broker day) to empty tables."""
     events = stage_events(spark, messages_path, root)

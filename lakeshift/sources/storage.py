@@ -14,7 +14,6 @@ through the Hadoop FileSystem of the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -175,16 +174,6 @@ def check_location(spark: SparkSession, location: str) -> int:
     return spark.read.parquet(target).count()
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in tests and tools."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 def merge_into_table_format(spark: SparkSession, location: str, winners: DataFrame, keys: list[str],
                             columns: list[str], table_format: str = "delta") -> None:
     """Apply one batch's winners to a table format that merges in place.
