@@ -17,6 +17,7 @@ end state in two aggregations without running the batches, which is how
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +26,7 @@ from lakeshift.operators import changes as ch
 from lakeshift.operators.envelope import decode_all_tables
 from lakeshift.plans.silver import WINNER_COLUMNS, all_table_winners
 from lakeshift.sources.messages import read_messages, table_path
-from lakeshift.sources.storage import CurrentTable, fresh_path, run_dir
+from lakeshift.sources.storage import CurrentTable, fresh_path, path_bytes, run_dir
 from lakeshift.spec import SHOP_TABLES, union_row_schema
 
 STATE_KEYS = ["table_name", "record_key"]
@@ -33,6 +34,16 @@ MICROS_PER_DAY = 86_400_000_000
 REPORT_COLUMNS = ["table_name", "record_key", *WINNER_COLUMNS]
 
 
+def state_table(path: str, specs=SHOP_TABLES, by_table: bool = False) -> CurrentTable:
+    """The multi-table state at ``path``.
+
+    ``by_table`` stores it partitioned by table, for callers that read one
+    table's rows after each batch; otherwise the extra files per batch cost
+    more than they save.
+    """
+    return CurrentTable(path, state_schema(specs), partition_by=("table_name",) if by_table else ())
+
+
 def state_schema(specs=SHOP_TABLES) -> T.StructType:
     """Multi-table state: key, the winning event's metadata, its after image."""
     return T.StructType(
@@ -62,8 +73,11 @@ def keyed_events(messages: DataFrame, specs=SHOP_TABLES) -> DataFrame:
 
 
 # A batch with at most this many winning keys is broadcast to the merge, so the
-# state is scanned but not shuffled; larger batches use a shuffle join.
+# state is scanned but not shuffled; larger batches use a shuffle join.  Below
+# LARGE_STATE_BYTES of state files the shuffle join is cheaper than scanning
+# the state twice, and is used instead.
 BROADCAST_WINNERS = 2_000_000
+LARGE_STATE_BYTES = 128 * 1024 * 1024
 
 
 def apply_to_state(state: DataFrame, events: DataFrame, broadcast_winners: bool = False) -> DataFrame:
@@ -72,27 +86,26 @@ def apply_to_state(state: DataFrame, events: DataFrame, broadcast_winners: bool
     return ch.apply_changes(state, won, STATE_KEYS, broadcast_winners=broadcast_winners)
 
 
-def apply_batch(spark: SparkSession, state: CurrentTable, events: DataFrame, batch_id: int) -> str | None:
+def apply_batch(spark: SparkSession, state: CurrentTable, events: DataFrame, batch_id: int) -> DataFrame | None:
     """Apply one batch as state version ``batch_id``.
 
-    Returns the folder of the batch's written winners, or None when the
-    version was already committed (a replayed batch, left as it is).
-
-    The batch's winners are written next to the state first: that cuts the
-    lineage (a lost executor recomputes from the written winners, not from
-    the messages), and their row count decides whether the merge may
-    broadcast them.
+    Returns the batch's winners (the caller unpersists them), or None when
+    the version was already committed: a replayed batch is left as it is.
+    Against a large state the winners are persisted and counted first, and
+    under the row bound they are broadcast into the merge; a lost cached
+    block is recomputed from the batch's own events.
     """
     if state.is_committed(spark, batch_id):
         return None
     previous = state.latest_before(spark, batch_id)
     current = spark.createDataFrame([], state.schema) if previous is None else state.read(spark, previous)
-    staged = fresh_path(f"{state.path}/_batches", f"{batch_id:09d}")
-    ch.latest_per_key(events, STATE_KEYS, [*WINNER_COLUMNS, "after"]).write.mode("errorifexists").parquet(staged)
-    won = spark.read.parquet(staged)
-    small = won.count() <= BROADCAST_WINNERS
-    state.commit(ch.apply_changes(current, won, STATE_KEYS, broadcast_winners=small), batch_id)
-    return staged
+    won = ch.latest_per_key(events, STATE_KEYS, [*WINNER_COLUMNS, "after"])
+    broadcast = False
+    if previous is not None and path_bytes(spark, state.version_path(spark, previous)) >= LARGE_STATE_BYTES:
+        won = won.persist(StorageLevel.MEMORY_AND_DISK)
+        broadcast = won.count() <= BROADCAST_WINNERS
+    state.commit(ch.apply_changes(current, won, STATE_KEYS, broadcast_winners=broadcast), batch_id)
+    return won
 
 
 def apply_in_batches(spark: SparkSession, events: DataFrame, state: CurrentTable, batch_column: str = "batch_day",
@@ -108,7 +121,9 @@ def apply_in_batches(spark: SparkSession, events: DataFrame, state: CurrentTable
     for batch_id, value in enumerate(batches, start=1):
         batch = events.filter(F.col(batch_column) == F.lit(value)).drop(batch_column)
         for _ in range(2 if replay else 1):
-            apply_batch(spark, state, batch, batch_id)
+            won = apply_batch(spark, state, batch, batch_id)
+            if won is not None:
+                won.unpersist()
     return state
 
 
@@ -127,7 +142,7 @@ def live_report(state: DataFrame) -> DataFrame:
 def batchwise_job(spark: SparkSession, messages_path: str, root: str, replay: bool = False) -> DataFrame:
     """Apply the table-topic events day by day (UTC broker day) to empty tables."""
     events = stage_events(spark, messages_path, root)
-    state = apply_in_batches(spark, events, CurrentTable(f"{root}/state", state_schema()), replay=replay)
+    state = apply_in_batches(spark, events, state_table(f"{root}/state"), replay=replay)
     return live_report(state.read(spark))
 
 

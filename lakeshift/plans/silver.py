@@ -152,7 +152,7 @@ def silver_all_tables_job(spark: SparkSession, messages_path: str, target_root:
     """
     won = all_table_winners(read_messages(spark, messages_path))
     won_path = fresh_path(target_root, "_winners")
-    won.write.mode("errorifexists").parquet(won_path)
+    won.write.mode("errorifexists").partitionBy("table_name").parquet(won_path)
     won = spark.read.parquet(won_path)
     write_all_tables(spark, won, target_root)
     report_changes(won, f"{target_root}/_reports", batch_id=1)

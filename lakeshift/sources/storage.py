@@ -23,10 +23,24 @@ from pyspark.sql import types as T
 VERSION_PREFIX = "v="
 
 
+_HADOOP: dict[int, tuple] = {}
+
+
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    """The Hadoop FileSystem and Path for ``path``.
+
+    The JVM class and configuration handles are looked up once per Spark
+    context: each attribute step through the JVM gateway is a round trip.
+    """
+    sc = spark.sparkContext
+    handles = _HADOOP.get(id(sc))
+    if handles is None:
+        handles = (sc._jvm.org.apache.hadoop.fs.Path, sc._jsc.hadoopConfiguration())
+        _HADOOP.clear()
+        _HADOOP[id(sc)] = handles
+    path_class, conf = handles
+    p = path_class(path)
+    return p.getFileSystem(conf), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -34,6 +48,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (0 when it is absent)."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is absent)."""
     fs, p = _fs(spark, path)
@@ -76,22 +96,24 @@ class CurrentTable:
     the attempt that later commits the same version.
     """
 
-    def __init__(self, path: str, schema: T.StructType):
+    def __init__(self, path: str, schema: T.StructType, partition_by: tuple[str, ...] = ()):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_by = tuple(partition_by)
 
     def _committed(self, spark: SparkSession) -> dict[int, str]:
-        """Version -> folder of its committed attempt (the first by name if several)."""
+        """Version -> folder of its committed attempt (the first by name if several).
+
+        One glob for the ``_SUCCESS`` markers finds every committed attempt.
+        """
+        fs, pattern = _fs(spark, f"{self.path}/{VERSION_PREFIX}*/_SUCCESS")
+        statuses = fs.globStatus(pattern) or []
+        names = sorted(str(st.getPath().getParent().getName()) for st in statuses)
         out: dict[int, str] = {}
-        for name in sorted(list_dir(spark, self.path)):
-            if not name.startswith(VERSION_PREFIX):
-                continue
+        for name in names:
             digits = name[len(VERSION_PREFIX):].split(".", 1)[0]
-            if not digits.isdigit():
-                continue
-            version = int(digits)
-            if version not in out and path_exists(spark, f"{self.path}/{name}/_SUCCESS"):
-                out[version] = f"{self.path}/{name}"
+            if digits.isdigit() and int(digits) not in out:
+                out[int(digits)] = f"{self.path}/{name}"
         return out
 
     def committed_versions(self, spark: SparkSession) -> list[int]:
@@ -135,7 +157,10 @@ class CurrentTable:
         if self.is_committed(spark, version):
             return False
         attempt = f"{self.path}/{VERSION_PREFIX}{version:09d}.{uuid.uuid4().hex[:12]}"
-        df.select(*[c.name for c in self.schema.fields]).write.mode("errorifexists").parquet(attempt)
+        writer = df.select(*[c.name for c in self.schema.fields]).write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(attempt)
         return True
 
     def latest_before(self, spark: SparkSession, version: int) -> int | None:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators.envelope import project_images, record_key
-from lakeshift.plans.batches import apply_batch, state_schema
+from lakeshift.plans.batches import apply_batch, state_table
 from lakeshift.plans.silver import WINNER_COLUMNS, report_changes, write_current
 from lakeshift.sources.concurrency import run_all
 from lakeshift.sources.storage import CurrentTable
@@ -62,7 +62,7 @@ class ApplyToTables:
     """The per-batch step of the Silver stream over all tables."""
 
     def __init__(self, state_path: str, tables_root: str, reports_path: str | None = None, specs=SHOP_TABLES):
-        self.state = CurrentTable(state_path, state_schema(specs))
+        self.state = state_table(state_path, specs, by_table=True)
         self.tables_root = tables_root
         self.reports_path = reports_path
         self.specs = list(specs)
@@ -73,9 +73,8 @@ class ApplyToTables:
         version = batch_id + 1
         if batch.isEmpty():
             return
-        staged = apply_batch(spark, self.state, events_of(batch, self.specs), version)
+        won = apply_batch(spark, self.state, events_of(batch, self.specs), version)
         state = self.state.read(spark, version)
-        won = spark.read.parquet(staged) if staged else None
         # A replayed batch re-checks every table, since its winners were written by the earlier attempt.
         touched = {r[0] for r in won.select("table_name").distinct().collect()} if won else {
             s.name for s in self.specs}
@@ -87,6 +86,8 @@ class ApplyToTables:
         run_all([lambda s=spec: publish(s) for spec in self.specs if spec.name in touched])
         if self.reports_path and won is not None:
             report_changes(won, self.reports_path, batch_id)
+        if won is not None:
+            won.unpersist()
 
 
 def run_silver_stream(spark: SparkSession, log_paths: dict[str, str], root: str, bounded: bool = True,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.operators import changes as ch
 from lakeshift.plans import batches
-from lakeshift.sources.storage import CurrentTable, shared_root
+from lakeshift.sources.storage import shared_root
 
 
 def _events(spark, specs):
@@ -30,7 +30,7 @@ def _events(spark, specs):
 
 
 def _run(spark, specs, replay=False):
-    state = CurrentTable(f"{shared_root(spark)}/t-{uuid.uuid4().hex}", batches.state_schema())
+    state = batches.state_table(f"{shared_root(spark)}/t-{uuid.uuid4().hex}")
     batches.apply_in_batches(spark, _events(spark, specs), state, replay=replay)
     return {r.record_key: (r.operation, r.offset, r.after.city if r.after else None)
             for r in state.read(spark).collect()}
