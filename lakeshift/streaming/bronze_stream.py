@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeshift.operators.envelope import bare_log, bronze_log
+from lakeshift.operators.envelope import bare_log, bronze_log, decode_all_tables
 from lakeshift.spec import SHOP_TABLES, TableSpec
 
 DEFAULT_INTERVAL = "10 seconds"
@@ -88,3 +88,36 @@ def run_log_streams(
         if q.exception() is not None:
             raise RuntimeError(f"stream {q.name} failed: {q.exception()}")
     return paths
+
+
+def run_partitioned_log_stream(
+    spark: SparkSession,
+    messages: DataFrame,
+    log_root: str,
+    checkpoint: str,
+    bounded: bool = True,
+    interval: str = DEFAULT_INTERVAL,
+    specs: Iterable[TableSpec] = SHOP_TABLES,
+) -> str:
+    """One stream for all table topics: one scan and one JSON parse per message.
+
+    Writes a single append-only log partitioned by ``table_name``; images are
+    stored with the union of the tables' row structs, so one table's
+    partition read with that table's log schema gives its own typed images.
+    The file sink's commit log keeps it exactly-once across restarts.
+    Returns the log location.
+    """
+    decoded = decode_all_tables(messages, specs).withColumn("processed_at", F.current_timestamp())
+    writer = (
+        decoded.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("table_name")
+        .option("path", log_root)
+        .option("checkpointLocation", checkpoint)
+        .queryName(f"bronze_all_{uuid.uuid4().hex[:8]}")
+    )
+    query = _trigger(writer, bounded, interval).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
+    return log_root

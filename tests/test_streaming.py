@@ -99,3 +99,20 @@ def test_replayed_batch_changes_nothing(spark):
     assert first == again and len(first) == 1
     tables = spark.read.parquet(resolve_current(spark, f"{root}/tables/customers")).collect()
     assert [r.city for r in tables] == ["a"]
+
+
+def test_partitioned_log_gives_each_table_its_typed_images(spark):
+    from lakeshift.operators.envelope import bronze_log
+    from lakeshift.plans.bronze import read_partitioned_log
+    from lakeshift.spec import CUSTOMERS
+    from lakeshift.streaming.bronze_stream import run_partitioned_log_stream
+
+    root = _root(spark)
+    rows = [message(event("c", customer(1, city="Oslo"), ts=1), 1), message("garbage", 2),
+            message(event("c", {"order_id": 7, "status": "new"}, ts=3), 3, topic="shopdb.public.orders")]
+    _arrive(spark, root, rows)
+    run_partitioned_log_stream(spark, stream_messages(spark, f"{root}/inbox"), f"{root}/log", f"{root}/ckpt")
+    got = read_partitioned_log(spark, f"{root}/log", CUSTOMERS).drop("processed_at").orderBy("offset").collect()
+    want = bronze_log(messages_df(spark, rows[:2]), CUSTOMERS).drop("processed_at").orderBy("offset").collect()
+    assert got == want
+    assert got[0].after.asDict() == {k: v for k, v in customer(1, city="Oslo").items()}
