@@ -23,11 +23,17 @@ from lakeshift.session import build_session
 from lakeshift.sources.messages import stream_messages, stream_topic
 from lakeshift.sources.storage import check_location, resolve_current
 from lakeshift.spec import SHOP_TABLES
-from lakeshift.streaming.bronze_stream import run_log_streams
+from lakeshift.streaming.bronze_stream import run_log_streams, run_partitioned_log_stream
 from lakeshift.streaming.silver_stream import run_silver_stream
 
 
 def _bronze(spark, args):
+    if args.one_stream:
+        topics = ",".join(s.topic() for s in SHOP_TABLES)
+        messages = stream_topic(spark, args.kafka, topics) if args.kafka else stream_messages(
+            spark, args.messages, args.glob)
+        run_partitioned_log_stream(spark, messages, args.logs, args.checkpoints, bounded=not args.continuous)
+        return
     if args.kafka:
         def source(spec):
             return stream_topic(spark, args.kafka, spec.topic())
@@ -77,6 +83,8 @@ def main(argv=None) -> None:
     p.add_argument("--logs", required=True)
     p.add_argument("--checkpoints", required=True)
     p.add_argument("--continuous", action="store_true", help="trigger every 10 seconds instead of a bounded run")
+    p.add_argument("--one-stream", action="store_true",
+                   help="one stream for all tables writing a table-partitioned log, instead of one per table")
     p.set_defaults(run=_bronze)
     p = sub.add_parser("silver", help="change logs to current-state tables (one stream)")
     p.add_argument("--logs", required=True)

@@ -80,7 +80,8 @@ def read_topics(spark: SparkSession, servers: str, topics: Iterable[str], starti
 
 
 def stream_topic(spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """A topic as a stream from the earliest offset, tolerating expired offsets.
+    """A topic (or comma-separated topics) as a stream from the earliest offset,
+    tolerating expired offsets.
 
     Needs the ``kafka`` data source on the classpath.
     """
