@@ -28,24 +28,25 @@ from lakeshift.streaming.silver_stream import run_silver_stream
 
 
 def _bronze(spark, args):
+    def read(topics):
+        if args.kafka:
+            return stream_topic(spark, args.kafka, topics, args.max_per_trigger)
+        return stream_messages(spark, args.messages, args.glob, args.max_per_trigger)
+
     if args.one_stream:
         topics = ",".join(s.topic() for s in SHOP_TABLES)
-        messages = stream_topic(spark, args.kafka, topics) if args.kafka else stream_messages(
-            spark, args.messages, args.glob)
-        run_partitioned_log_stream(spark, messages, args.logs, args.checkpoints, bounded=not args.continuous)
+        run_partitioned_log_stream(spark, read(topics), args.logs, args.checkpoints, bounded=not args.continuous)
         return
-    if args.kafka:
-        def source(spec):
-            return stream_topic(spark, args.kafka, spec.topic())
-    else:
-        def source(spec):
-            return stream_messages(spark, args.messages, args.glob)
+
+    def source(spec):
+        return read(spec.topic())
     run_log_streams(spark, source, args.logs, args.checkpoints, bounded=not args.continuous)
 
 
 def _silver(spark, args):
     paths = {s.name: f"{args.logs.rstrip('/')}/{s.name}" for s in SHOP_TABLES}
-    state = run_silver_stream(spark, paths, args.out, bounded=not args.continuous)
+    state = run_silver_stream(spark, paths, args.out, bounded=not args.continuous,
+                              max_files_per_trigger=args.max_per_trigger)
     live_report(state.read(spark)).groupBy("table_name").count().show()
 
 
@@ -85,11 +86,14 @@ def main(argv=None) -> None:
     p.add_argument("--continuous", action="store_true", help="trigger every 10 seconds instead of a bounded run")
     p.add_argument("--one-stream", action="store_true",
                    help="one stream for all tables writing a table-partitioned log, instead of one per table")
+    p.add_argument("--max-per-trigger", type=int,
+                   help="most broker offsets (or message files) per micro-batch")
     p.set_defaults(run=_bronze)
     p = sub.add_parser("silver", help="change logs to current-state tables (one stream)")
     p.add_argument("--logs", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--continuous", action="store_true")
+    p.add_argument("--max-per-trigger", type=int, help="most log files per table per micro-batch")
     p.set_defaults(run=_silver)
     p = sub.add_parser("current", help="all messages as one batch to the six current-state tables")
     p.add_argument("--messages", required=True)

@@ -30,12 +30,20 @@ from lakeshift.spec import SHOP_TABLES, SPECS, union_row_schema
 DEFAULT_INTERVAL = "10 seconds"
 
 
-def multiplexed_stream(spark: SparkSession, log_paths: dict[str, str]) -> DataFrame:
-    """The per-table change-log folders as one stream of tagged rows."""
+def multiplexed_stream(spark: SparkSession, log_paths: dict[str, str],
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The per-table change-log folders as one stream of tagged rows.
+
+    ``max_files_per_trigger`` bounds each table's share of a micro-batch, so
+    a backlog is worked off in batches of bounded size.
+    """
     parts = []
     for name, path in log_paths.items():
         spec = SPECS[name]
-        log = spark.readStream.schema(spec.log_schema).parquet(path)
+        reader = spark.readStream.schema(spec.log_schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        log = reader.parquet(path)
         parts.append(log.select(
             F.lit(name).alias("table_name"),
             F.to_json("before").alias("before_json"),
@@ -91,7 +99,7 @@ class ApplyToTables:
 
 
 def run_silver_stream(spark: SparkSession, log_paths: dict[str, str], root: str, bounded: bool = True,
-                      interval: str = DEFAULT_INTERVAL) -> CurrentTable:
+                      interval: str = DEFAULT_INTERVAL, max_files_per_trigger: int | None = None) -> CurrentTable:
     """Stream the change logs into the current tables under ``root``.
 
     Layout: ``state`` (all tables, with winner metadata), ``tables/<name>``
@@ -100,7 +108,7 @@ def run_silver_stream(spark: SparkSession, log_paths: dict[str, str], root: str,
     """
     step = ApplyToTables(f"{root}/state", f"{root}/tables", f"{root}/reports")
     writer = (
-        multiplexed_stream(spark, log_paths).writeStream.foreachBatch(step)
+        multiplexed_stream(spark, log_paths, max_files_per_trigger).writeStream.foreachBatch(step)
         .option("checkpointLocation", f"{root}/checkpoint")
         .queryName(f"silver_{uuid.uuid4().hex[:8]}")
     )
