@@ -91,6 +91,9 @@ def stream_topic(spark: SparkSession, servers: str, topic: str, max_offsets_per_
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .option("failOnDataLoss", "false")
+        # Split topic partitions over the cores (no shuffle) so decoding is not
+        # limited to one task per topic partition.
+        .option("minPartitions", str(spark.sparkContext.defaultParallelism))
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -99,13 +102,26 @@ def stream_topic(spark: SparkSession, servers: str, topic: str, max_offsets_per_
 
 def stream_messages(spark: SparkSession, folder: str, glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Message files arriving in ``folder`` as a stream, under the message schema."""
+    """Message files arriving in ``folder`` as a stream, under the message schema.
+
+    When the folder holds fewer files than the cluster has cores, each
+    micro-batch is spread over the cores before decoding (see :func:`spread`);
+    a folder with many files is read as it is.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    stream = reader.load(folder)
+    cores = spark.sparkContext.defaultParallelism
+    return stream.repartition(cores) if _count_files(spark, folder, glob) < cores else stream
+
+
+def _count_files(spark: SparkSession, folder: str, glob: str | None) -> int:
+    from lakeshift.sources.storage import glob_count
+
+    return glob_count(spark, f"{folder.rstrip('/')}/{glob or '*'}")
 
 
 def read_change_log(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:

@@ -54,6 +54,12 @@ def path_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
 
 
+def glob_count(spark: SparkSession, pattern: str) -> int:
+    """Number of paths matching a glob pattern (0 when none)."""
+    fs, p = _fs(spark, pattern)
+    return len(fs.globStatus(p) or [])
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is absent)."""
     fs, p = _fs(spark, path)
