@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from lakeshift.operators import changes as ch
 from lakeshift.operators.envelope import decode_all_tables
-from lakeshift.plans.silver import WINNER_COLUMNS, all_table_winners
+from lakeshift.plans.silver import WINNER_COLUMNS
 from lakeshift.sources.messages import read_messages, table_path
 from lakeshift.sources.storage import CurrentTable, fresh_path, path_bytes, run_dir
 from lakeshift.spec import SHOP_TABLES, union_row_schema
@@ -164,19 +164,34 @@ def final_state_closed_form(events: DataFrame, batch_column: str = "batch_day")
     insert, update, snapshot read or delete (other operations change
     nothing); it is live when that winner is not a delete.
     """
-    per_batch = ch.latest_per_key(events, [*STATE_KEYS, batch_column], [*WINNER_COLUMNS, "after"])
+    return closed_form_from_batch_winners(batch_winners(events, batch_column), batch_column)
+
+
+def batch_winners(events: DataFrame, batch_column: str = "batch_day") -> DataFrame:
+    """The winning event per key and batch."""
+    return ch.latest_per_key(events, [*STATE_KEYS, batch_column], [*WINNER_COLUMNS, "after"])
+
+
+def closed_form_from_batch_winners(per_batch: DataFrame, batch_column: str = "batch_day") -> DataFrame:
     effective = per_batch.filter(F.col("operation").isin(ch.DELETE_OP, *ch.UPSERT_OPS))
     last = ch.latest_per_key(effective, STATE_KEYS, [*WINNER_COLUMNS, "after"], order=(batch_column,))
     return last.filter(F.col("operation").isin(*ch.UPSERT_OPS))
 
 
 def late_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys whose daily-batch state differs from the event-time state."""
+    """Keys whose daily-batch state differs from the event-time state.
+
+    Both answers come from one aggregation of the events per key and day:
+    the event-time winner of a key is the latest of its daily winners, and
+    the daily-batch state is the winner of its last effective day.
+    """
     messages = read_messages(spark, table_path(data_dir, "cdc_messages"))
-    batch = final_state_closed_form(keyed_events(messages)).select(
+    per_batch = batch_winners(keyed_events(messages))
+    batch = closed_form_from_batch_winners(per_batch).select(
         *STATE_KEYS, F.col("operation").alias("batch_operation"), F.col("offset").alias("batch_offset"),
         F.col("partition").alias("_bp"))
-    event = all_table_winners(messages).filter(F.col("operation").isin(*ch.UPSERT_OPS)).select(
+    event = ch.latest_per_key(per_batch, STATE_KEYS, WINNER_COLUMNS).filter(
+        F.col("operation").isin(*ch.UPSERT_OPS)).select(
         *STATE_KEYS, F.col("operation").alias("event_operation"), F.col("offset").alias("event_offset"),
         F.col("partition").alias("_ep"))
     both = batch.join(event, STATE_KEYS, "full_outer")
