@@ -62,13 +62,28 @@ def rule_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def orphans(child: DataFrame, child_spec: TableSpec, parent: DataFrame, fk: ForeignKey) -> DataFrame:
-    """Child rows whose non-null reference matches no parent key."""
+# Salts per reference value in the orphan search: a value held by a large share
+# of the child rows (a deleted guest customer on many orders) is spread over
+# this many join tasks.
+ORPHAN_SALTS = 16
+
+
+def orphans(child: DataFrame, child_spec: TableSpec, parent: DataFrame, fk: ForeignKey,
+            salts: int = ORPHAN_SALTS) -> DataFrame:
+    """Child rows whose non-null reference matches no parent key.
+
+    Each child row gets a salt from a hash of its own key and reference, and
+    each distinct parent key is repeated once per salt, so the anti join on
+    (reference, salt) splits a hot reference value over ``salts`` tasks.
+    The parent side is only the distinct keys times ``salts``; adaptive
+    execution still broadcasts it when it measures it small.
+    """
     parents = parent.select(F.col(fk.parent_column).alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
+    parents = parents.select("_ref", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
     refs = child.select(F.col(child_spec.key).alias("child_key"), F.col(fk.column).alias("_ref")).filter(
         F.col("_ref").isNotNull()
-    )
-    return refs.join(parents, "_ref", "left_anti").select(
+    ).withColumn("_salt", F.pmod(F.xxhash64("child_key", "_ref"), F.lit(salts)).cast("int"))
+    return refs.join(parents, ["_ref", "_salt"], "left_anti").select(
         F.lit(fk.name).alias("constraint_name"), "child_key", F.col("_ref").alias("missing_value")
     )
 

@@ -66,3 +66,37 @@ def test_order_summary_with_hot_customer(spark):
             == want.groupby("customer_first_name", dropna=False).size().sort_index().tolist())
     assert got["item_count"].fillna(-1).sum() == want["item_count"].fillna(-1).sum()
     assert "SortMergeJoin(skew=true)" in plan and "skewed" in plan
+
+
+def test_orphans_with_hot_missing_parent(spark):
+    from lakeshift.operators import audits
+    from lakeshift.spec import ORDERS
+
+    n = 3000
+    orders = spark.createDataFrame([(i, 5 if i % 3 == 0 else i % 50 + 100) for i in range(n)],
+                                   "order_id long, customer_id long")
+    customers = spark.createDataFrame([(c,) for c in range(100, 140)], "customer_id long")
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        found = audits.orphans(orders, ORDERS, customers, ORDERS.foreign_keys[0])
+        rows = found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    want = [i for i in range(n) if (5 if i % 3 == 0 else i % 50 + 100) not in range(100, 140)]
+    assert sorted(r.child_key for r in rows) == want
+    # The anti join runs on (reference, salt), so the hot value is spread over many tasks.
+    assert "SortMergeJoin [_ref" in plan and "_salt" in plan and "LeftAnti" in plan
