@@ -4,7 +4,7 @@
     python -m lakeshift silver   --logs URI --out URI [--continuous]
     python -m lakeshift current  --messages URI --out URI
     python -m lakeshift gold     --tables URI --summary URI
-    python -m lakeshift pipeline --messages URI --out URI
+    python -m lakeshift summary --messages URI --out URI
     python -m lakeshift audit    --tables URI [--summary URI]
     python -m lakeshift check    --location URI
 
@@ -59,7 +59,7 @@ def _gold(spark, args):
     print(gold.gold_order_summary_job(spark, *tables, args.summary).count(), "summary rows")
 
 
-def _pipeline(spark, args):
+def _summary(spark, args):
     print(gold.order_summary_from_messages_job(spark, args.messages, args.out).count(), "summary rows")
 
 
@@ -103,10 +103,10 @@ def main(argv=None) -> None:
     p.add_argument("--tables", required=True, help="folder holding orders, customers, payments, order_items")
     p.add_argument("--summary", required=True)
     p.set_defaults(run=_gold)
-    p = sub.add_parser("pipeline", help="raw messages to change logs, current tables and the order summary")
+    p = sub.add_parser("summary", help="raw messages to change logs, current tables and the order summary")
     p.add_argument("--messages", required=True)
     p.add_argument("--out", required=True)
-    p.set_defaults(run=_pipeline)
+    p.set_defaults(run=_summary)
     p = sub.add_parser("audit", help="columns and row counts of the current-state tables")
     p.add_argument("--tables", required=True)
     p.add_argument("--summary")
