@@ -7,11 +7,15 @@ aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators.envelope import decode_all_tables
 from lakeshift.sources.messages import read_messages, table_path
+from lakeshift.sources.storage import run_dir
+from lakeshift.spec import SHOP_TABLES
 
 # An event counts as late when the broker received it more than an hour after
 # its event time: later than any reasonable micro-batch interval.
@@ -43,3 +47,33 @@ def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("lag_ms").alias("max_lag_ms"),
         F.round(F.avg("lag_ms"), 3).alias("mean_lag_ms"),
     )
+
+
+# Keys reported per table by the churn report.
+CHURN_TOP = 10
+
+
+def key_churn(spark: SparkSession, data_dir: str, top: int = CHURN_TOP) -> DataFrame:
+    """Per table, the ``top`` keys with the most change events and their share of the table's events.
+
+    Hot keys (a flash-sale stock row, a guest customer) are what skews the
+    per-key jobs; this report finds them.  Counts are combined map-side and
+    written once; the top keys of each table come from an ordered limit
+    (each task keeps its best rows), so no table is gathered into one task.
+    """
+    events = decode_all_tables(read_messages(spark, table_path(data_dir, "cdc_messages")))
+    counts = events.groupBy("table_name", "record_key").agg(F.count(F.lit(1)).alias("events"))
+    # Written once: the per-table reports below read it instead of re-running the parse.
+    staged = f"{run_dir(spark, 'key_churn')}/counts"
+    counts.write.mode("errorifexists").parquet(staged)
+    counts = spark.read.parquet(staged).filter(F.col("record_key").isNotNull())
+    totals = counts.groupBy("table_name").agg(F.sum("events").alias("_total"))
+    tops = []
+    for spec in SHOP_TABLES:
+        tops.append(counts.filter(F.col("table_name") == spec.name)
+                    .orderBy(F.col("events").desc(), F.col("record_key").asc()).limit(top))
+    ranked = reduce(DataFrame.unionByName, tops).join(F.broadcast(totals), "table_name")
+    return ranked.select(
+        "table_name", "record_key", "events",
+        F.round(F.col("events") / F.col("_total"), 6).alias("share"),
+    )

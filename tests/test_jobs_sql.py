@@ -72,6 +72,7 @@ CASES = [
     (audits.table_preview, AUX.TABLE_PREVIEW_SQL, None, ("row_json",)),
     (monitoring.daily_change_volume, MX.DAILY_CHANGE_VOLUME_SQL, None, ()),
     (monitoring.replication_lag, MX.REPLICATION_LAG_SQL, None, ()),
+    (monitoring.key_churn, MX.KEY_CHURN_SQL, None, ()),
 ]
 
 
