@@ -75,15 +75,19 @@ def orphans(child: DataFrame, child_spec: TableSpec, parent: DataFrame, fk: Fore
     Each child row gets a salt from a hash of its own key and reference, and
     each distinct parent key is repeated once per salt, so the anti join on
     (reference, salt) splits a hot reference value over ``salts`` tasks.
-    The parent side is only the distinct keys times ``salts``; adaptive
-    execution still broadcasts it when it measures it small.
+    The parent side is only the distinct keys times ``salts``; with
+    ``salts=1`` (a parent small enough to broadcast) the join is left plain.
     """
     parents = parent.select(F.col(fk.parent_column).alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
-    parents = parents.select("_ref", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
     refs = child.select(F.col(child_spec.key).alias("child_key"), F.col(fk.column).alias("_ref")).filter(
         F.col("_ref").isNotNull()
-    ).withColumn("_salt", F.pmod(F.xxhash64("child_key", "_ref"), F.lit(salts)).cast("int"))
-    return refs.join(parents, ["_ref", "_salt"], "left_anti").select(
+    )
+    keys = ["_ref"]
+    if salts > 1:
+        parents = parents.select("_ref", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+        refs = refs.withColumn("_salt", F.pmod(F.xxhash64("child_key", "_ref"), F.lit(salts)).cast("int"))
+        keys.append("_salt")
+    return refs.join(parents, keys, "left_anti").select(
         F.lit(fk.name).alias("constraint_name"), "child_key", F.col("_ref").alias("missing_value")
     )
 

@@ -29,3 +29,13 @@ def test_versions_commit_once_and_never_delete(spark):
 
 def test_check_location(spark):
     assert check_location(spark, f"{shared_root(spark)}/probe-{uuid.uuid4().hex}") == 2
+
+
+def test_byte_sizes():
+    from lakeshift.session import byte_size
+
+    assert byte_size("10485760b") == 10485760
+    assert byte_size("64m") == 64 * 1024 * 1024
+    assert byte_size("2g") == 2 * 1024**3
+    assert byte_size("-1") == -1
+    assert byte_size("1024") == 1024
