@@ -187,6 +187,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without all but one document of each near-duplicate group, with all their columns.
+
+    The smallest id of a group stays.  Rows that share that id and are in the same
+    group all stay, since nothing tells them apart.
+    """
+    dropped = stored(near_duplicates(docs, words, percent).where("not kept").select("doc_id").distinct(), "near-duplicate-ids")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by their distinct two-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=2)

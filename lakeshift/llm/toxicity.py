@@ -260,6 +260,6 @@ def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def without_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all their columns."""
     return docs.where(toxicity("text", fit_toxicity(docs, labels)) < threshold)
