@@ -171,10 +171,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     small = small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
     small = small.where("x.node < y.node and x.root <> y.root").select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     large = parted.where(F.col("size") > SMALL_BAND)
-    order = [F.min(F.struct(F.xxhash64(F.lit(i), "node"), "node", "root")).alias(f"o{i}") for i in range(LEADERS)]
-    chosen = stored(large.groupBy("band").agg(*order), "more-leaders")
-    large = large.join(chosen, "band").select("node", "root", F.explode(F.array(*[f"o{i}" for i in range(LEADERS)])).alias("y"))
-    large = large.where("root <> y.root").select(F.least("node", "y.node").alias("a"), F.greatest("node", "y.node").alias("b"))
+    order = [F.min(F.struct(F.xxhash64(F.lit(i), "node"), F.struct("node", "root").alias("m"))).alias(f"o{i}") for i in range(LEADERS)]
+    chosen = stored(large.groupBy("band").agg(F.array_distinct(F.array(*[o["m"] for o in order])).alias("leaders")), "more-leaders")
+    others = F.filter("leaders", lambda y: y["root"] != F.col("root"))
+    large = large.join(chosen, "band").select("node", F.explode(others).alias("y")).select(F.least("node", "y.node").alias("a"), F.greatest("node", "y.node").alias("b"))
     more = stored(_likely(small.union(large).distinct(), classes, percent / 100), "likely")
     links = links.union(_linked(more, docs, classes, words, percent))
 
