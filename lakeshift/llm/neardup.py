@@ -28,7 +28,7 @@ BAND_REGISTERS = 5
 BANDS = REGISTERS // BAND_REGISTERS
 # Bands with up to so many documents compare all that are still apart; larger ones go through several leaders.
 SMALL_BAND = 64
-LEADERS = 6
+LEADERS = 32
 _ORDERS = np.array([np.random.default_rng(i).permutation(REGISTERS) for i in range(REGISTERS)])
 
 
