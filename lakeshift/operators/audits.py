@@ -62,32 +62,17 @@ def rule_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-# Salts per reference value in the orphan search: a value held by a large share
-# of the child rows (a deleted guest customer on many orders) is spread over
-# this many join tasks.
-ORPHAN_SALTS = 16
-
-
-def orphans(child: DataFrame, child_spec: TableSpec, parent: DataFrame, fk: ForeignKey,
-            salts: int = ORPHAN_SALTS) -> DataFrame:
+def orphans(child: DataFrame, child_spec: TableSpec, parent: DataFrame, fk: ForeignKey) -> DataFrame:
     """Child rows whose non-null reference matches no parent key.
 
-    Each child row gets a salt from a hash of its own key and reference, and
-    each distinct parent key is repeated once per salt, so the anti join on
-    (reference, salt) splits a hot reference value over ``salts`` tasks.
-    The parent side is only the distinct keys times ``salts``; with
-    ``salts=1`` (a parent small enough to broadcast) the join is left plain.
+    A plain anti join: adaptive execution broadcasts a small parent and splits a
+    reference that very many child rows hold.
     """
-    parents = parent.select(F.col(fk.parent_column).alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
+    parents = parent.select(F.col(fk.parent_column).alias("_ref")).filter(F.col("_ref").isNotNull())
     refs = child.select(F.col(child_spec.key).alias("child_key"), F.col(fk.column).alias("_ref")).filter(
         F.col("_ref").isNotNull()
     )
-    keys = ["_ref"]
-    if salts > 1:
-        parents = parents.select("_ref", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
-        refs = refs.withColumn("_salt", F.pmod(F.xxhash64("child_key", "_ref"), F.lit(salts)).cast("int"))
-        keys.append("_salt")
-    return refs.join(parents, keys, "left_anti").select(
+    return refs.join(parents, "_ref", "left_anti").select(
         F.lit(fk.name).alias("constraint_name"), "child_key", F.col("_ref").alias("missing_value")
     )
 
@@ -117,18 +102,13 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# Duplicate groups up to this many rows are broadcast when fetching their bytes.
-BROADCAST_GROUPS = 2_000_000
-
-
 def redeliveries(messages: DataFrame, staging: str) -> DataFrame:
     """Groups of byte-identical messages (topic, partition, key, value) seen twice or more.
 
     Grouping on the raw bytes would shuffle every message value.  Instead the
     first pass shuffles only SHA-256 digests of key and value and keeps the
     digest groups with two or more rows (written to a new folder under ``staging``); the second
-    pass fetches the messages of those groups -- broadcasting the groups when
-    their checked row count allows -- and regroups them by their exact bytes,
+    pass fetches the messages of those groups and regroups them by their exact bytes,
     so a digest collision could never merge different messages.  Null keys
     or values group with other nulls.
     """
@@ -142,8 +122,6 @@ def redeliveries(messages: DataFrame, staging: str) -> DataFrame:
     staged = fresh_path(staging, "groups")
     repeated.write.mode("errorifexists").parquet(staged)
     repeated = spark.read.parquet(staged)
-    if repeated.count() <= BROADCAST_GROUPS:
-        repeated = F.broadcast(repeated)
     d, r = digests.alias("d"), repeated.alias("r")
     on = None
     for g in groups:

@@ -96,7 +96,7 @@ def upsert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_target(spark: SparkSession, data_dir: str, name: str) -> CurrentTable:
     """A managed copy of the current customers table to merge into."""
     table = CurrentTable(f"{run_dir(spark, name)}/customers", STATE_SCHEMA)
-    table.commit(read_customers(spark, data_dir), 0)
+    table.commit(read_customers(spark, data_dir))
     return table
 
 
@@ -104,7 +104,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the batch's winning rows into the customers table, then replace the table."""
     table = load_target(spark, data_dir, "merge_upsert")
     rows = upserts_of(winners_by_image(read_log(spark, data_dir)))
-    table.commit(ch.merge_upsert(table.read(spark), rows, KEY), 1)
+    table.commit(ch.merge_upsert(table.read(spark), rows, KEY))
     return table.read(spark)
 
 
@@ -112,7 +112,7 @@ def merge_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the batch's deleted keys from the customers table, then replace the table."""
     table = load_target(spark, data_dir, "merge_delete")
     keys = deletes_of(winners_by_image(read_log(spark, data_dir)))
-    table.commit(ch.merge_delete(table.read(spark), keys, KEY), 1)
+    table.commit(ch.merge_delete(table.read(spark), keys, KEY))
     return table.read(spark)
 
 
@@ -132,7 +132,7 @@ def apply_batch(target: DataFrame, log: DataFrame) -> DataFrame:
 def silver_customers_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole customers log as one batch to the current customers table."""
     table = load_target(spark, data_dir, "customers_apply")
-    table.commit(apply_batch(table.read(spark), read_log(spark, data_dir)), 1)
+    table.commit(apply_batch(table.read(spark), read_log(spark, data_dir)))
     return table.read(spark)
 
 
@@ -141,7 +141,7 @@ def target_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     table = CurrentTable(f"{run_dir(spark, 'bootstrap')}/customers", STATE_SCHEMA)
     log = read_log(spark, data_dir).filter(F.col("operation") == ch.DELETE_OP)
     table.ensure(spark)
-    table.commit(apply_batch(table.read(spark), log), 1)
+    table.commit(apply_batch(table.read(spark), log))
     return table.read(spark)
 
 

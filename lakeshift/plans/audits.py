@@ -9,10 +9,9 @@ from pyspark.sql import types as T
 
 from lakeshift.operators import audits as au
 from lakeshift.plans.gold import SUMMARY_TABLES, gold_order_summary_job
-from lakeshift.session import broadcast_threshold
 from lakeshift.sources.messages import read_state, table_path
 from lakeshift.sources.concurrency import run_all
-from lakeshift.sources.storage import path_bytes, resolve_current, run_dir
+from lakeshift.sources.storage import resolve_current, run_dir
 from lakeshift.spec import FOREIGN_KEYS, SHOP_TABLES
 
 PREVIEW_ROWS = 5
@@ -54,12 +53,7 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for fk in FOREIGN_KEYS:
         child_spec = next(s for s in SHOP_TABLES if fk in s.foreign_keys)
-        # A parent table under the broadcast threshold is broadcast whole, so a
-        # hot reference cannot skew the join; larger parents get the salted join.
-        parent_path = table_path(data_dir, f"cur_{fk.parent}")
-        small = path_bytes(spark, parent_path) < broadcast_threshold(spark)
-        parts.append(au.orphans(_state(spark, data_dir, child_spec.name), child_spec,
-                                _state(spark, data_dir, fk.parent), fk, salts=1 if small else au.ORPHAN_SALTS))
+        parts.append(au.orphans(_state(spark, data_dir, child_spec.name), child_spec, _state(spark, data_dir, fk.parent), fk))
     return au.union_all(parts)
 
 

@@ -3,10 +3,9 @@
 The change events of all tables are applied to a multi-table state, keyed
 by (table, record key), that holds per live key the winning event's
 operation, time, position and after image.  Batches are applied strictly in
-order; batch ``n`` is committed as state version ``n`` before batch
-``n + 1`` starts, and a batch whose version is already committed is
-recognised by its id and skipped, so a replay after a crash changes
-nothing.
+order, each committed before the next one starts.  A batch that the state has
+applied before is recognised by its source and id and skipped, so a replay
+after a crash changes nothing.
 
 Within a batch the latest event per key wins.  Across batches there is no
 time check: a late event in a later batch overwrites newer state, and can
@@ -17,7 +16,8 @@ end state in two aggregations without running the batches, which is how
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +26,7 @@ from lakeshift.operators import changes as ch
 from lakeshift.operators.envelope import decode_all_tables
 from lakeshift.plans.silver import WINNER_COLUMNS
 from lakeshift.sources.messages import read_messages, table_path
-from lakeshift.sources.storage import CurrentTable, fresh_path, path_bytes, run_dir
+from lakeshift.sources.storage import CurrentTable, fresh_path, run_dir
 from lakeshift.spec import SHOP_TABLES, union_row_schema
 
 STATE_KEYS = ["table_name", "record_key"]
@@ -72,58 +72,32 @@ def keyed_events(messages: DataFrame, specs=SHOP_TABLES) -> DataFrame:
     )
 
 
-# A batch with at most this many winning keys is broadcast to the merge, so the
-# state is scanned but not shuffled; larger batches use a shuffle join.  Below
-# LARGE_STATE_BYTES of state files the shuffle join is cheaper than scanning
-# the state twice, and is used instead.
-BROADCAST_WINNERS = 2_000_000
-LARGE_STATE_BYTES = 128 * 1024 * 1024
-
-
-def apply_to_state(state: DataFrame, events: DataFrame, broadcast_winners: bool = False) -> DataFrame:
+def apply_to_state(state: DataFrame, events: DataFrame) -> DataFrame:
     """One batch applied to the multi-table state: winners per key, then one merge."""
-    won = ch.latest_per_key(events, STATE_KEYS, [*WINNER_COLUMNS, "after"])
-    return ch.apply_changes(state, won, STATE_KEYS, broadcast_winners=broadcast_winners)
+    return ch.apply_changes(state, batch_changes(events), STATE_KEYS)
 
 
-def apply_batch(spark: SparkSession, state: CurrentTable, events: DataFrame, batch_id: int) -> DataFrame | None:
-    """Apply one batch as state version ``batch_id``.
-
-    Returns the batch's winners (the caller unpersists them), or None when
-    the version was already committed: a replayed batch is left as it is.
-    Against a large state the winners are persisted and counted first, and
-    under the row bound they are broadcast into the merge; a lost cached
-    block is recomputed from the batch's own events.
-    """
-    if state.is_committed(spark, batch_id):
-        return None
-    previous = state.latest_before(spark, batch_id)
-    current = spark.createDataFrame([], state.schema) if previous is None else state.read(spark, previous)
-    won = ch.latest_per_key(events, STATE_KEYS, [*WINNER_COLUMNS, "after"])
-    broadcast = False
-    if previous is not None and path_bytes(spark, state.version_path(spark, previous)) >= LARGE_STATE_BYTES:
-        won = won.persist(StorageLevel.MEMORY_AND_DISK)
-        broadcast = won.count() <= BROADCAST_WINNERS
-    state.commit(ch.apply_changes(current, won, STATE_KEYS, broadcast_winners=broadcast), batch_id)
-    return won
+def batch_changes(events: DataFrame) -> DataFrame:
+    """The winning event per table and key of one batch."""
+    return ch.latest_per_key(events, STATE_KEYS, [*WINNER_COLUMNS, "after"])
 
 
 def apply_in_batches(spark: SparkSession, events: DataFrame, state: CurrentTable, batch_column: str = "batch_day",
-                     replay: bool = False) -> CurrentTable:
+                     replay: bool = False, source: str | None = None) -> CurrentTable:
     """Apply events batch by batch in ``batch_column`` order, committing each.
 
-    Batch ids are 1, 2, ... in batch order.  With ``replay`` every batch is
+    A batch is known by ``source`` and its ``batch_column`` value.  Without a ``source`` every call is
+    a new one, so its batches are always applied.  With ``replay`` every batch is
     submitted a second time right after its commit, as a restart between a
-    batch's write and its checkpoint would; the committed id makes it a no-op.
+    batch's write and its checkpoint would; the state has applied it, so nothing changes.
     """
+    source = source or uuid.uuid4().hex
     state.ensure(spark)
     batches = [r[0] for r in events.select(batch_column).distinct().orderBy(batch_column).collect()]
-    for batch_id, value in enumerate(batches, start=1):
+    for value in batches:
         batch = events.filter(F.col(batch_column) == F.lit(value)).drop(batch_column)
         for _ in range(2 if replay else 1):
-            won = apply_batch(spark, state, batch, batch_id)
-            if won is not None:
-                won.unpersist()
+            state.commit(apply_to_state(state.read(spark), batch), f"{source}/{value}")
     return state
 
 
@@ -167,14 +141,14 @@ def final_state_closed_form(events: DataFrame, batch_column: str = "batch_day")
     return closed_form_from_batch_winners(batch_winners(events, batch_column), batch_column)
 
 
-def batch_winners(events: DataFrame, batch_column: str = "batch_day") -> DataFrame:
-    """The winning event per key and batch."""
-    return ch.latest_per_key(events, [*STATE_KEYS, batch_column], [*WINNER_COLUMNS, "after"])
+def batch_winners(events: DataFrame, batch_column: str = "batch_day", carry: tuple[str, ...] = ("after",)) -> DataFrame:
+    """The winning event per key and batch, with its ``carry`` columns."""
+    return ch.latest_per_key(events, [*STATE_KEYS, batch_column], [*WINNER_COLUMNS, *carry])
 
 
-def closed_form_from_batch_winners(per_batch: DataFrame, batch_column: str = "batch_day") -> DataFrame:
+def closed_form_from_batch_winners(per_batch: DataFrame, batch_column: str = "batch_day", carry: tuple[str, ...] = ("after",)) -> DataFrame:
     effective = per_batch.filter(F.col("operation").isin(ch.DELETE_OP, *ch.UPSERT_OPS))
-    last = ch.latest_per_key(effective, STATE_KEYS, [*WINNER_COLUMNS, "after"], order=(batch_column,))
+    last = ch.latest_per_key(effective, STATE_KEYS, [*WINNER_COLUMNS, *carry], order=(batch_column,))
     return last.filter(F.col("operation").isin(*ch.UPSERT_OPS))
 
 
@@ -186,8 +160,8 @@ def late_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     the daily-batch state is the winner of its last effective day.
     """
     messages = read_messages(spark, table_path(data_dir, "cdc_messages"))
-    per_batch = batch_winners(keyed_events(messages))
-    batch = closed_form_from_batch_winners(per_batch).select(
+    per_batch = batch_winners(keyed_events(messages), carry=())
+    batch = closed_form_from_batch_winners(per_batch, carry=()).select(
         *STATE_KEYS, F.col("operation").alias("batch_operation"), F.col("offset").alias("batch_offset"),
         F.col("partition").alias("_bp"))
     event = ch.latest_per_key(per_batch, STATE_KEYS, WINNER_COLUMNS).filter(

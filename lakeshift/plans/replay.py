@@ -38,11 +38,11 @@ def apply_snapshot(target: DataFrame, changes: DataFrame) -> DataFrame:
 def snapshot_replay_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a snapshot of the products table to it twice, as two batches."""
     table = CurrentTable(f"{run_dir(spark, 'snapshot_replay')}/products", PRODUCTS.state_schema())
-    table.commit(read_state(spark, table_path(data_dir, "cur_products"), "products"), 0)
-    changes = snapshot_changes(table.read(spark, 0))
+    table.commit(read_state(spark, table_path(data_dir, "cur_products"), "products"))
+    changes = snapshot_changes(table.read(spark))
     changes_path = fresh_path(table.path, "_snapshot")
     changes.write.mode("errorifexists").parquet(changes_path)
     changes = spark.read.parquet(changes_path)
-    for version in (1, 2):
-        table.commit(apply_snapshot(table.read(spark), changes), version)
+    for _ in range(2):
+        table.commit(apply_snapshot(table.read(spark), changes))
     return table.read(spark)

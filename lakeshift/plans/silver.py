@@ -59,16 +59,15 @@ def current_table(messages: DataFrame, spec: TableSpec) -> DataFrame:
     return live_rows(spec, winners(table_events(messages, spec)))
 
 
-def write_current(spark: SparkSession, rows: DataFrame, spec: TableSpec, target: str, version: int = 1,
+def write_current(spark: SparkSession, rows: DataFrame, spec: TableSpec, target: str, batch: str | None = None,
                   keep_event_time: bool = False) -> CurrentTable:
-    """Write a batch's result as the table at ``target``.
+    """Replace the table at ``target`` with a batch's result, unless it has applied ``batch`` before.
 
     An empty result is still written, with the row schema, so a batch
     without upserts leaves a readable, empty target rather than none.
     """
     table = CurrentTable(target, spec.state_schema(keep_event_time))
-    if not table.commit(rows, version):
-        return table
+    table.commit(rows, batch)
     return table
 
 
@@ -115,17 +114,20 @@ def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- all six tables -------------------------------------------------------------
-def all_table_winners(messages: DataFrame, specs=SHOP_TABLES) -> DataFrame:
-    """Winner per (table, key) over the messages of all table topics, in one shuffle."""
+def all_table_winners(messages: DataFrame, specs=SHOP_TABLES, carry: tuple[str, ...] = ("after",)) -> DataFrame:
+    """Winner per (table, key) over the messages of all table topics, in one shuffle.
+
+    ``carry`` lists what is shuffled besides the winner's operation and position.
+    """
     events = decode_all_tables(messages, specs)
     return ch.latest_per_key(
-        events.select("table_name", "record_key", *WINNER_COLUMNS, "after"),
+        events.select("table_name", "record_key", *WINNER_COLUMNS, *carry),
         ["table_name", "record_key"],
-        WINNER_COLUMNS + ["after"],
+        [*WINNER_COLUMNS, *carry],
     )
 
 
-def write_all_tables(spark: SparkSession, won: DataFrame, target_root: str, version: int = 1,
+def write_all_tables(spark: SparkSession, won: DataFrame, target_root: str,
                      specs=SHOP_TABLES) -> dict[str, CurrentTable]:
     """Write each table's live rows from the all-table winners under ``target_root``.
 
@@ -135,7 +137,7 @@ def write_all_tables(spark: SparkSession, won: DataFrame, target_root: str, vers
         rows = won.filter(F.col("table_name") == spec.name).filter(F.col("operation").isin(*ch.UPSERT_OPS)).select(
             *[F.col("after").getField(c).alias(c) for c in spec.column_names]
         )
-        return write_current(spark, rows, spec, f"{target_root}/{spec.name}", version)
+        return write_current(spark, rows, spec, f"{target_root}/{spec.name}")
 
     tables = run_all([lambda s=spec: write(s) for spec in specs])
     return {spec.name: t for spec, t in zip(specs, tables)}
@@ -155,7 +157,7 @@ def silver_all_tables_job(spark: SparkSession, messages_path: str, target_root:
     won.write.mode("errorifexists").partitionBy("table_name").parquet(won_path)
     won = spark.read.parquet(won_path)
     write_all_tables(spark, won, target_root)
-    report_changes(won, f"{target_root}/_reports", batch_id=1)
+    report_changes(won, f"{target_root}/_reports")
     return won.filter(F.col("operation").isin(*ch.UPSERT_OPS)).select("table_name", "record_key", *WINNER_COLUMNS)
 
 
@@ -168,10 +170,10 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def report_changes(won: DataFrame, reports: str, batch_id: int) -> None:
-    """Record the deletes and upserts one batch applied per table, once per batch id."""
+def report_changes(won: DataFrame, reports: str, batch_id: int = 0, batch: str | None = None) -> None:
+    """Record the deletes and upserts one batch applied per table, once per ``batch``."""
     report = ch.change_counts(won).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    CurrentTable(reports, REPORT_SCHEMA).commit(report, batch_id)
+    CurrentTable(reports, REPORT_SCHEMA).commit(report, batch)
 
 
 def silver_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +183,7 @@ def silver_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deletes, upserts and ignored keys per table for all messages as one batch."""
-    won = all_table_winners(read_messages(spark, table_path(data_dir, "cdc_messages")))
+    won = all_table_winners(read_messages(spark, table_path(data_dir, "cdc_messages")), carry=())
     counts = ch.change_counts(won)
     tables = spark.createDataFrame([(s.name,) for s in SHOP_TABLES], "table_name string")
     return tables.join(counts, "table_name", "left").select(

@@ -62,21 +62,3 @@ def build_session(app_name: str = "lakeshift", master: str | None = None, shuffl
     for k, v in conf.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
-
-
-_UNITS = {"b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3,
-          "t": 1024**4, "tb": 1024**4}
-
-
-def byte_size(text: str) -> int:
-    """A Spark size setting ('10485760b', '64m', '-1') in bytes; negative means disabled."""
-    value = text.strip().lower()
-    digits = value.lstrip("-").rstrip("abcdefghijklmnopqrstuvwxyz")
-    unit = value[len(value.rstrip("abcdefghijklmnopqrstuvwxyz")):]
-    number = int(digits) * _UNITS.get(unit or "b", 1)
-    return -number if value.startswith("-") else number
-
-
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The session's broadcast join threshold in bytes (0 or less: broadcast disabled)."""
-    return byte_size(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))

@@ -39,27 +39,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer splits than that.
-
-    A table stored as a few unsplittable files (one row group each) scans in
-    as many tasks; the JSON decoding after a message scan would then run on
-    a few cores.  Large inputs already have more splits than cores and are
-    left as they are, without an extra shuffle.  Only message reads use it:
-    for already-typed tables the extra shuffle costs more than it saves.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the planner's partitioning keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
+def read_messages(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Messages stored as Parquet, with the declared message schema.
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Messages stored as Parquet, with the declared message schema."""
-    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
+    ``partitions`` deals the rows out before they are decoded, for stores whose
+    few files can't be split; it costs a shuffle of all messages.
+    """
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return messages.repartition(partitions) if partitions else messages
 
 
 def read_topics(spark: SparkSession, servers: str, topics: Iterable[str], starting: str = "earliest",
@@ -102,26 +89,13 @@ def stream_topic(spark: SparkSession, servers: str, topic: str, max_offsets_per_
 
 def stream_messages(spark: SparkSession, folder: str, glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Message files arriving in ``folder`` as a stream, under the message schema.
-
-    When the folder holds fewer files than the cluster has cores, each
-    micro-batch is spread over the cores before decoding (see :func:`spread`);
-    a folder with many files is read as it is.
-    """
+    """Message files arriving in ``folder`` as a stream, under the message schema."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(folder)
-    cores = spark.sparkContext.defaultParallelism
-    return stream.repartition(cores) if _count_files(spark, folder, glob) < cores else stream
-
-
-def _count_files(spark: SparkSession, folder: str, glob: str | None) -> int:
-    from lakeshift.sources.storage import glob_count
-
-    return glob_count(spark, f"{folder.rstrip('/')}/{glob or '*'}")
+    return reader.load(folder)
 
 
 def read_change_log(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:

@@ -1,10 +1,10 @@
 """Storage locations and current-state tables kept as Parquet versions.
 
 Where no table format with ``MERGE`` is installed, a current-state table is
-a directory of immutable versions ``<path>/v=<n>.<attempt>/``; a version
+a directory of immutable versions ``<path>/v=<n>.<batch>.<attempt>/``; a version
 counts once Spark's ``_SUCCESS`` marker is in one of its attempts.  Readers open the newest committed
-version, so a failed write is never seen, and a batch that is replayed
-after a crash finds its version already committed and leaves it alone.
+version, so a failed write is never seen.  A batch that is replayed after a
+crash is recognised by its source and number, which the version's name holds.
 Every write replaces the whole table: fine for dimension-sized tables,
 while very large tables belong in a table format that merges in place.
 
@@ -14,6 +14,7 @@ through the Hadoop FileSystem of the session.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -48,18 +49,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def path_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (0 when it is absent)."""
-    fs, p = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
-
-
-def glob_count(spark: SparkSession, pattern: str) -> int:
-    """Number of paths matching a glob pattern (0 when none)."""
-    fs, p = _fs(spark, pattern)
-    return len(fs.globStatus(p) or [])
-
-
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is absent)."""
     fs, p = _fs(spark, path)
@@ -93,10 +82,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/lakeshift/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _batch_tag(batch: str | None) -> str:
+    """A file-name form of a batch id; commits that belong to no batch share one."""
+    return "none" if batch is None else hashlib.sha256(batch.encode()).hexdigest()[:24]
+
+
 class CurrentTable:
     """A current-state table at ``path`` kept as committed Parquet versions.
 
-    Each write goes to a new attempt folder ``v=<version>.<id>``; the
+    Each write goes to a new attempt folder ``v=<version>.<batch>.<id>``; the
     attempt counts once Spark's ``_SUCCESS`` marker is in it.  Nothing is
     ever deleted or overwritten: a crashed attempt stays unreadable beside
     the attempt that later commits the same version.
@@ -139,8 +133,10 @@ class CurrentTable:
     def exists(self, spark: SparkSession) -> bool:
         return self.current_version(spark) is not None
 
-    def is_committed(self, spark: SparkSession, version: int) -> bool:
-        return version in self._committed(spark)
+    def has_applied(self, spark: SparkSession, batch: str) -> bool:
+        """Whether a commit of the batch with this id is in the table's history."""
+        fs, pattern = _fs(spark, f"{self.path}/{VERSION_PREFIX}*.{_batch_tag(batch)}.*/_SUCCESS")
+        return bool(fs.globStatus(pattern))
 
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         """The newest committed version (or ``version``); empty when absent."""
@@ -152,28 +148,26 @@ class CurrentTable:
     def ensure(self, spark: SparkSession) -> None:
         """Create the table empty, with its row schema, when it does not exist."""
         if not self.exists(spark):
-            self.commit(spark.createDataFrame([], self.schema), 0)
+            self.commit(spark.createDataFrame([], self.schema))
 
-    def commit(self, df: DataFrame, version: int) -> bool:
-        """Write ``df`` as ``version`` unless that version is already committed.
+    def commit(self, df: DataFrame, batch: str | None = None) -> bool:
+        """Write ``df`` as the table's next version.
 
-        Returns False for an already committed version (a replayed batch).
+        ``batch`` names the source and number of the batch that ``df`` comes
+        from.  A batch that the table has already applied is a replay: it is left out and
+        False is returned.  Without it the rows are always written.
         """
         spark = df.sparkSession
-        if self.is_committed(spark, version):
+        if batch is not None and self.has_applied(spark, batch):
             return False
-        attempt = f"{self.path}/{VERSION_PREFIX}{version:09d}.{uuid.uuid4().hex[:12]}"
+        version = self.next_version(spark)
+        attempt = f"{self.path}/{VERSION_PREFIX}{version:09d}.{_batch_tag(batch)}.{uuid.uuid4().hex[:12]}"
         writer = df.select(*[c.name for c in self.schema.fields]).write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(attempt)
         return True
 
-    def latest_before(self, spark: SparkSession, version: int) -> int | None:
-        """The newest committed version older than ``version``."""
-        older = [v for v in self.committed_versions(spark) if v < version]
-        return older[-1] if older else None
-
     def next_version(self, spark: SparkSession) -> int:
         v = self.current_version(spark)
         return 0 if v is None else v + 1

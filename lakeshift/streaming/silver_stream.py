@@ -1,12 +1,11 @@
 """Silver streams: change logs to current-state tables, one micro-batch at a time.
 
-The six table logs are read as one stream in the multiplexed shape (table
-tag, images as JSON text), so unlike tables share one schema and one
-query.  Each micro-batch is applied in one step to the multi-table state
-(one merge, one commit as version ``batch_id + 1``), then the tables the
-batch touched are published in their own wire columns.  A micro-batch
-replayed after a crash finds its state version committed and only
-finishes publishing, so the tables never see it twice.
+The six table logs are read as one stream of keyed events whose after images
+share one row struct.  Each micro-batch is applied in one step to the multi-table
+state, then the tables the batch touched are published in their own wire
+columns.  A commit carries the stream's id and the batch's number: a micro-batch
+replayed after a crash finds its own and only finishes what is missing, while a new stream
+on existing tables always applies its batches.
 
 State lives in the tables, not in a streaming state store: the checkpoint
 only records which log files each batch covered.
@@ -17,53 +16,53 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshift.operators import changes as ch
 from lakeshift.operators.envelope import project_images, record_key
-from lakeshift.plans.batches import apply_batch, state_table
+from lakeshift.plans.batches import STATE_KEYS, batch_changes, state_table
 from lakeshift.plans.silver import WINNER_COLUMNS, report_changes, write_current
 from lakeshift.sources.concurrency import run_all
 from lakeshift.sources.storage import CurrentTable
-from lakeshift.spec import SHOP_TABLES, SPECS, union_row_schema
+from lakeshift.spec import SHOP_TABLES, SPECS, TableSpec, union_row_schema
 
 DEFAULT_INTERVAL = "10 seconds"
 
 
 def multiplexed_stream(spark: SparkSession, log_paths: dict[str, str],
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """The per-table change-log folders as one stream of tagged rows.
+    """The per-table change-log folders as one stream of keyed events.
 
     ``max_files_per_trigger`` bounds each table's share of a micro-batch, so
     a backlog is worked off in batches of bounded size.
     """
     parts = []
     for name, path in log_paths.items():
-        spec = SPECS[name]
-        reader = spark.readStream.schema(spec.log_schema)
+        reader = spark.readStream.schema(SPECS[name].log_schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        log = reader.parquet(path)
-        parts.append(log.select(
-            F.lit(name).alias("table_name"),
-            F.to_json("before").alias("before_json"),
-            F.to_json("after").alias("after_json"),
-            "operation", "event_timestamp", "partition", "offset",
-        ))
+        parts.append(keyed_changes(reader.parquet(path), SPECS[name]))
     return reduce(DataFrame.unionByName, parts)
 
 
-def events_of(tagged: DataFrame, specs=SHOP_TABLES) -> DataFrame:
-    """Tagged rows to keyed events with union-typed after images."""
-    row = union_row_schema(specs)
-    parsed = tagged.select(
-        "table_name", "operation", "event_timestamp", "partition", "offset",
-        F.from_json("before_json", row).alias("before"), F.from_json("after_json", row).alias("after"),
+def keyed_changes(log: DataFrame, spec: TableSpec, specs=SHOP_TABLES) -> DataFrame:
+    """A table's change log as keyed events, the after image widened to the fields of all tables."""
+    after = F.col("after")
+    fields = [
+        (after.getField(f.name) if f.name in spec.column_names else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in union_row_schema(specs)
+    ]
+    return log.select(
+        F.lit(spec.name).alias("table_name"), record_key(spec).alias("record_key"), *WINNER_COLUMNS,
+        F.when(after.isNotNull(), F.struct(*fields)).alias("after"),
     )
-    key = F.lit(None).cast("long")
-    for spec in reversed(list(specs)):
-        key = F.when(F.col("table_name") == spec.name, record_key(spec)).otherwise(key)
-    return parsed.select("table_name", key.alias("record_key"), *WINNER_COLUMNS, "after")
+
+
+def stream_id(spark: SparkSession) -> str:
+    """The id that the running stream keeps in its checkpoint; a fixed word outside streams."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
 
 
 class ApplyToTables:
@@ -75,26 +74,31 @@ class ApplyToTables:
         self.reports_path = reports_path
         self.specs = list(specs)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def __call__(self, changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
         self.state.ensure(spark)
-        version = batch_id + 1
-        if batch.isEmpty():
+        run_all([
+            lambda s=spec: CurrentTable(f"{self.tables_root}/{s.name}", s.state_schema(False)).ensure(spark) for spec in self.specs
+        ])
+        if changes.isEmpty():
             return
-        won = apply_batch(spark, self.state, events_of(batch, self.specs), version)
-        state = self.state.read(spark, version)
-        # A replayed batch re-checks every table, since its winners were written by the earlier attempt.
-        touched = {r[0] for r in won.select("table_name").distinct().collect()} if won else {
-            s.name for s in self.specs}
-        def publish(spec):
-            rows = state.filter(F.col("table_name") == spec.name).select(
-                project_images(F.col("after"), spec).alias("_r")).select("_r.*")
-            write_current(spark, rows, spec, f"{self.tables_root}/{spec.name}", version)
-
-        run_all([lambda s=spec: publish(s) for spec in self.specs if spec.name in touched])
-        if self.reports_path and won is not None:
-            report_changes(won, self.reports_path, batch_id)
-        if won is not None:
+        batch = f"{stream_id(spark)}/{batch_id}"
+        # A lost cached block is computed again from the batch's own files.
+        won = batch_changes(changes).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.state.commit(ch.apply_changes(self.state.read(spark), won, STATE_KEYS), batch)
+            touched = {r[0] for r in won.select("table_name").distinct().collect()}
+            state = self.state.read(spark)
+
+            def publish(spec):
+                rows = state.filter(F.col("table_name") == spec.name).select(
+                    project_images(F.col("after"), spec).alias("_r")).select("_r.*")
+                write_current(spark, rows, spec, f"{self.tables_root}/{spec.name}", batch)
+
+            run_all([lambda s=spec: publish(s) for spec in self.specs if spec.name in touched])
+            if self.reports_path:
+                report_changes(won, self.reports_path, batch_id, batch)
+        finally:
             won.unpersist()
 
 
@@ -129,13 +133,8 @@ class ApplyToCustomers:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = batch_id + 1
-        if self.target.is_committed(spark, version) or batch.isEmpty():
-            return
-        previous = self.target.latest_before(spark, version)
-        current = self.target.read(spark, previous) if previous is not None else spark.createDataFrame(
-            [], self.target.schema)
-        self.target.commit(self.apply(current, batch), version)
+        if not batch.isEmpty():
+            self.target.commit(self.apply(self.target.read(spark), batch), f"{stream_id(spark)}/{batch_id}")
 
 
 def run_customers_stream(spark: SparkSession, log_folder: str, target: CurrentTable, checkpoint: str, apply,

@@ -75,17 +75,14 @@ def test_null_key_is_dropped(spark):
     assert [r.record_key for r in won.collect()] == [2]
 
 
-@pytest.mark.parametrize("broadcast", [False, True])
-def test_apply_changes_single_pass(spark, broadcast):
+def test_apply_changes_single_pass(spark):
     target = spark.createDataFrame(
         [(1, "a"), (2, "b"), (2, "b"), (None, "n"), (3, "c"), (6, "f"), (6, "f")], "k long, v string")
     won = spark.createDataFrame([(1, "x", "u"), (2, None, "d"), (3, "z", "t"), (4, "w", "c"), (5, "q", "d"),
                                  (6, "g", "r"), (7, "h", None)], "k long, v string, operation string")
-    applied = ch.apply_changes(target, won, "k", broadcast_winners=broadcast)
+    applied = ch.apply_changes(target, won, "k")
     out = sorted(((r.k, r.v) for r in applied.collect()), key=repr)
     assert out == sorted([(1, "x"), (None, "n"), (3, "c"), (4, "w"), (6, "g"), (6, "g")], key=repr)
-    plan = applied._jdf.queryExecution().executedPlan().toString()
-    assert ("BroadcastHashJoin" in plan) == broadcast
 
 
 def test_merge_upsert_replaces_each_matching_row(spark):

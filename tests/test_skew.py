@@ -98,5 +98,5 @@ def test_orphans_with_hot_missing_parent(spark):
                 spark.conf.set(k, v)
     want = [i for i in range(n) if (5 if i % 3 == 0 else i % 50 + 100) not in range(100, 140)]
     assert sorted(r.child_key for r in rows) == want
-    # The anti join runs on (reference, salt), so the hot value is spread over many tasks.
-    assert "SortMergeJoin [_ref" in plan and "_salt" in plan and "LeftAnti" in plan
+    # Adaptive execution splits the hot value over several tasks.
+    assert "SortMergeJoin(skew=true)" in plan and "LeftAnti" in plan

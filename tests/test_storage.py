@@ -14,28 +14,18 @@ def test_versions_commit_once_and_never_delete(spark):
     assert not table.exists(spark) and table.read(spark).count() == 0
     table.ensure(spark)
     assert table.committed_versions(spark) == [0]
-    assert table.commit(spark.createDataFrame([(1, "a")], table.schema), 1)
-    # A replay of version 1 is recognised and leaves the committed rows alone.
-    assert not table.commit(spark.createDataFrame([(9, "z")], table.schema), 1)
+    assert table.commit(spark.createDataFrame([(1, "a")], table.schema), "stream/1")
+    # A replay of the batch is recognised and leaves the committed rows alone.
+    assert not table.commit(spark.createDataFrame([(9, "z")], table.schema), "stream/1")
     assert [tuple(r) for r in table.read(spark).collect()] == [(1, "a")]
     # A crashed attempt (no _SUCCESS marker) is never read; the next attempt commits beside it.
     crashed = f"{root}/v=000000002.crashed"
     os.makedirs(crashed.replace("file:", ""), exist_ok=True)
     assert table.current_version(spark) == 1
-    assert table.commit(spark.createDataFrame([(2, "b")], table.schema), 2)
+    assert table.commit(spark.createDataFrame([(2, "b")], table.schema))
     assert [tuple(r) for r in spark.read.parquet(resolve_current(spark, root)).collect()] == [(2, "b")]
     assert os.path.isdir(crashed.replace("file:", ""))
 
 
 def test_check_location(spark):
     assert check_location(spark, f"{shared_root(spark)}/probe-{uuid.uuid4().hex}") == 2
-
-
-def test_byte_sizes():
-    from lakeshift.session import byte_size
-
-    assert byte_size("10485760b") == 10485760
-    assert byte_size("64m") == 64 * 1024 * 1024
-    assert byte_size("2g") == 2 * 1024**3
-    assert byte_size("-1") == -1
-    assert byte_size("1024") == 1024

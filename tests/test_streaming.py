@@ -5,13 +5,13 @@ from __future__ import annotations
 import uuid
 
 from builders import customer, event, message, messages_df
-from pyspark.sql import functions as F
 
 from lakeshift.plans.bronze import read_logs
 from lakeshift.sources.messages import stream_messages
 from lakeshift.sources.storage import list_dir, resolve_current, shared_root
 from lakeshift.streaming.bronze_stream import run_log_streams
-from lakeshift.streaming.silver_stream import ApplyToTables, multiplexed_stream, run_silver_stream
+from lakeshift.streaming.silver_stream import ApplyToTables, keyed_changes, run_silver_stream
+from lakeshift.spec import CUSTOMERS
 
 
 def _root(spark):
@@ -87,10 +87,8 @@ def test_replayed_batch_changes_nothing(spark):
     _arrive(spark, root, [message(event("c", customer(1, city="a"), ts=1), 1)])
     paths = _bronze(spark, root)
     step = ApplyToTables(f"{root}/state", f"{root}/tables")
-    empty = spark.createDataFrame([], multiplexed_stream(spark, paths).schema)
-    tagged = spark.read.parquet(paths["customers"]).select(
-        F.lit("customers").alias("table_name"), F.to_json("before").alias("before_json"),
-        F.to_json("after").alias("after_json"), "operation", "event_timestamp", "partition", "offset")
+    tagged = keyed_changes(spark.read.schema(CUSTOMERS.log_schema).parquet(paths["customers"]), CUSTOMERS)
+    empty = tagged.limit(0)
     step(tagged, 0)
     first = sorted(r.asDict(recursive=True).__repr__() for r in step.state.read(spark).collect())
     step(tagged.union(tagged), 0)
@@ -116,3 +114,46 @@ def test_partitioned_log_gives_each_table_its_typed_images(spark):
     want = bronze_log(messages_df(spark, rows[:2]), CUSTOMERS).drop("processed_at").orderBy("offset").collect()
     assert got == want
     assert got[0].after.asDict() == {k: v for k, v in customer(1, city="Oslo").items()}
+
+
+def test_new_checkpoint_on_an_existing_table_applies_its_batches(spark):
+    from lakeshift.plans.apply import STATE_SCHEMA, apply_batch
+    from lakeshift.sources.storage import CurrentTable
+    from lakeshift.streaming.silver_stream import run_customers_stream
+
+    root = _root(spark)
+    target = CurrentTable(f"{root}/customers", STATE_SCHEMA)
+    target.ensure(spark)  # bootstrapped empty before any stream
+    for i in (1, 2):
+        rows = [message(event("c", customer(i, city=f"city {i}"), ts=i), i)]
+        messages_df(spark, rows).write.parquet(f"{root}/inbox{i}")
+        log = run_log_streams(spark, lambda spec: stream_messages(spark, f"{root}/inbox{i}"), f"{root}/logs{i}",
+                              f"{root}/ckpt{i}", [CUSTOMERS])["customers"]
+        for _ in range(2):  # the second run finds nothing new
+            run_customers_stream(spark, log, target, f"{root}/apply{i}", apply_batch)
+    assert {r.customer_id: r.city for r in target.read(spark).collect()} == {1: "city 1", 2: "city 2"}
+
+
+def test_customers_only_batch_creates_all_tables_and_reports_on_replay(spark):
+    root = _root(spark)
+    _arrive(spark, root, [message(event("c", customer(1), ts=1), 1)])
+    paths = _bronze(spark, root)
+    changes = keyed_changes(spark.read.schema(CUSTOMERS.log_schema).parquet(paths["customers"]), CUSTOMERS)
+    ApplyToTables(f"{root}/state", f"{root}/tables")(changes, 0)  # stopped before its report
+    assert spark.read.parquet(resolve_current(spark, f"{root}/tables/orders")).count() == 0
+    ApplyToTables(f"{root}/state", f"{root}/tables", f"{root}/reports")(changes, 0)
+    report = spark.read.parquet(resolve_current(spark, f"{root}/reports")).collect()
+    assert [(r.table_name, r.upserts) for r in report] == [("customers", 1)]
+
+
+def test_batch_jobs_run_again_on_the_same_target(spark):
+    from lakeshift.plans.gold import order_summary_from_messages_job
+    from lakeshift.plans.silver import silver_all_tables_job
+
+    root = _root(spark)
+    for i in (1, 2):
+        _arrive(spark, root, [message(event("c", {"order_id": i, "status": "new"}, ts=i), i, topic="shopdb.public.orders")])
+        silver_all_tables_job(spark, f"{root}/inbox", f"{root}/current")
+        assert spark.read.parquet(resolve_current(spark, f"{root}/current/orders")).count() == i
+        assert order_summary_from_messages_job(spark, f"{root}/inbox", f"{root}/summary").count() == i
+        assert spark.read.parquet(f"{root}/summary/logs").count() == i
