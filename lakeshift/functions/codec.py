@@ -32,6 +32,15 @@ def utf8_text(c) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def single_json(text: Column) -> Column:
+    """``text`` when it is exactly one JSON value, else null.
+
+    Spark's JSON functions stop reading after the first value.  As the first of two
+    array elements, a value that is followed by anything else breaks or lengthens the array.
+    """
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, text)
+
+
 def decode_money(c, precision: int = 15, scale: int = 2) -> Column:
     """Decode a wire NUMERIC: base64 of a big-endian two's-complement integer.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshift.functions.codec import bytes_to_text, utf8_text
+from lakeshift.functions.codec import bytes_to_text, single_json, utf8_text
 from lakeshift.spec import SHOP_TABLES, TableSpec, union_row_schema
 
 ENVELOPES = ("wrapped", "bare", "auto")
@@ -59,14 +59,36 @@ def route_topics(
 
 # -- envelope parsing ---------------------------------------------------------
 def _event_fields(row: T.StructType) -> list[T.StructField]:
+    """The event's fields as they are parsed: text as variants, which keep the JSON type.
+
+    Parsed as text, a number or an object would arrive as its JSON source.
+    """
+    parsed_row = T.StructType([
+        T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType, True)
+        for f in row.fields
+    ])
     return [
-        T.StructField("before", row, True),
-        T.StructField("after", row, True),
-        T.StructField("op", T.StringType(), True),
+        T.StructField("before", parsed_row, True),
+        T.StructField("after", parsed_row, True),
+        T.StructField("op", T.VariantType(), True),
         T.StructField("ts_ms", T.LongType(), True),
     ]
 
 
+def _text(value: Column) -> Column:
+    """A parsed variant's text, null when the JSON value is not a string."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
+def _typed_image(image: Column, row: T.StructType) -> Column:
+    """A parsed image with the row's own types (null stays null)."""
+    fields = [
+        (_text(image.getField(f.name)) if isinstance(f.dataType, T.StringType) else image.getField(f.name)).alias(f.name)
+        for f in row.fields
+    ]
+    return F.when(image.isNotNull(), F.struct(*fields))
+
+
 def envelope_schema(row: T.StructType, envelope: str = "auto") -> T.StructType:
     """The JSON schema to parse a message with, for one envelope shape.
 
@@ -84,7 +106,7 @@ def envelope_schema(row: T.StructType, envelope: str = "auto") -> T.StructType:
 
 
 def event_fields(parsed: Column, envelope: str = "auto") -> dict[str, Column]:
-    """The event fields ``before, after, op, ts_ms`` of a parsed message.
+    """The event fields ``before, after, op, ts_ms`` of a parsed message, text still as variants.
 
     ``parsed`` must reference a column holding the ``from_json`` result with
     :func:`envelope_schema` (parse in one projection, pick fields in the
@@ -99,16 +121,29 @@ def event_fields(parsed: Column, envelope: str = "auto") -> dict[str, Column]:
     return {f: F.when(payload.isNotNull(), payload.getField(f)).otherwise(parsed.getField(f)) for f in names}
 
 
+def typed_events(parsed: DataFrame, row: T.StructType, envelope: str) -> DataFrame:
+    """Replace the column ``_parsed`` by the typed event fields ``before, after, op, ts_ms``."""
+    others = [c for c in parsed.columns if c != "_parsed"]
+    picked = parsed.select(*others, *[v.alias(k) for k, v in event_fields(F.col("_parsed"), envelope).items()])
+    return picked.select(
+        *others,
+        _typed_image(F.col("before"), row).alias("before"),
+        _typed_image(F.col("after"), row).alias("after"),
+        _text(F.col("op")).alias("op"),
+        "ts_ms",
+    )
+
+
 def parse_messages(messages: DataFrame, row: T.StructType, envelope: str = "auto", keep=("*",)) -> DataFrame:
     """Messages with their value parsed into ``before, after, op, ts_ms``.
 
     Undeclared JSON fields (connector ``source`` metadata, extra image fields)
-    are dropped; an absent or mistyped field is null; text that is not valid
-    UTF-8 JSON gives nulls.  ``keep`` lists the message columns carried along.
+    are dropped; an absent or mistyped field is null; a value that is not
+    exactly one JSON text in UTF-8 gives nulls.  ``keep`` lists the message columns carried along.
     """
-    parsed = messages.select(*keep, F.from_json(utf8_text("value"), envelope_schema(row, envelope)).alias("_parsed"))
-    fields = event_fields(F.col("_parsed"), envelope)
-    return parsed.select(*[c for c in parsed.columns if c != "_parsed"], *[v.alias(k) for k, v in fields.items()])
+    text = single_json(utf8_text("value"))
+    return typed_events(
+        messages.select(*keep, F.from_json(text, envelope_schema(row, envelope)).alias("_parsed")), row, envelope)
 
 
 def envelope_shape(text: Column, row: T.StructType) -> Column:
@@ -124,14 +159,13 @@ def decode_envelope(messages: DataFrame, spec: TableSpec, envelope: str = "auto"
     if not with_shape:
         return parse_messages(messages, spec.row_schema, envelope, keep=("partition", "offset"))
     row = spec.row_schema
-    texts = messages.select("partition", "offset", utf8_text("value").alias("_text"))
+    texts = messages.select("partition", "offset", single_json(utf8_text("value")).alias("_text"))
     parsed = texts.select(
         "partition", "offset", envelope_shape(F.col("_text"), row).alias("shape"),
         F.from_json(F.col("_text"), envelope_schema(row, envelope)).alias("_parsed"),
     )
-    fields = event_fields(F.col("_parsed"), envelope)
-    known = F.col("shape").isNotNull()
-    return parsed.select("partition", "offset", "shape", *[F.when(known, v).alias(k) for k, v in fields.items()])
+    known = parsed.withColumn("_parsed", F.when(F.col("shape").isNotNull(), F.col("_parsed")))
+    return typed_events(known, row, envelope)
 
 
 def record_key(spec: TableSpec, before: str = "before", after: str = "after") -> Column:
@@ -250,7 +284,7 @@ def event_peek(messages: DataFrame, paths: dict[str, str]) -> DataFrame:
     ``paths`` maps an output column to a JSON path such as ``$.payload.op``;
     values come back as text (numbers as their digits), null when absent.
     """
-    text = bytes_to_text("value")
+    text = single_json(bytes_to_text("value"))
     return messages.select("partition", "offset", *[F.get_json_object(text, p).alias(n) for n, p in paths.items()])
 
 

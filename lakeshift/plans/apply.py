@@ -49,12 +49,13 @@ def flatten_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.flatten_changes(read_log(spark, data_dir), ROW, KEY)
 
 
-def winners_by_image(log: DataFrame) -> DataFrame:
-    """Winning change per customer key, keyed from the after image, else the before image."""
-    keyed = log.select(
-        ch.key_by_image(KEY).alias(KEY), "operation", "event_timestamp", "partition", "offset", "after"
-    )
-    return ch.latest_per_key(keyed, [KEY], ["operation", "event_timestamp", "partition", "offset", "after"])
+def winners_by_image(log: DataFrame, carry: tuple[str, ...] = ("after",)) -> DataFrame:
+    """Winning change per customer key, keyed from the after image, else the before image.
+
+    ``carry`` lists what is shuffled besides the winner's operation and position.
+    """
+    columns = ["operation", "event_timestamp", "partition", "offset", *carry]
+    return ch.latest_per_key(log.select(ch.key_by_image(KEY).alias(KEY), *columns), [KEY], columns)
 
 
 def winners_by_operation(log: DataFrame) -> DataFrame:
@@ -67,8 +68,7 @@ def winners_by_operation(log: DataFrame) -> DataFrame:
 
 def latest_event_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning change per customer key of the whole log as one batch."""
-    return winners_by_image(read_log(spark, data_dir)).select(KEY, "operation", "event_timestamp", "partition",
-                                                               "offset")
+    return winners_by_image(read_log(spark, data_dir), carry=())
 
 
 def deletes_of(won: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def upserts_of(won: DataFrame) -> DataFrame:
 
 def delete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer keys whose latest change is a delete."""
-    return deletes_of(winners_by_image(read_log(spark, data_dir)))
+    return deletes_of(winners_by_image(read_log(spark, data_dir), carry=()))
 
 
 def upsert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the batch's deleted keys from the customers table, then replace the table."""
     table = load_target(spark, data_dir, "merge_delete")
-    keys = deletes_of(winners_by_image(read_log(spark, data_dir)))
+    keys = deletes_of(winners_by_image(read_log(spark, data_dir), carry=()))
     table.commit(ch.merge_delete(table.read(spark), keys, KEY))
     return table.read(spark)
 

@@ -13,18 +13,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeshift.operators import envelope as env
 from lakeshift.operators.audits import redeliveries
 from lakeshift.sources.messages import read_change_log, read_messages, read_state, stream_messages, table_path
 from lakeshift.sources.storage import run_dir
-from lakeshift.spec import SHOP_TABLES, SPECS, TableSpec, union_row_schema
-from lakeshift.streaming.bronze_stream import run_log_streams, run_partitioned_log_stream, start_log_stream
+from lakeshift.spec import SHOP_TABLES, SPECS, TableSpec
+from lakeshift.streaming.bronze_stream import run_log_streams, start_log_stream
 
 SNAPSHOT_TS_MS = 1772323200000
-LOG_SUMMARY_COLUMNS = ["table_name", "kafka_key", "record_key", "operation", "event_timestamp", "topic", "partition",
-                       "offset", "kafka_timestamp"]
 PEEK_PATHS = {
     "operation": "$.payload.op",
     "customer_id": "$.payload.after.customer_id",
@@ -41,71 +38,34 @@ def _topic(messages: DataFrame, name: str) -> DataFrame:
 
 
 # -- change logs ------------------------------------------------------------------
-def partitioned_log_schema(specs=SHOP_TABLES) -> T.StructType:
-    """The table-partitioned change log: union-typed images, record key, table tag."""
-    row = union_row_schema(specs)
-    return T.StructType(
-        [
-            T.StructField("kafka_key", T.StringType()),
-            T.StructField("before", row),
-            T.StructField("after", row),
-            T.StructField("operation", T.StringType()),
-            T.StructField("event_timestamp", T.LongType()),
-            T.StructField("topic", T.StringType()),
-            T.StructField("partition", T.IntegerType()),
-            T.StructField("offset", T.LongType()),
-            T.StructField("kafka_timestamp", T.TimestampType()),
-            T.StructField("record_key", T.LongType()),
-            T.StructField("processed_at", T.TimestampType()),
-            T.StructField("table_name", T.StringType()),
-        ]
-    )
-
-
-
 def read_logs(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The union of per-table change logs, reduced to the shared lineage columns."""
     parts = [env.log_summary(read_change_log(spark, p, SPECS[n]), SPECS[n]) for n, p in paths.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
-def bronze_all_tables_job(spark: SparkSession, messages_folder: str, log_root: str, checkpoint: str,
-                          glob: str | None = None, bounded: bool = True) -> DataFrame:
-    """Append every table topic's messages to the change log, partitioned by table.
+def bronze_all_tables_job(spark: SparkSession, messages_folder: str, log_root: str, checkpoint_root: str,
+                          glob: str | None = None) -> DataFrame:
+    """Append each table topic's messages to that table's own typed change log under ``log_root``.
 
-    One stream over the message files in ``messages_folder`` (all available
-    input, then stop, when ``bounded``) parses each message once for all
-    tables; its checkpoint makes a rerun append only messages not yet
-    written.  Returns the log's lineage columns.
+    One bounded stream per table reads only its topic; its checkpoint makes a
+    rerun append only messages not yet written.  Returns the logs' lineage columns.
     """
-    run_partitioned_log_stream(spark, stream_messages(spark, messages_folder, glob), log_root, checkpoint,
-                               bounded=bounded)
-    return read_partitioned_log(spark, log_root).select(*LOG_SUMMARY_COLUMNS)
-
-
-def read_partitioned_log(spark: SparkSession, log_root: str, spec: TableSpec | None = None) -> DataFrame:
-    """The table-partitioned change log; with a spec, that table's rows with its own typed images."""
-    log = spark.read.schema(partitioned_log_schema()).parquet(log_root)
-    if spec is None:
-        return log
-    return log.filter(F.col("table_name") == spec.name).select(
-        "kafka_key", env.project_images(F.col("before"), spec).alias("before"),
-        env.project_images(F.col("after"), spec).alias("after"), "operation", "event_timestamp", "topic",
-        "partition", "offset", "kafka_timestamp", "processed_at")
+    paths = run_log_streams(spark, lambda spec: stream_messages(spark, messages_folder, glob), log_root,
+                            checkpoint_root)
+    return read_logs(spark, paths)
 
 
 def bronze_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed change logs of the six tables from the raw messages, every message kept."""
     root = run_dir(spark, "bronze")
-    return bronze_all_tables_job(spark, data_dir, f"{root}/log", f"{root}/checkpoint", glob="cdc_messages.parquet")
+    return bronze_all_tables_job(spark, data_dir, f"{root}/logs", f"{root}/checkpoints", "cdc_messages.parquet")
 
 
 def bronze_stream_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One log stream per table over all available messages, as a bounded run."""
+    """The change-log streams of all tables as they run continuously, here until the messages are read."""
     root = run_dir(spark, "bronze_stream")
-    paths = run_log_streams(spark, lambda spec: stream_messages(spark, data_dir, "cdc_messages.parquet"),
-                            f"{root}/logs", f"{root}/checkpoints")
-    return read_logs(spark, paths)
+    return bronze_all_tables_job(spark, data_dir, f"{root}/logs", f"{root}/checkpoints", "cdc_messages.parquet")
 
 
 def _single_log(spark: SparkSession, data_dir: str, name: str, bare: bool) -> DataFrame:

@@ -74,3 +74,23 @@ def test_snapshot_messages_decode_back(spark):
         F.current_timestamp().alias("timestamp"))
     back = env.decode_envelope(msgs, CUSTOMERS).select("after.*").orderBy("customer_id").collect()
     assert [r.asDict() for r in back] == [r.asDict() for r in rows.orderBy("customer_id").collect()]
+
+
+def test_text_fields_hold_only_json_strings(spark):
+    bad = event("u", customer(9, first=12, city={"name": "Lund"}))
+    msgs = messages_df(spark, [message(bad, 1), message(event(5, customer(8)), 2)])
+    first, second = env.bronze_log(msgs, CUSTOMERS).orderBy("offset").collect()
+    assert (first.after.first_name, first.after.city, first.after.last_name, first.operation) == (None, None, "Berg", "u")
+    assert second.operation is None and second.after.customer_id == 8
+
+
+def test_text_after_the_event_makes_it_broken(spark):
+    # Made-up corruption: something follows a valid event.
+    whole = event("c", customer(1))
+    msgs = messages_df(spark, [message(whole + tail, i) for i, tail in enumerate([" \n", " garbage", whole, "," + whole, "]", "}"])])
+    assert [r.operation for r in env.bronze_log(msgs, CUSTOMERS).orderBy("offset").collect()] == ["c"] + [None] * 5
+    assert {r.offset for r in env.broken_messages(msgs).collect()} == {1, 2, 3, 4, 5}
+    peeked = env.event_peek(msgs, {"op": "$.payload.op"}).orderBy("offset").collect()
+    assert [r.op for r in peeked] == ["c"] + [None] * 5
+    shapes = env.decode_envelope(msgs, CUSTOMERS, with_shape=True).orderBy("offset").collect()
+    assert [r["shape"] for r in shapes] == ["wrapped"] + [None] * 5

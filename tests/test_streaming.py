@@ -6,12 +6,12 @@ import uuid
 
 from builders import customer, event, message, messages_df
 
-from lakeshift.plans.bronze import read_logs
+from lakeshift.plans.bronze import bronze_all_tables_job, read_logs
 from lakeshift.sources.messages import stream_messages
 from lakeshift.sources.storage import list_dir, resolve_current, shared_root
 from lakeshift.streaming.bronze_stream import run_log_streams
 from lakeshift.streaming.silver_stream import ApplyToTables, keyed_changes, run_silver_stream
-from lakeshift.spec import CUSTOMERS
+from lakeshift.spec import CUSTOMERS, SHOP_TABLES
 
 
 def _root(spark):
@@ -99,21 +99,16 @@ def test_replayed_batch_changes_nothing(spark):
     assert [r.city for r in tables] == ["a"]
 
 
-def test_partitioned_log_gives_each_table_its_typed_images(spark):
-    from lakeshift.operators.envelope import bronze_log
-    from lakeshift.plans.bronze import read_partitioned_log
-    from lakeshift.spec import CUSTOMERS
-    from lakeshift.streaming.bronze_stream import run_partitioned_log_stream
-
+def test_each_log_stores_its_own_row_schema_and_feeds_the_silver_stream(spark):
     root = _root(spark)
-    rows = [message(event("c", customer(1, city="Oslo"), ts=1), 1), message("garbage", 2),
-            message(event("c", {"order_id": 7, "status": "new"}, ts=3), 3, topic="shopdb.public.orders")]
-    _arrive(spark, root, rows)
-    run_partitioned_log_stream(spark, stream_messages(spark, f"{root}/inbox"), f"{root}/log", f"{root}/ckpt")
-    got = read_partitioned_log(spark, f"{root}/log", CUSTOMERS).drop("processed_at").orderBy("offset").collect()
-    want = bronze_log(messages_df(spark, rows[:2]), CUSTOMERS).drop("processed_at").orderBy("offset").collect()
-    assert got == want
-    assert got[0].after.asDict() == {k: v for k, v in customer(1, city="Oslo").items()}
+    _arrive(spark, root, [message(event("c", customer(1, city="Oslo"), ts=1), 1), message("garbage", 2),
+                          message(event("c", {"order_id": 7, "status": "new"}, ts=3), 3, topic="shopdb.public.orders")])
+    assert bronze_all_tables_job(spark, f"{root}/inbox", f"{root}/logs", f"{root}/ckpt").count() == 3
+    for spec in SHOP_TABLES:
+        stored = spark.read.parquet(f"{root}/logs/{spec.name}").schema
+        assert [(f.name, f.dataType) for f in stored["after"].dataType] == [(f.name, f.dataType) for f in spec.row_schema]
+    state = run_silver_stream(spark, {s.name: f"{root}/logs/{s.name}" for s in SHOP_TABLES}, f"{root}/silver")
+    assert sorted((r.table_name, r.record_key) for r in state.read(spark).collect()) == [("customers", 1), ("orders", 7)]
 
 
 def test_new_checkpoint_on_an_existing_table_applies_its_batches(spark):
