@@ -15,9 +15,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-# Rows that Python workers get at once: whole texts and shingle sets are large.
-BATCH_ROWS = 1_000
-_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# What Python workers get at once: whole texts and shingle sets are large, and a very
+# long document can stand in every row of a batch.
+BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -28,12 +31,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
-    before = spark.conf.get(_BATCH_SETTING)
-    spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    before = {setting: spark.conf.get(setting) for setting in BATCH_LIMITS}
     try:
+        for setting, value in BATCH_LIMITS.items():
+            spark.conf.set(setting, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(_BATCH_SETTING, before)
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
