@@ -28,17 +28,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage with files that survive the loss of any executor, fixes
     values that a recomputation could change, and gives the planner real sizes.
+    The session keeps the batch limits: what the caller writes next runs the same functions on whole texts.
     """
     spark = df.sparkSession
+    for setting, value in BATCH_LIMITS.items():
+        spark.conf.set(setting, value)
     path = run_dir(spark, name)
-    before = {setting: spark.conf.get(setting) for setting in BATCH_LIMITS}
-    try:
-        for setting, value in BATCH_LIMITS.items():
-            spark.conf.set(setting, value)
-        df.write.parquet(path)
-    finally:
-        for setting, value in before.items():
-            spark.conf.set(setting, value)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

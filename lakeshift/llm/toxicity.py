@@ -26,7 +26,7 @@ REPORTING = frozenset("said says wrote writes called calls quote quoted term wor
 ADDRESSING = frozenset("you your you're u ur yourself tu toi vous du dich dein ihr usted ustedes eres".split())
 QUOTES = "\"“”„«»‘’'`"
 WINDOW_WORDS = 5
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 200_000
 
 
 @dataclass
