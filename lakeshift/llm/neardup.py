@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.llm.common import read_table, stored
@@ -154,7 +154,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     width = 2 * BAND_REGISTERS
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width))))
-    rows = classes.select("node", F.explode(keys).alias("band"))
+    rows = classes.select("node", "n_shingles", F.explode(keys).alias("band"))
     leaders = stored(rows.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1"), "bands")
     banded = stored(rows.join(leaders, "band"), "band-rows")
 
@@ -163,18 +163,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # Bands whose documents aren't all connected yet: compare across the parts.
     roots = connected_components(links)
-    parted = banded.join(roots, "node", "left").select("band", "size", "node", F.coalesce("root", "node").alias("root"))
+    parted = banded.join(roots, "node", "left").select("band", "size", "node", "n_shingles", F.coalesce("root", "node").alias("root"))
     apart = parted.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r <> s").select("band")
     parted = stored(parted.join(apart, "band"), "parted-bands")
-    small = parted.where(F.col("size") <= SMALL_BAND).select("band", F.struct("node", "root").alias("m"))
-    small = small.groupBy("band").agg(F.collect_list("m").alias("all"))  # at most SMALL_BAND
-    small = small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
-    small = small.where("x.node < y.node and x.root <> y.root").select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    large = parted.where(F.col("size") > SMALL_BAND)
-    order = [F.min(F.struct(F.xxhash64(F.lit(i), "node"), F.struct("node", "root").alias("m"))).alias(f"o{i}") for i in range(LEADERS)]
+    member = F.struct("node", "root", "n_shingles").alias("m")
+
+    def may_link(x: Column, y: Column) -> Column:
+        """Whether two members are apart and their sizes allow a link, known before any signature is fetched."""
+        sizes = x["n_shingles"], y["n_shingles"]
+        return (x["root"] != y["root"]) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+
+    small = parted.where(F.col("size") <= SMALL_BAND).groupBy("band").agg(F.collect_list(member).alias("all"))  # at most SMALL_BAND
+    small = small.select(F.explode("all").alias("x"), "all")
+    small = small.select("x", F.explode(F.filter("all", lambda y: (F.col("x")["node"] < y["node"]) & may_link(F.col("x"), y))).alias("y"))
+    small = small.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    large = parted.where(F.col("size") > SMALL_BAND).select("band", member)
+    order = [F.min(F.struct(F.xxhash64(F.lit(i), "m.node"), "m")) for i in range(LEADERS)]
     chosen = stored(large.groupBy("band").agg(F.array_distinct(F.array(*[o["m"] for o in order])).alias("leaders")), "more-leaders")
-    others = F.filter("leaders", lambda y: y["root"] != F.col("root"))
-    large = large.join(chosen, "band").select("node", F.explode(others).alias("y")).select(F.least("node", "y.node").alias("a"), F.greatest("node", "y.node").alias("b"))
+    large = large.join(chosen, "band").select("m", F.explode(F.filter("leaders", lambda y: may_link(F.col("m"), y))).alias("y"))
+    large = large.select(F.least("m.node", "y.node").alias("a"), F.greatest("m.node", "y.node").alias("b"))
     more = stored(_likely(small.union(large).distinct(), classes, percent / 100), "likely")
     links = links.union(_linked(more, docs, classes, words, percent))
 
