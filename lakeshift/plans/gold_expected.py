@@ -61,6 +61,25 @@ LEFT JOIN si ON so.order_id = si.order_id"""
 ORDER_SUMMARY_SQL = summary_sql("cur_orders", "cur_customers", "cur_payments", "cur_order_items")
 
 
+# Number, value and dates of each customer's orders.
+CUSTOMER_VALUE_SQL = f"""WITH bought AS (
+  SELECT customer_id, count(*) AS order_count, CAST(sum({money_sql('total_amount')}) AS DECIMAL(25,2)) AS ordered_amount,
+         {micros_sql('min(order_date)')} AS first_order_date, {micros_sql('max(order_date)')} AS last_order_date
+  FROM cur_orders GROUP BY customer_id)
+SELECT c.customer_id, first_name, last_name, email, city, country, order_count, ordered_amount, first_order_date, last_order_date
+FROM cur_customers c LEFT JOIN bought b ON c.customer_id = b.customer_id"""
+
+# Stock and orders of each product.
+PRODUCT_DEMAND_SQL = f"""SELECT p.product_id, product_name, category, {money_sql('price')} AS price, stock,
+       inventory_quantity, order_count, units_ordered, ordered_amount
+FROM cur_products p
+LEFT JOIN (SELECT product_id, sum(quantity) AS inventory_quantity FROM cur_inventory GROUP BY product_id) i
+  ON p.product_id = i.product_id
+LEFT JOIN (SELECT product_id, count(DISTINCT order_id) AS order_count, sum(quantity) AS units_ordered,
+                  CAST(sum({money_sql('subtotal')}) AS DECIMAL(25,2)) AS ordered_amount
+           FROM cur_order_items GROUP BY product_id) o ON p.product_id = o.product_id"""
+
+
 def _current_from_messages(name: str) -> str:
     spec = SPECS[name]
     return f"""(WITH {events_cte(spec)}, w AS (

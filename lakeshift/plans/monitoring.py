@@ -77,3 +77,21 @@ def key_churn(spark: SparkSession, data_dir: str, top: int = CHURN_TOP) -> DataF
         "table_name", "record_key", "events",
         F.round(F.col("events") / F.col("_total"), 6).alias("share"),
     )
+
+
+def log_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and partition of the customers change log: rows written twice and offsets missing between the first and the last.
+
+    A crash can write a batch twice, and a source that tolerates lost offsets leaves gaps without an error.
+    Copies are merged per offset first, so a partition with most of the log is spread over all tasks.
+    """
+    log = spark.read.parquet(table_path(data_dir, "customer_log"))
+    offsets = log.groupBy("topic", "partition", "offset").agg(F.count("*").alias("copies"))
+    found = offsets.groupBy("topic", "partition").agg(
+        F.sum("copies").alias("log_rows"), F.count("*").alias("messages"),
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+    )
+    return found.select(
+        "topic", "partition", "log_rows", "messages", (F.col("log_rows") - F.col("messages")).alias("repeated_rows"),
+        "first_offset", "last_offset", (F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")).alias("missing"),
+    )

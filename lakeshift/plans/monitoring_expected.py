@@ -28,3 +28,9 @@ KEY_CHURN_SQL = f"""WITH {_EVENTS}, c AS (
          sum(events) OVER (PARTITION BY table_name) AS total FROM c
 )
 SELECT table_name, record_key, events, round(events / total, 6) AS share FROM r WHERE rn <= {CHURN_TOP}"""
+
+# Repeated rows and missing offsets of the customers change log.
+LOG_INTEGRITY_SQL = """SELECT topic, "partition", count(*) AS log_rows, count(DISTINCT "offset") AS messages,
+       count(*) - count(DISTINCT "offset") AS repeated_rows, min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
+FROM customer_log GROUP BY topic, "partition" """

@@ -73,6 +73,9 @@ CASES = [
     (monitoring.daily_change_volume, MX.DAILY_CHANGE_VOLUME_SQL, None, ()),
     (monitoring.replication_lag, MX.REPLICATION_LAG_SQL, None, ()),
     (monitoring.key_churn, MX.KEY_CHURN_SQL, None, ()),
+    (monitoring.log_integrity, MX.LOG_INTEGRITY_SQL, None, ()),
+    (gold.gold_customer_value, GX.CUSTOMER_VALUE_SQL, None, ()),
+    (gold.gold_product_demand, GX.PRODUCT_DEMAND_SQL, None, ()),
 ]
 
 
@@ -103,3 +106,6 @@ def test_results_on_odd_rows(spark, odd_dir):
     con = duck_connection(odd_dir)
     assert_same_rows(gold.order_summary_from_messages(spark, odd_dir), con, GX.ORDER_SUMMARY_FROM_MESSAGES_SQL)
     assert_same_rows(silver.silver_all_tables(spark, odd_dir), con, BX.ALL_TABLES_CURRENT_SQL)
+    assert_same_rows(gold.gold_customer_value(spark, odd_dir), con, GX.CUSTOMER_VALUE_SQL)
+    assert_same_rows(gold.gold_product_demand(spark, odd_dir), con, GX.PRODUCT_DEMAND_SQL)
+    assert_same_rows(monitoring.log_integrity(spark, odd_dir), con, MX.LOG_INTEGRITY_SQL)
