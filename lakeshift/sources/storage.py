@@ -199,26 +199,34 @@ def check_location(spark: SparkSession, location: str) -> int:
     return spark.read.parquet(target).count()
 
 
-def merge_into_table_format(spark: SparkSession, location: str, winners: DataFrame, keys: list[str],
-                            columns: list[str], table_format: str = "delta") -> None:
-    """Apply one batch's winners to a table format that merges in place.
+def merge_statement(target: str, source: str, keys: list[str], columns: list[str]) -> str:
+    """The ``MERGE`` that applies winners in ``source`` to ``target``.
 
     The same rule as :func:`lakeshift.operators.changes.apply_changes`: a
     ``d`` winner deletes, ``c``/``u``/``r`` updates every column or inserts,
-    other operations change nothing.  Only the files holding matched keys are
-    rewritten.  Needs the table format's session extension on the classpath;
-    it is not installed where this library is tested, so this path is untested.
+    other operations change nothing.
     """
-    view = f"lakeshift_batch_{uuid.uuid4().hex[:8]}"
-    winners.createOrReplaceTempView(view)
     on = " AND ".join(f"t.`{k}` = s.`{k}`" for k in keys)
     sets = ", ".join(f"t.`{c}` = s.`{c}`" for c in columns)
     names = ", ".join(f"`{c}`" for c in columns)
     values = ", ".join(f"s.`{c}`" for c in columns)
-    spark.sql(f"""
-        MERGE INTO {table_format}.`{location}` AS t USING {view} AS s ON {on}
+    return f"""
+        MERGE INTO {target} AS t USING {source} AS s ON {on}
         WHEN MATCHED AND s.operation = 'd' THEN DELETE
         WHEN MATCHED AND s.operation IN ('c', 'u', 'r') THEN UPDATE SET {sets}
         WHEN NOT MATCHED AND s.operation IN ('c', 'u', 'r') THEN INSERT ({names}) VALUES ({values})
-    """)
+    """
+
+
+def merge_into_table_format(spark: SparkSession, location: str, winners: DataFrame, keys: list[str],
+                            columns: list[str], table_format: str = "delta") -> None:
+    """Apply one batch's winners to a table format that merges in place.
+
+    Only the files holding matched keys are rewritten.  Needs the table format's session
+    extension on the classpath; it is not installed where this library is tested, so
+    only the statement's syntax is.
+    """
+    view = f"lakeshift_batch_{uuid.uuid4().hex[:8]}"
+    winners.createOrReplaceTempView(view)
+    spark.sql(merge_statement(f"{table_format}.`{location}`", view, keys, columns))
     spark.catalog.dropTempView(view)

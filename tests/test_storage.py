@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from lakeshift.sources.storage import CurrentTable, check_location, resolve_current, shared_root
+from lakeshift.session import storage_conf
+from lakeshift.sources.storage import CurrentTable, check_location, merge_statement, resolve_current, shared_root
 
 
 def test_versions_commit_once_and_never_delete(spark):
@@ -29,3 +30,21 @@ def test_versions_commit_once_and_never_delete(spark):
 
 def test_check_location(spark):
     assert check_location(spark, f"{shared_root(spark)}/probe-{uuid.uuid4().hex}") == 2
+
+
+def test_merge_statement_is_valid_sql(spark):
+    statement = merge_statement("delta.`/shop/order_lines`", "batch", ["order_id", "line"], ["order_id", "line", "quantity"])
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement).toString()
+    assert "MergeIntoTable" in plan
+    assert "'t.order_id = 's.order_id" in plan and "'t.line = 's.line" in plan
+
+
+def test_storage_settings_come_from_the_environment():
+    assert storage_conf({}) == {}
+    # The key and address are made up for this test.
+    conf = storage_conf({"AWS_ACCESS_KEY_ID": "made-up", "AWS_ENDPOINT_URL": "http://store:9000"})
+    assert conf == {
+        "spark.hadoop.fs.s3a.access.key": "made-up",
+        "spark.hadoop.fs.s3a.endpoint": "http://store:9000",
+        "spark.hadoop.fs.s3a.path.style.access": "true",
+    }
