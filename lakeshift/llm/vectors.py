@@ -1,10 +1,11 @@
-"""Near-duplicate vectors by lattice hashing: E8 cells of random projections, with neighbouring cells probed.
-
-Each table projects a vector twice to eight dimensions and finds the nearest
-points of the E8 lattice; the two points name a cell.  A vector is looked up in its own cell and in
-the closest neighbouring ones.  It is compared with a few leaders of those cells, which
-is enough to connect groups of similar vectors.  Links are then counted among the vectors of each
-connected group, in blocks, so that no list of pairs is ever made.
+"""Near-duplicate vectors by whole comparison of labels, and by lattice hashing where a label is large.
+
+The vectors of a label are all compared with each other, in blocks.  Large labels are
+divided first: each table projects a vector twice to eight dimensions and finds the nearest
+points of the E8 lattice; the two points name a cell.  A vector stands in its own cell and in
+the closest neighbouring ones, and all vectors of a cell are compared.  A label so dense that its cells
+would take more comparisons than the label itself is not divided.  Links are then counted among the
+vectors of each connected group, in blocks too, so that no list of pairs is ever made.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ TABLES = 16
 POINTS = 2
 PROBES = 2
 CELL_WIDTH = 1.6
-LEADERS = 3
 BLOCK = 512
+# Up to so many vectors, comparing a whole label costs less than looking up the cells of each vector.
+WHOLE_LABEL = 30_000
 
 
 def nearest_even_sum(x: np.ndarray) -> np.ndarray:
@@ -83,6 +85,42 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
+def first_connected(similar: np.ndarray) -> np.ndarray:
+    """For every row of a symmetric matrix of links, the first row that links lead to."""
+    first = np.where(similar.any(1), -1, np.arange(len(similar)))
+    for start in range(len(similar)):
+        reached = np.array([start] if first[start] < 0 else [], int)
+        while len(reached):
+            first[reached] = start
+            reached = np.flatnonzero(similar[reached].any(0) & (first < 0))
+    return first
+
+
+def _connecting_links(members: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
+    """Links (a, b) that connect all similar vectors in the same set; ``members`` are (node, set).
+
+    Every two members of a set meet in a task, which returns at most one link a row.
+    """
+    sizes = members.groupBy("set").agg(F.count("*").alias("size")).where("size > 1")
+    placed = stored(members.join(sizes, "set"), "compared-sets")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    spread = F.pmod(F.xxhash64("set"), F.lit(placed.count() // BLOCK + 1))  # small sets share a task's group
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn("pool", F.when(blocks == 1, spread))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).join(vectors.select("node", "embedding"), "node")
+
+    def connect(group: pd.DataFrame) -> pd.DataFrame:
+        unit, sets, nodes = unit_rows(group["embedding"]), group["set"].to_numpy(), group["node"].to_numpy()
+        similar = (unit @ unit.T >= cosine) & (sets[:, None] == sets[None, :])
+        np.fill_diagonal(similar, False)
+        first = first_connected(similar)
+        linked = first != np.arange(len(first))
+        return pd.DataFrame({"a": nodes[linked], "b": nodes[first[linked]]})
+
+    keys = [F.size("embedding").alias("dimensions"), "pool", F.when(F.col("pool").isNull(), F.col("set")).alias("large_set")]
+    keys += [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    return placed.groupBy(*keys).applyInPandas(connect, "a binary, b binary")
+
+
 def _count_links(vectors: DataFrame, cosine: float) -> DataFrame:
     """(node, links) for vectors (node, root, embedding, copies): copies of others in the group that are similar."""
     sizes = vectors.groupBy("root").agg(F.count("*").alias("size"))
@@ -139,25 +177,21 @@ def near_duplicate_vectors(rows: DataFrame, cosine: float = 0.93) -> DataFrame:
             out[at] = list(cells(unit_rows(embedding[at])))
         return out
 
-    probed = stored(distinct.select("node", F.posexplode(keys("embedding")).alias("at", "cell"), "label").select(
-        "node", F.xxhash64("label", "cell").alias("cell"), (F.col("at") % (1 + POINTS * PROBES) == 0).alias("own")
+    # Only vectors of one label and length can link.
+    labelled = distinct.select("node", "embedding", F.xxhash64("label", F.size("embedding")).alias("label"))
+    totals = stored(labelled.groupBy("label").agg(F.count("*").alias("total")), "label-sizes")
+    large = labelled.join(totals.where(F.col("total") > WHOLE_LABEL), "label")
+    probed = stored(large.select("node", "label", F.posexplode(keys("embedding")).alias("at", "cell")).select(
+        "node", "label", F.xxhash64("label", "cell").alias("set"), (F.col("at") % (1 + POINTS * PROBES) == 0).alias("own")
     ), "vector-cells")
-    order = [F.min(F.struct(F.xxhash64(F.lit(i), "cell", "node"), "node")).alias(f"o{i}") for i in range(LEADERS)]
-    leaders = stored(probed.where("own").groupBy("cell").agg(*order), "cell-leaders")
-    pairs = probed.join(leaders, "cell").select("node", F.explode(F.array(*[f"o{i}.node" for i in range(LEADERS)])).alias("leader"))
-    pairs = pairs.where("node <> leader").select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
-
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = np.zeros(len(left), bool)
-        same = (left.map(len) == right.map(len)).to_numpy()
-        for size in set(left[same].map(len)):
-            at = same & (left.map(len) == size).to_numpy()
-            out[at] = (unit_rows(left[at]) * unit_rows(right[at])).sum(1) >= cosine
-        return pd.Series(out)
-
-    a, b = (distinct.select(F.col("node").alias(x), F.col("embedding").alias(f"v{x}")) for x in "ab")
-    links = pairs.join(a, "a").join(b, "b").where(similar("va", "vb")).select("a", "b")
+    sizes = probed.groupBy("label", "set").agg(F.count("*").alias("size"), F.max("own").alias("used")).where("used and size > 1")
+    work = sizes.groupBy("label").agg(F.sum(F.col("size").cast("double") * F.col("size")).alias("work"))
+    divided = stored(totals.where(F.col("total") > WHOLE_LABEL).join(work, "label", "left").where(
+        F.coalesce("work", F.lit(0.0)) < F.col("total").cast("double") * F.col("total")
+    ).select("label"), "divided-labels")
+    whole = labelled.join(divided, "label", "left_anti").select("node", F.col("label").alias("set"))
+    members = whole.union(probed.join(divided, "label").select("node", "set"))
+    links = stored(_connecting_links(members, distinct, cosine), "similar-vectors")
     roots = connected_components(links)
     # The smallest node of a component is its own root.
     roots = stored(roots.union(roots.select("root", "root").distinct()), "vector-roots")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from lakeshift.llm import extraction, urls, vectors
 
@@ -51,3 +52,20 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i] == (0, i) for i, *_ in odd)
     assert all(got[i][1] == got[0][1] for i in range(240, 245))
     assert vectors.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("shared, count, whole_label", [(2.0, 20_000, 30_000), (2.0, 4_000, 0), (0.0, 4_000, 0)])
+def test_similar_pairs_are_found_in_dense_and_large_labels(spark, monkeypatch, shared, count, whole_label):
+    """Pairs of cosine 0.95 in one label, whose other vectors have a mean cosine of 0.8 (shared 2) or 0."""
+    monkeypatch.setattr(vectors, "WHOLE_LABEL", whole_label)
+    rng = np.random.default_rng(7)
+    own = rng.normal(size=(count // 2, 64))
+    noise = 0.22 if not shared else 0.5
+    rows = np.concatenate([own, own + noise * rng.normal(size=own.shape)]) + shared
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    planted = (unit[:count // 2] * unit[count // 2:]).sum(1) >= 0.93
+    assert planted.mean() > 0.9
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.component_id for r in vectors.near_duplicate_vectors(table).collect()}
+    together = np.array([got[i] == got[i + count // 2] for i in range(count // 2)])
+    assert together[planted].mean() >= (0.97 if not shared else 1)
