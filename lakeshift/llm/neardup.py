@@ -8,7 +8,8 @@ by chance, discards most wrong ones, and the rest are compared on their whole sh
 
 Equal shingle sets are merged before anything else, so exact copies cost one row.
 No step lists all pairs of a group: documents of a band are first compared with one
-leader, and only those that are still apart are compared among each other.
+leader, and only those that are still apart are compared with the others.  Large bands do so
+in blocks on whole shingle sets, inside the tasks, which return only links that connect something new.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ REGISTERS = 128
 MANTISSA_BITS = 10
 BAND_REGISTERS = 5
 BANDS = REGISTERS // BAND_REGISTERS
-# Bands with up to so many documents compare all that are still apart; larger ones go through several leaders.
+# Bands with up to so many documents list the pairs that are still apart; larger ones compare them in blocks.
 SMALL_BAND = 64
-LEADERS = 32
+# What a block holds on average, at most: documents, and shingles of all of them.
+BLOCK = 256
+BLOCK_SHINGLES = 1 << 20
 _ORDERS = np.array([np.random.default_rng(i).permutation(REGISTERS) for i in range(REGISTERS)])
 
 
@@ -111,14 +114,22 @@ def _likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame
     return pairs.join(a, "a").join(b, "b").where(fits).where(close("ra", "rb", F.least("na", "nb"))).select("a", "b")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs whose whole shingle sets have ``percent`` of their union in common."""
+def _whole_sets(nodes: DataFrame, docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
+    """(node, hashes): the whole shingle sets of distinct ``nodes``."""
 
     @F.pandas_udf("node binary, hashes binary")
     def whole_sets(texts: pd.Series) -> pd.DataFrame:
         sets = [shingle_hashes(text, words).tobytes() for text in texts]
         return pd.DataFrame({"node": [xxhash.xxh3_128_digest(s) for s in sets], "hashes": sets})
 
+    wanted = stored(nodes.join(classes.select("node", "doc_id"), "node").select("doc_id").distinct(), "verified-ids")
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select(whole_sets("text").alias("s")).select("s.*")
+    return stored(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "verified-sets")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs whose whole shingle sets have ``percent`` of their union in common."""
+
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
@@ -129,13 +140,64 @@ def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, p
         return pd.Series(out, dtype=bool)
 
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = stored(nodes.join(classes.select("node", "doc_id"), "node").select("doc_id").distinct(), "verified-ids")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select(whole_sets("text").alias("s")).select("s.*")
-    sets = stored(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "verified-sets")
+    sets = _whole_sets(nodes, docs, classes, words)
     a, b = (sets.select(F.col("node").alias(x), F.col("hashes").alias(f"h{x}")) for x in "ab")
     return pairs.join(a, "a").join(b, "b").where(similar("ha", "hb")).select("a", "b")
 
 
+def connecting_links(hashes: list[np.ndarray], parts: np.ndarray, apart: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets that join all parts which such links with a set of ``apart`` can join."""
+    sizes = np.array([len(x) for x in hashes])
+    starts = np.concatenate([[0], sizes.cumsum()[:-1]])
+    ids = np.unique(np.concatenate(hashes), return_inverse=True)[1]
+    present = np.zeros(len(ids), bool)
+    parts, links = parts.copy(), []
+    for i in np.flatnonzero(apart):
+        if (parts == parts[i]).all():
+            break
+        own = ids[starts[i]:starts[i] + sizes[i]]
+        present[own] = True
+        common = np.add.reduceat(present[ids], starts, dtype=np.int64)
+        present[own] = False
+        similar = np.flatnonzero((100 * common >= percent * (sizes[i] + sizes - common)) & (parts != parts[i]))
+        joined, first = np.unique(parts[similar], return_index=True)
+        links += [(i, j) for j in similar[first]]
+        parts[np.isin(parts, joined)] = parts[i]
+    return links
+
+
+def _linked_in_bands(rows: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents of each band; ``rows`` are (band, node, root).
+
+    Documents with the same root are connected already.  So those outside a band's
+    most frequent root are compared with all of the band, block by block.
+    """
+    rows = stored(rows.join(classes.select("node", "n_shingles"), "node"), "large-bands")
+    sums = [F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")]
+    totals = rows.groupBy("band", "root").agg(*sums).groupBy("band").agg(
+        F.max(F.struct("n", "root", "shingles")).alias("main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles")
+    )
+    blocks = lambda n, shingles: F.ceil(F.greatest(n / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
+    totals = totals.select(
+        "band", F.col("main.root").alias("main"), blocks(F.col("n"), F.col("shingles")).alias("all_blocks"),
+        blocks(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("apart_blocks"),
+    )
+    rows = rows.join(stored(totals, "band-blocks"), "band")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    own = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    apart = rows.where("root <> main").select("band", "node", "root", F.lit(True).alias("apart"), own("apart_blocks").alias("x"), each("all_blocks").alias("y"))
+    others = rows.select("band", "node", "root", F.lit(False).alias("apart"), each("apart_blocks").alias("x"), own("all_blocks").alias("y"))
+
+    def connect(group: pd.DataFrame) -> pd.DataFrame:
+        hashes = [np.frombuffer(x, np.uint64) for x in group["hashes"]]
+        links = connecting_links(hashes, pd.factorize(group["root"])[0], group["apart"].to_numpy(), percent)
+        nodes = group["node"].to_numpy()
+        return pd.DataFrame([(nodes[i], nodes[j]) for i, j in links], columns=["a", "b"])
+
+    sets = _whole_sets(rows.select("node").distinct(), docs, classes, words)
+    return apart.union(others).join(sets, "node").groupBy("band", "x", "y").applyInPandas(connect, "a binary, b binary")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -170,13 +232,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     small = small.groupBy("band").agg(F.collect_list("m").alias("all"))  # at most SMALL_BAND
     small = small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
     small = small.where("x.node < y.node and x.root <> y.root").select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    large = parted.where(F.col("size") > SMALL_BAND)
-    order = [F.min(F.struct(F.xxhash64(F.lit(i), "node"), F.struct("node", "root").alias("m"))).alias(f"o{i}") for i in range(LEADERS)]
-    chosen = stored(large.groupBy("band").agg(F.array_distinct(F.array(*[o["m"] for o in order])).alias("leaders")), "more-leaders")
-    others = F.filter("leaders", lambda y: y["root"] != F.col("root"))
-    large = large.join(chosen, "band").select("node", F.explode(others).alias("y")).select(F.least("node", "y.node").alias("a"), F.greatest("node", "y.node").alias("b"))
-    more = stored(_likely(small.union(large).distinct(), classes, percent / 100), "likely")
-    links = links.union(_linked(more, docs, classes, words, percent))
+    more = stored(_likely(small.distinct(), classes, percent / 100), "likely")
+    large = parted.where(F.col("size") > SMALL_BAND).select("band", "node", "root")
+    links = links.union(_linked(more, docs, classes, words, percent)).union(_linked_in_bands(large, docs, classes, words, percent))
 
     roots = stored(connected_components(links), "near-roots")
     grouped = classes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

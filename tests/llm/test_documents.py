@@ -32,6 +32,18 @@ def test_near_duplicates_group_copies_and_near_copies(spark):
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_that_link_only_through_their_original(spark):
+    # Made-up words: each copy has 18 of 400 replaced by its own.
+    rng = np.random.default_rng(3)
+    words = [f"w{i}" for i in range(400)]
+    rows = [(0, " ".join(words))]
+    for i in range(1, 1001):
+        own = dict.fromkeys(rng.choice(400, 18, replace=False).tolist(), f"x{i}")
+        rows.append((i, " ".join(own.get(k, w) + f"y{k}" * (k in own) for k, w in enumerate(words))))
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
+
+
 def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
 
