@@ -108,7 +108,8 @@ def pack_histogram(counts: dict[int, int], size: int) -> pd.DataFrame:
                     del open_patterns[space]
                     heapq.heappop(spaces)
             else:
-                space, content, number = size, (), left
+                # No more new sequences than the pieces need when each is filled.
+                space, content, number = size, (), -(-left // (size // length))
             # As many as fit in each, while every one of the equal sequences gets the same.
             times = max(1, min(space // length, left // number))
             filled = min(number, left // times)

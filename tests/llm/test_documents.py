@@ -68,6 +68,16 @@ def test_histogram_slots_cover_every_rank(counts):
     assert (slots[slots["first"] == 0].length.value_counts() == 1).all()
 
 
+def test_a_frequent_length_fills_its_sequences():
+    counts = {n: 20 for n in range(20, 2049)}
+    counts[100] += sum(counts.values()) // 2  # a third of all pieces
+    for case in ({100: 1000}, counts):
+        slots = packing.pack_histogram(case, 2048)
+        following = slots.groupby("length")["first"].shift(-1).fillna(slots.length.map(case)).astype(int)
+        sequences = (slots.sequence + (following - slots["first"]) // slots.repeat).max()
+        assert sequences <= 1.01 * sum(n * k for n, k in case.items()) / 2048 + 1
+
+
 def test_pieces_match_the_library():
     from sentencepiece import SentencePieceProcessor
 
