@@ -160,15 +160,23 @@ def host_of(url: Column) -> Column:
 def site_templates(pages: DataFrame, least_pages: int = 10, least_share: float = 0.2) -> DataFrame:
     """(host, templates): hashes of the subtrees on at least ``least_pages`` and ``least_share`` of a host's pages.
 
+    Pages of a host with the same text count once, so a page stored many times is no template of itself.
     A page has a bounded number of blocks, so a host has at most that number over
     ``least_share`` templates.
     """
 
-    @F.pandas_udf("array<long>")
-    def hashes(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda html: list({subtree_hash(html, e) for e in parse(html)[0] if may_be_template(e)}))
-
-    rows = pages.select(host_of(F.col("url")).alias("host"), hashes(F.coalesce("html", F.lit(""))).alias("blocks"))
+    @F.pandas_udf("content long, blocks array<long>")
+    def hashes(batch: pd.Series) -> pd.DataFrame:
+        out = []
+        for html in batch:
+            elements, runs = parse(html)
+            text = " ".join(" ".join(html[start:end] for start, end, tag in runs if not tag).split())
+            content = xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
+            out.append((content, list({subtree_hash(html, e) for e in elements if may_be_template(e)})))
+        return pd.DataFrame(out, columns=["content", "blocks"])
+
+    rows = pages.select(host_of(F.col("url")).alias("host"), hashes(F.coalesce("html", F.lit(""))).alias("page")).select("host", "page.*")
+    rows = rows.groupBy("host", "content").agg(F.first("blocks").alias("blocks"))
     # -1 counts the pages themselves.
     counts = rows.select("host", F.explode(F.concat("blocks", F.array(F.lit(-1).cast("long")))).alias("block"))
     counts = stored(counts.groupBy("host", "block").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages), "subtree-counts")

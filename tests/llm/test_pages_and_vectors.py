@@ -25,6 +25,12 @@ def test_site_templates_are_deleted_by_host(spark):
     assert got == {i: f"text {i}" for i in range(12)} | {50: "Read our house rules\ntext", 51: ""}
 
 
+def test_a_page_stored_many_times_keeps_its_text(spark):
+    rows = [(i, "http://a.example/1", "<body><div><p>The whole story</p></div>") for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert [r.main_text for r in extraction.extract_text(pages).collect()] == ["The whole story"] * 12
+
+
 def test_longest_rule_decides(spark):
     rows = [("http://WWW.example.com/en/1?x=/fr/",), ("http://m.example.com/en/",), ("https://example.com/de",), ("http://notexample.net/es/",),
             ("http://a.com",), ("no url",), (None,)]
