@@ -51,7 +51,7 @@ def byte_bpe(path: str):
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
     """Cut every document's token ids into pieces of at most ``length``, the last one with ``end_id``.
 
-    Columns: doc_id, start, length, ids_crc32, doc_tokens, and ``task`` and
+    Columns: doc_id, start, length, ids, doc_tokens, and ``task`` and
     ``nth``: the piece is the nth of its length in its task.
     """
 
@@ -66,16 +66,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> D
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encoder.encode(text, allowed_special="all", disallowed_special=()) if text else []
                 ids.append(end_id)
-                ids = np.array(ids, "<u4")
+                ids = np.array(ids, np.int32)
                 for start in range(0, len(ids), length):
                     piece = ids[start:start + length]
                     n = len(piece)
-                    out.append((doc_id, start, n, zlib.crc32(piece.tobytes()), len(ids), task, seen[n]))
+                    out.append((doc_id, start, n, piece, len(ids), task, seen[n]))
                     seen[n] += 1
-            frame = pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "nth"])
+            frame = pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens", "task", "nth"])
             yield frame.astype({"doc_id": "Int64"})
 
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, task int, nth long"
+    schema = "doc_id long, start long, length long, ids array<int>, doc_tokens long, task int, nth long"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, schema)
 
 
@@ -155,15 +155,16 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
             yield batch.drop(columns="rank")
 
     ranked = pieces.join(totals.select("length", "task", "before"), ["length", "task"]).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", (F.col("nth") + F.col("before")).alias("rank")
+        "doc_id", "start", "length", "ids", "doc_tokens", (F.col("nth") + F.col("before")).alias("rank")
     )
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    schema = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
     return ranked.mapInPandas(place, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = 2048, end_id: int = 1) -> DataFrame:
     """Tokenize documents (doc_id, text) and pack them into sequences of ``size`` tokens.
 
+    Each row is a piece of a document with its token ``ids`` and its place in a sequence.
     A null or empty text is one piece holding only ``end_id``; repeated ids and
     texts are packed as often as they occur; a null id stays null; other
     columns are ignored; no rows give no rows.
@@ -172,6 +173,16 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = 20
     return pack(stored(token_pieces(docs, tokenizer, size, end_id), "token-pieces"), size)
 
 
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """``packed`` with ``ids_crc32``, a checksum of the ids as 32-bit little-endian integers, instead of ``ids``."""
+
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series) -> pd.Series:
+        return pd.Series([zlib.crc32(np.asarray(x, "<u4").tobytes()) for x in ids], dtype="int64")
+
+    return packed.select(*[checksum("ids").alias("ids_crc32") if c == "ids" else c for c in packed.columns])
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """All documents packed into sequences of at most 2048 tokens, with a checksum of each piece."""
+    return with_checksums(pack_documents(read_table(spark, data_dir, "documents")))

@@ -49,12 +49,14 @@ def test_packing_places_every_token_once(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    rows = packing.pack_documents(documents(spark), path, size=64).toPandas()
+    packed = packing.pack_documents(documents(spark), path, size=64).persist()
+    rows = packing.with_checksums(packed).toPandas().assign(ids=packed.toPandas()["ids"])
     for doc_id, text in ODD:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         own = rows[rows.doc_id.isna() if doc_id is None else rows.doc_id == doc_id].drop_duplicates("start").sort_values("start")
         assert own.length.sum() == len(ids) == own.doc_tokens.iloc[0]
         assert [zlib.crc32(ids[s:s + n].tobytes()) for s, n in zip(own.start, own.length)] == own.ids_crc32.tolist()
+        assert np.concatenate(own.ids.to_list()).tolist() == ids.tolist()
     rows = rows.sort_values(["sequence_id", "offset"])
     before = rows.groupby("sequence_id").length.cumsum() - rows.length
     assert (rows.offset == before).all() and rows.groupby("sequence_id").length.sum().max() <= 64
