@@ -125,7 +125,7 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> QualityModel:
-    """Learn from about ``rows`` trusted good documents and as many unlabelled ones.
+    """Learn from about ``rows`` trusted good documents and twice as many of all documents, taken as unlabelled.
 
     Held-out labels are never read, and neither are labels of bad documents.
     Without any positive document every text scores one half.
@@ -139,8 +139,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> Quali
         training_rows(docs, labels.where("quality = 1"), "quality", rows).select(features("text").alias("x")), "good-text"
     )
     texts = hash_sample(docs.where("doc_id is not null").select("doc_id", "text"), "doc_id", 2 * rows)
-    known = labels.select("doc_id").where("doc_id is not null").distinct()
-    web = stored(texts.select("doc_id", features("text").alias("x")).join(known, "doc_id", "left_anti").select("x"), "web-text")
+    web = stored(texts.select(features("text").alias("x")), "web-text")
     positive, unlabelled = (np.array(d.toPandas()["x"].tolist(), float).reshape(-1, len(FEATURES)) for d in (good, web))
     if not len(positive) or not len(unlabelled):
         width = len(FEATURES)

@@ -126,3 +126,11 @@ def test_line_model_keeps_good_documents(spark, sf_small):
     labels = spark.read.parquet(f"{sf_small}/labels.parquet")
     found = lines.document_line_quality(spark, sf_small).where("not base_failed").join(labels, "doc_id").toPandas()
     assert found[found.quality == 1].kept.mean() > 0.98 and found[found.quality == 0].kept.mean() < 0.3
+
+
+def test_quality_is_learned_when_every_document_has_a_label(spark, sf_small):
+    labels = spark.read.parquet(f"{sf_small}/labels.parquet")
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").join(labels.select("doc_id"), "doc_id", "left_semi")
+    model = quality.fit_quality(docs, labels)
+    found = docs.join(labels, "doc_id").select("quality", (quality.quality("text", model) >= 0.7).cast("int").alias("predicted")).toPandas()
+    assert (found["predicted"] == found["quality"]).mean() > 0.93
