@@ -5,7 +5,8 @@ how many pieces have each length: lengths are placed longest first, each into
 the open packing patterns whose content is shortest, and a pattern stands for
 any number of equal sequences.  The pieces then find their sequences by their
 rank among the pieces of their length.  The histogram has at most as many rows as a
-sequence has tokens, however large the corpus is.
+sequence has tokens, however large the corpus is.  Ranks and places are found from lengths alone;
+the token ids are fetched once, at the end.
 """
 
 from __future__ import annotations
@@ -18,15 +19,17 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.llm.common import read_table, stored
+from lakeshift.llm.common import read_table, stored, with_rank
 
 # Splits text as the byte-level tokenizer's own pre-tokenizer does.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A length and a rank share one integer: up to 35 trillion pieces of a length.
-RANK_BITS = 45
+
+
+PIECE_COLUMNS = ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens"]
 
 
 @lru_cache(maxsize=2)
@@ -51,32 +54,28 @@ def byte_bpe(path: str):
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
     """Cut every document's token ids into pieces of at most ``length``, the last one with ``end_id``.
 
-    Columns: doc_id, start, length, ids, doc_tokens, and ``task`` and
-    ``nth``: the piece is the nth of its length in its task.
+    Columns: doc_id, start, length, ids, ids_crc32 (of the ids as 32-bit little-endian integers), doc_tokens.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_bpe(tokenizer)
-        task = TaskContext.get().partitionId()
-        seen = np.zeros(length + 1, np.int64)
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text, allowed_special="all", disallowed_special=()) if text else []
-                ids.append(end_id)
-                ids = np.array(ids, np.int32)
-                for start in range(0, len(ids), length):
-                    piece = ids[start:start + length]
-                    n = len(piece)
-                    out.append((doc_id, start, n, piece, len(ids), task, seen[n]))
-                    seen[n] += 1
-            frame = pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens", "task", "nth"])
-            yield frame.astype({"doc_id": "Int64"})
-
-    schema = "doc_id long, start long, length long, ids array<int>, doc_tokens long, task int, nth long"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, schema)
+            rows, parts = [], []
+            for place, text in enumerate(batch.column("text").to_pylist()):
+                ids = encoder.encode_to_numpy(text, allowed_special="all", disallowed_special=()) if text else ()
+                ids = np.append(np.asarray(ids, "<i4"), np.int32(end_id))
+                parts.append(ids)
+                rows += [(place, start, min(length, len(ids) - start), zlib.crc32(ids[start:start + length]), len(ids))
+                         for start in range(0, len(ids), length)]
+            if not rows:
+                continue
+            place, start, n, crc, tokens = np.array(rows, np.int64).T
+            ids = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(n))).astype("int32"), np.concatenate(parts))
+            columns = [batch.column("doc_id").take(pa.array(place)), start, n, ids, crc, tokens]
+            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], PIECE_COLUMNS)
+
+    schema = "doc_id long, start long, length long, ids array<int>, ids_crc32 long, doc_tokens long"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
 def pack_histogram(counts: dict[int, int], size: int) -> pd.DataFrame:
@@ -131,58 +130,47 @@ def pack_histogram(counts: dict[int, int], size: int) -> pd.DataFrame:
 
 
 def pack(pieces: DataFrame, size: int) -> DataFrame:
-    """``pieces`` (see :func:`token_pieces`) with ``sequence_id`` and ``offset``.
+    """(piece, sequence_id, offset) for ``pieces`` (piece, length), ``piece`` being any unique number.
 
     Every piece gets exactly one place; offsets in a sequence are gapless from 0.
-    Pieces must be stored rows: their rank is their ``nth`` plus the number of pieces
-    of the same length in earlier tasks.
     """
-    totals = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    totals = stored(totals.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "piece-counts")
-    histogram = {r["length"]: r["n"] for r in totals.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # <= size rows
+    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # <= size rows
     slots = pack_histogram(histogram, size)
-    by_rank = (slots["length"].to_numpy() << RANK_BITS) | slots["first"].to_numpy()
+    lengths = sorted(histogram)
+    shorter = dict(zip(lengths, np.cumsum([0] + [histogram[n] for n in lengths]).tolist()))
+    # Pieces are ranked by length, so a slot's first rank is also its place among all pieces.
+    firsts = slots["first"].to_numpy() + slots["length"].map(shorter).to_numpy("int64")
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first, repeat, sequence, offset = (slots[c].to_numpy() for c in ("first", "repeat", "sequence", "offset"))
+        repeat, sequence, offset = (slots[c].to_numpy() for c in ("repeat", "sequence", "offset"))
         for batch in batches:
-            length, rank = batch["length"].to_numpy(), batch["rank"].to_numpy()
-            slot = np.searchsorted(by_rank, (length << RANK_BITS) | rank, "right") - 1
-            row = rank - first[slot]
-            batch["sequence_id"] = sequence[slot] + row // repeat[slot]
-            batch["offset"] = offset[slot] + row % repeat[slot] * length
-            yield batch.drop(columns="rank")
+            rank = batch["rank"].to_numpy() - 1
+            slot = np.searchsorted(firsts, rank, "right") - 1
+            row = rank - firsts[slot]
+            yield pd.DataFrame({
+                "piece": batch["piece"],
+                "sequence_id": sequence[slot] + row // repeat[slot],
+                "offset": offset[slot] + row % repeat[slot] * batch["length"].to_numpy(),
+            })
 
-    ranked = pieces.join(totals.select("length", "task", "before"), ["length", "task"]).select(
-        "doc_id", "start", "length", "ids", "doc_tokens", (F.col("nth") + F.col("before")).alias("rank")
-    )
-    schema = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
-    return ranked.mapInPandas(place, schema)
+    ranked = with_rank(pieces.select("piece", "length"), F.asc("length"), F.asc("piece"))
+    return ranked.mapInPandas(place, "piece long, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = 2048, end_id: int = 1) -> DataFrame:
     """Tokenize documents (doc_id, text) and pack them into sequences of ``size`` tokens.
 
-    Each row is a piece of a document with its token ``ids`` and its place in a sequence.
+    Each row is a piece of a document with its token ``ids``, their checksum and its place in a sequence.
     A null or empty text is one piece holding only ``end_id``; repeated ids and
     texts are packed as often as they occur; a null id stays null; other
     columns are ignored; no rows give no rows.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(stored(token_pieces(docs, tokenizer, size, end_id), "token-pieces"), size)
-
-
-def with_checksums(packed: DataFrame) -> DataFrame:
-    """``packed`` with ``ids_crc32``, a checksum of the ids as 32-bit little-endian integers, instead of ``ids``."""
-
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.asarray(x, "<u4").tobytes()) for x in ids], dtype="int64")
-
-    return packed.select(*[checksum("ids").alias("ids_crc32") if c == "ids" else c for c in packed.columns])
+    pieces = stored(token_pieces(docs, tokenizer, size, end_id).withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
+    # The places are the small side at every size: each task hashes its share and streams the ids past it.
+    return pieces.join(pack(pieces, size).hint("shuffle_hash"), "piece").drop("piece")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, with a checksum of each piece."""
-    return with_checksums(pack_documents(read_table(spark, data_dir, "documents")))
+    return pack_documents(read_table(spark, data_dir, "documents")).drop("ids")

@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.llm.common import read_table, stored
+from lakeshift.llm.common import read_table, stored, with_rank
 
 # Digits, letters and all bytes beyond ASCII stay, A-Z as a-z; the rest become blanks.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -96,24 +96,6 @@ def gumbel_noise(key: Column, seed: int) -> Column:
     return F.floor(-1000 * F.log(-F.log(uniform)))
 
 
-def with_rank(rows: DataFrame, *order: Column) -> DataFrame:
-    """``rows`` with ``rank``, their place from 1 on in the given order.
-
-    Rows are dealt by ranges of the order, so no task sorts more than its range; only one
-    count a range is summed up.  Exactly equal rows get consecutive ranks.
-    """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    # The upper bits of the id are the range, the lower 33 the row's place in it.
-    placed = stored(ranges.withColumn("_place", F.monotonically_increasing_id()), "ranked")
-    part = F.shiftright("_place", 33)
-    counts = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = F.col("_place").bitwiseAND((1 << 33) - 1)
-    return placed.withColumn("_part", part).join(F.broadcast(starts), "_part").withColumn(
-        "rank", F.col("_start") + within + 1).drop("_part", "_start", "_place")
-
-
 def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words: int = 20, buckets: int = 10_000,
              seed: int = 42) -> DataFrame:
     """Draw ``percent`` of the documents so that their word runs are distributed as in ``target``.
