@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import argparse
 
-from lakeshift.plans import audits, gold, silver
-from lakeshift.plans.batches import live_report
+from lakeshift.operators.marts import order_summary
+from lakeshift.plans import audits, gold, refresh
 from lakeshift.session import build_session
 from lakeshift.sources.messages import stream_messages, stream_topic
-from lakeshift.sources.storage import check_location, resolve_current
+from lakeshift.sources.keyed import read_current
+from lakeshift.sources.storage import check_location
 from lakeshift.spec import SHOP_TABLES
 from lakeshift.streaming.bronze_stream import run_log_streams
 from lakeshift.streaming.silver_stream import run_silver_stream
@@ -40,26 +41,26 @@ def _bronze(spark, args):
 
 def _silver(spark, args):
     paths = {s.name: f"{args.logs.rstrip('/')}/{s.name}" for s in SHOP_TABLES}
-    state = run_silver_stream(spark, paths, args.out, bounded=not args.continuous,
-                              max_files_per_trigger=args.max_per_trigger)
-    live_report(state.read(spark)).groupBy("table_name").count().show()
+    tables = run_silver_stream(spark, paths, args.out, bounded=not args.continuous,
+                               max_files_per_trigger=args.max_per_trigger)
+    tables.live(spark).groupBy("table_name").count().show()
 
 
 def _current(spark, args):
-    silver.silver_all_tables_job(spark, args.messages, args.out).groupBy("table_name").count().show()
+    refresh.silver_all_tables_job(spark, args.messages, args.out).groupBy("table_name").count().show()
 
 
 def _gold(spark, args):
-    tables = [resolve_current(spark, f"{args.tables.rstrip('/')}/{n}") for n in gold.SUMMARY_TABLES]
-    print(gold.gold_order_summary_job(spark, *tables, args.summary).count(), "summary rows")
+    tables = [read_current(spark, f"{args.tables.rstrip('/')}/{n}") for n in gold.SUMMARY_TABLES]
+    print(gold.write_summary(order_summary(*tables), args.summary).count(), "summary rows")
 
 
 def _summary(spark, args):
-    print(gold.order_summary_from_messages_job(spark, args.messages, args.out).count(), "summary rows")
+    print(refresh.order_summary_from_messages_job(spark, args.messages, args.out).count(), "summary rows")
 
 
 def _audit(spark, args):
-    tables = [(n, resolve_current(spark, f"{args.tables.rstrip('/')}/{n}")) for n in audits.AUDIT_TABLES]
+    tables = [(n, f"{args.tables.rstrip('/')}/{n}") for n in audits.AUDIT_TABLES]
     if args.summary:
         tables.append(("gold_order_summary", args.summary))
     audits.audit_tables(spark, tables).show(truncate=False)
@@ -88,7 +89,7 @@ def main(argv=None) -> None:
     p.add_argument("--continuous", action="store_true")
     p.add_argument("--max-per-trigger", type=int, help="most log files per table per micro-batch")
     p.set_defaults(run=_silver)
-    p = sub.add_parser("current", help="all messages as one batch to the six current-state tables")
+    p = sub.add_parser("current", help="new messages to change logs and the six current-state tables")
     p.add_argument("--messages", required=True)
     p.add_argument("--out", required=True)
     p.set_defaults(run=_current)
@@ -96,7 +97,7 @@ def main(argv=None) -> None:
     p.add_argument("--tables", required=True, help="folder holding orders, customers, payments, order_items")
     p.add_argument("--summary", required=True)
     p.set_defaults(run=_gold)
-    p = sub.add_parser("summary", help="raw messages to change logs, current tables and the order summary")
+    p = sub.add_parser("summary", help="new messages to change logs, current tables and the order summary")
     p.add_argument("--messages", required=True)
     p.add_argument("--out", required=True)
     p.set_defaults(run=_summary)

@@ -139,10 +139,10 @@ def apply_changes(target: DataFrame, winners: DataFrame, key: str | Sequence[str
     return joined.filter(keep).select(*values)
 
 
-def change_counts(winners: DataFrame, group: str = "table_name", operation: str = "operation") -> DataFrame:
+def change_counts(winners: DataFrame, group: str | Sequence[str] = "table_name", operation: str = "operation") -> DataFrame:
     """Deletes, upserts and ignored winners per group, counting deduplicated keys."""
     op = F.col(operation)
-    return winners.groupBy(group).agg(
+    return winners.groupBy(*_keys(group)).agg(
         F.count_if(op == DELETE_OP).alias("deletes"),
         F.count_if(op.isin(*UPSERT_OPS)).alias("upserts"),
         F.count_if(op.isNull() | ~op.isin(DELETE_OP, *UPSERT_OPS)).alias("ignored"),

@@ -222,7 +222,8 @@ def project_images(image: Column, spec: TableSpec) -> Column:
 
 
 def decode_all_tables(
-    messages: DataFrame, specs: Iterable[TableSpec] = SHOP_TABLES, prefix: str = "shopdb", schema: str = "public"
+    messages: DataFrame, specs: Iterable[TableSpec] = SHOP_TABLES, prefix: str = "shopdb", schema: str = "public",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Decode the messages of every listed table with a single JSON parse.
 
@@ -232,6 +233,7 @@ def decode_all_tables(
     ``table_name, kafka_key, record_key, operation, event_timestamp, topic,
     partition, offset, kafka_timestamp, before, after`` where the images
     hold the union struct; use :func:`project_images` for a table's own row.
+    ``keep`` names further message columns to carry along.
     """
     specs = list(specs)
     routed = route_topics(messages, specs, prefix, schema)
@@ -247,6 +249,7 @@ def decode_all_tables(
         "partition",
         "offset",
         F.col("timestamp").alias("kafka_timestamp"),
+        *keep,
     )
     key = F.lit(None).cast("long")
     for spec in reversed(specs):

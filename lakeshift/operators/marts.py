@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshift.functions.codec import decode_money, micros_to_timestamp
 from lakeshift.spec import ORDERS, PAYMENTS
@@ -42,6 +43,10 @@ SUMMARY_COLUMNS = [
     "updated_at",
 ]
 
+SUMMARY_TYPES = dict.fromkeys(("order_id", "customer_id", "item_count", "unique_product_count"), T.LongType()) | dict.fromkeys(
+    ("order_date", "paid_at", "updated_at"), T.TimestampType()) | dict.fromkeys(("total_amount", "payment_amount"), T.DecimalType(15, 2))
+SUMMARY_SCHEMA = T.StructType([T.StructField(c, SUMMARY_TYPES.get(c, T.StringType())) for c in SUMMARY_COLUMNS])
+
 
 def _money(name: str, spec) -> F.Column:
     c = spec.column(name)

@@ -11,7 +11,8 @@ from lakeshift.operators import audits as au
 from lakeshift.plans.gold import SUMMARY_TABLES, gold_order_summary_job
 from lakeshift.sources.messages import read_state, table_path
 from lakeshift.sources.concurrency import run_all
-from lakeshift.sources.storage import resolve_current, run_dir
+from lakeshift.sources.keyed import read_current
+from lakeshift.sources.storage import run_dir
 from lakeshift.spec import FOREIGN_KEYS, SHOP_TABLES
 
 PREVIEW_ROWS = 5
@@ -67,7 +68,7 @@ def audit_tables(spark: SparkSession, tables: list[tuple[str, str]]) -> DataFram
     when a table cannot be read.  The other tables are still reported."""
     def audit(name, location):
         try:
-            df = spark.read.parquet(resolve_current(spark, location))
+            df = read_current(spark, location, event_time=name == "customers")
             count = df.agg(F.count(F.lit(1))).first()[0]
             return (name, list(df.columns), int(count), None)
         except Exception as exc:

@@ -1,15 +1,13 @@
 """Applying change events batch by batch, and what batching changes.
 
-The change events of all tables are applied to a multi-table state, keyed
-by (table, record key), that holds per live key the winning event's
-operation, time, position and after image.  Batches are applied strictly in
-order, each committed before the next one starts.  A batch that the state has
-applied before is recognised by its source and id and skipped, so a replay
-after a crash changes nothing.
-
-Within a batch the latest event per key wins.  Across batches there is no
+The change events are applied to the current-state tables (:mod:`lakeshift.plans.state`).
+Batches are applied strictly in order, each committed before the next one starts.  A batch
+that the tables have applied before is recognised by its source and id and
+skipped, so a replay after a crash changes nothing.
+
+Within a batch the latest event per key wins.  Across batches there is by default no
 time check: a late event in a later batch overwrites newer state, and can
-revive a deleted key.  :func:`final_state_closed_form` computes the same
+revive a deleted key.  :func:`silver_order_safe` applies the same batches by event time instead.  :func:`final_state_closed_form` computes the same
 end state in two aggregations without running the batches, which is how
 :func:`late_event_keys` finds the keys where batching changed the answer.
 """
@@ -20,43 +18,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeshift.operators import changes as ch
 from lakeshift.operators.envelope import decode_all_tables
 from lakeshift.plans.silver import WINNER_COLUMNS
+from lakeshift.plans.state import STATE_KEYS, ShopTables
 from lakeshift.sources.messages import read_messages, table_path
-from lakeshift.sources.storage import CurrentTable, fresh_path, run_dir
-from lakeshift.spec import SHOP_TABLES, union_row_schema
+from lakeshift.sources.storage import fresh_path, run_dir
+from lakeshift.spec import SHOP_TABLES
 
-STATE_KEYS = ["table_name", "record_key"]
 MICROS_PER_DAY = 86_400_000_000
-REPORT_COLUMNS = ["table_name", "record_key", *WINNER_COLUMNS]
-
-
-def state_table(path: str, specs=SHOP_TABLES, by_table: bool = False) -> CurrentTable:
-    """The multi-table state at ``path``.
-
-    ``by_table`` stores it partitioned by table, for callers that read one
-    table's rows after each batch; otherwise the extra files per batch cost
-    more than they save.
-    """
-    return CurrentTable(path, state_schema(specs), partition_by=("table_name",) if by_table else ())
-
-
-def state_schema(specs=SHOP_TABLES) -> T.StructType:
-    """Multi-table state: key, the winning event's metadata, its after image."""
-    return T.StructType(
-        [
-            T.StructField("table_name", T.StringType()),
-            T.StructField("record_key", T.LongType()),
-            T.StructField("operation", T.StringType()),
-            T.StructField("event_timestamp", T.LongType()),
-            T.StructField("partition", T.IntegerType()),
-            T.StructField("offset", T.LongType()),
-            T.StructField("after", union_row_schema(specs)),
-        ]
-    )
 
 
 def utc_day(ts: F.Column) -> F.Column:
@@ -72,33 +43,23 @@ def keyed_events(messages: DataFrame, specs=SHOP_TABLES) -> DataFrame:
     )
 
 
-def apply_to_state(state: DataFrame, events: DataFrame) -> DataFrame:
-    """One batch applied to the multi-table state: winners per key, then one merge."""
-    return ch.apply_changes(state, batch_changes(events), STATE_KEYS)
-
-
-def batch_changes(events: DataFrame) -> DataFrame:
-    """The winning event per table and key of one batch."""
-    return ch.latest_per_key(events, STATE_KEYS, [*WINNER_COLUMNS, "after"])
-
-
-def apply_in_batches(spark: SparkSession, events: DataFrame, state: CurrentTable, batch_column: str = "batch_day",
-                     replay: bool = False, source: str | None = None) -> CurrentTable:
+def apply_in_batches(spark: SparkSession, events: DataFrame, tables: ShopTables, batch_column: str = "batch_day",
+                     replay: bool = False, source: str | None = None, by_event_time: bool = False) -> ShopTables:
     """Apply events batch by batch in ``batch_column`` order, committing each.
 
     A batch is known by ``source`` and its ``batch_column`` value.  Without a ``source`` every call is
     a new one, so its batches are always applied.  With ``replay`` every batch is
     submitted a second time right after its commit, as a restart between a
-    batch's write and its checkpoint would; the state has applied it, so nothing changes.
+    batch's write and its checkpoint would; the tables have applied it, so nothing changes.
     """
     source = source or uuid.uuid4().hex
-    state.ensure(spark)
+    tables.ensure(spark)
     batches = [r[0] for r in events.select(batch_column).distinct().orderBy(batch_column).collect()]
     for value in batches:
         batch = events.filter(F.col(batch_column) == F.lit(value)).drop(batch_column)
         for _ in range(2 if replay else 1):
-            state.commit(apply_to_state(state.read(spark), batch), f"{source}/{value}")
-    return state
+            tables.apply(batch, f"{source}/{value}", by_event_time)
+    return tables
 
 
 def stage_events(spark: SparkSession, messages_path: str, root: str) -> DataFrame:
@@ -109,25 +70,30 @@ def stage_events(spark: SparkSession, messages_path: str, root: str) -> DataFram
     return spark.read.parquet(path)
 
 
-def live_report(state: DataFrame) -> DataFrame:
-    return state.select(*REPORT_COLUMNS)
-
-
-def batchwise_job(spark: SparkSession, messages_path: str, root: str, replay: bool = False) -> DataFrame:
+def batchwise_job(spark: SparkSession, messages_path: str, root: str, replay: bool = False,
+                  by_event_time: bool = False) -> ShopTables:
     """Apply the table-topic events day by day (UTC broker day) to empty tables."""
     events = stage_events(spark, messages_path, root)
-    state = apply_in_batches(spark, events, state_table(f"{root}/state"), replay=replay)
-    return live_report(state.read(spark))
+    return apply_in_batches(spark, events, ShopTables(f"{root}/current"), replay=replay, by_event_time=by_event_time)
 
 
 def silver_batchwise_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state after applying each UTC day of messages as one micro-batch."""
-    return batchwise_job(spark, table_path(data_dir, "cdc_messages"), run_dir(spark, "daily"))
+    return batchwise_job(spark, table_path(data_dir, "cdc_messages"), run_dir(spark, "daily")).live(spark)
 
 
 def silver_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily batches with every batch submitted twice; the replay is a no-op."""
-    return batchwise_job(spark, table_path(data_dir, "cdc_messages"), run_dir(spark, "replay"), replay=True)
+    return batchwise_job(spark, table_path(data_dir, "cdc_messages"), run_dir(spark, "replay"), replay=True).live(spark)
+
+
+def silver_order_safe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily batches applied by event time: late events neither revive nor overwrite newer rows.
+
+    One row per key ever seen, with the event last in effect and whether the key has a row.
+    """
+    tables = batchwise_job(spark, table_path(data_dir, "cdc_messages"), run_dir(spark, "order_safe"), by_event_time=True)
+    return tables.events(spark)
 
 
 # -- the same end state without running the batches --------------------------------------

@@ -28,6 +28,10 @@ _REPORT = 'table_name, record_key, op AS operation, ts_ms AS event_timestamp, "p
 ALL_TABLES_CURRENT_SQL = f"""WITH {_EVENTS}, {_EVENT_TIME}
 SELECT {_REPORT} FROM et WHERE op IN ('c', 'u', 'r')"""
 
+# The latest event of every key seen, and whether the key has a row.
+LAST_EVENT_PER_KEY_SQL = f"""WITH {_EVENTS}, {_EVENT_TIME}
+SELECT {_REPORT}, coalesce(op IN ('c', 'u', 'r'), false) AS live FROM et"""
+
 # Live keys after applying each UTC broker day as one batch, in day order.
 DAILY_BATCHES_CURRENT_SQL = f"""WITH {_EVENTS}, {_DAILY}
 SELECT {_REPORT} FROM bt WHERE op IN ('c', 'u', 'r')"""

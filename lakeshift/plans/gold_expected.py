@@ -95,6 +95,25 @@ ORDER_SUMMARY_FROM_MESSAGES_SQL = summary_sql(
     _current_from_messages("order_items"),
 )
 
+
+def _current_after_two_runs(name: str, cut: str) -> str:
+    """Current rows when the messages up to ``cut`` are applied first, the later ones after them."""
+    spec = SPECS[name]
+    key = f"coalesce(after.{spec.key}, before.{spec.key})"
+    return f"""(WITH {events_cte(spec)}, k AS (
+  SELECT *, {key} AS k, epoch_us("timestamp") >= epoch_us(TIMESTAMP '{cut}') AS later FROM ev WHERE {key} IS NOT NULL
+), w AS (
+  SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY k, later ORDER BY ts_ms DESC NULLS LAST, "offset" DESC, "partition" DESC) = 1
+), l AS (
+  SELECT * FROM w WHERE op IN ('c', 'u', 'r', 'd') QUALIFY row_number() OVER (PARTITION BY k ORDER BY later DESC) = 1
+)
+SELECT {image_columns(spec)} FROM l WHERE op <> 'd')"""
+
+
+# The order summary after two runs over the messages, split at midnight UTC of 15 March 2026.
+ORDER_SUMMARY_AFTER_TWO_RUNS_SQL = summary_sql(
+    *[_current_after_two_runs(n, "2026-03-15") for n in ("orders", "customers", "payments", "order_items")])
+
 # The order summary after applying the customers log to the customers table.
 ORDER_SUMMARY_AFTER_CUSTOMER_CHANGES_SQL = summary_sql(
     "cur_orders", f"({CUSTOMERS_AFTER_APPLY_SQL})", "cur_payments", "cur_order_items"

@@ -6,23 +6,20 @@ then partition) decides; the key is live when the winner inserts, updates
 or is a snapshot read, and its row is the winner's after image, still in
 wire encoding.  Deletes and unknown operations leave the key absent.
 
-The six-table job decodes every table topic with one JSON parse and finds
-all winners with one aggregation, so the message log is scanned and
-shuffled once, not six times.
+The six-table job is in :mod:`lakeshift.plans.refresh`.  Where several tables are decoded here, one
+JSON parse and one aggregation serve them all.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeshift.functions.codec import decode_money, micros_to_timestamp
 from lakeshift.operators import changes as ch
 from lakeshift.operators.envelope import decode_all_tables, decode_envelope, record_key
-from lakeshift.sources.concurrency import run_all
 from lakeshift.sources.messages import read_messages, table_path
-from lakeshift.sources.storage import CurrentTable, fresh_path, run_dir
+from lakeshift.sources.storage import CurrentTable, run_dir
 from lakeshift.spec import SHOP_TABLES, SPECS, TableSpec
 
 WINNER_COLUMNS = ["operation", "event_timestamp", "partition", "offset"]
@@ -127,60 +124,6 @@ def all_table_winners(messages: DataFrame, specs=SHOP_TABLES, carry: tuple[str,
     )
 
 
-def write_all_tables(spark: SparkSession, won: DataFrame, target_root: str,
-                     specs=SHOP_TABLES) -> dict[str, CurrentTable]:
-    """Write each table's live rows from the all-table winners under ``target_root``.
-
-    The six writes are independent jobs and are submitted together.
-    """
-    def write(spec):
-        rows = won.filter(F.col("table_name") == spec.name).filter(F.col("operation").isin(*ch.UPSERT_OPS)).select(
-            *[F.col("after").getField(c).alias(c) for c in spec.column_names]
-        )
-        return write_current(spark, rows, spec, f"{target_root}/{spec.name}")
-
-    tables = run_all([lambda s=spec: write(s) for spec in specs])
-    return {spec.name: t for spec, t in zip(specs, tables)}
-
-
-def silver_all_tables_job(spark: SparkSession, messages_path: str, target_root: str) -> DataFrame:
-    """Current state of all six tables from all messages as one batch.
-
-    Writes the six tables under ``target_root``, and a report of the deletes
-    and upserts applied per table, and returns, per live key,
-    the winning event's table, key, operation, time and position.  The
-    winners are written once to the shared folder, so the six table writes
-    and the returned report read them instead of re-running the shuffle.
-    """
-    won = all_table_winners(read_messages(spark, messages_path))
-    won_path = fresh_path(target_root, "_winners")
-    won.write.mode("errorifexists").partitionBy("table_name").parquet(won_path)
-    won = spark.read.parquet(won_path)
-    write_all_tables(spark, won, target_root)
-    report_changes(won, f"{target_root}/_reports")
-    return won.filter(F.col("operation").isin(*ch.UPSERT_OPS)).select("table_name", "record_key", *WINNER_COLUMNS)
-
-
-REPORT_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("deletes", T.LongType()),
-    T.StructField("upserts", T.LongType()),
-    T.StructField("ignored", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-])
-
-
-def report_changes(won: DataFrame, reports: str, batch_id: int = 0, batch: str | None = None) -> None:
-    """Record the deletes and upserts one batch applied per table, once per ``batch``."""
-    report = ch.change_counts(won).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    CurrentTable(reports, REPORT_SCHEMA).commit(report, batch)
-
-
-def silver_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of all six replicated tables; reports the winner per live key."""
-    return silver_all_tables_job(spark, table_path(data_dir, "cdc_messages"), run_dir(spark, "silver_all"))
-
-
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deletes, upserts and ignored keys per table for all messages as one batch."""
     won = all_table_winners(read_messages(spark, table_path(data_dir, "cdc_messages")), carry=())

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshift.plans import apply as customer_apply
-from lakeshift.plans.batches import live_report
 from lakeshift.sources.messages import stream_messages
 from lakeshift.sources.storage import run_dir
 from lakeshift.streaming.bronze_stream import run_log_streams
@@ -23,8 +22,7 @@ def silver_stream_all_tables_job(spark: SparkSession, messages_folder: str, root
     the event that set each."""
     paths = run_log_streams(spark, lambda spec: stream_messages(spark, messages_folder, glob), f"{root}/logs",
                             f"{root}/bronze_checkpoints", bounded=bounded)
-    state = run_silver_stream(spark, paths, f"{root}/silver", bounded=bounded)
-    return live_report(state.read(spark))
+    return run_silver_stream(spark, paths, f"{root}/silver", bounded=bounded).live(spark)
 
 
 def silver_stream_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,14 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``, in the form in which the pattern names its root."""
+    fs, p = _fs(spark, pattern)
+    root = pattern.split("*", 1)[0].rsplit("/", 1)[0]
+    depth = pattern[len(root):].count("/")
+    return [f"{root}/{'/'.join(str(s.getPath()).rsplit('/', depth)[1:])}" for s in (fs.globStatus(p) or [])]
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs: the session's ``spark.checkpoint.dir``.
 
@@ -145,6 +153,19 @@ class CurrentTable:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(path)
 
+    def read_batch(self, spark: SparkSession, batch: str) -> DataFrame:
+        """The rows that the commit of the batch with this id wrote."""
+        folder = glob_paths(spark, f"{self.path}/{VERSION_PREFIX}*.{_batch_tag(batch)}.*/_SUCCESS")[0].rsplit("/", 1)[0]
+        return spark.read.schema(self.schema).parquet(folder)
+
+    def history(self, spark: SparkSession) -> DataFrame:
+        """The rows of all committed versions together, for tables whose versions are additions."""
+        paths = [path for _, path in sorted(self._committed(spark).items())]
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        rows = spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*self.schema.names)
+
     def ensure(self, spark: SparkSession) -> None:
         """Create the table empty, with its row schema, when it does not exist."""
         if not self.exists(spark):

@@ -1,9 +1,8 @@
 """Silver streams: change logs to current-state tables, one micro-batch at a time.
 
 The six table logs are read as one stream of keyed events whose after images
-share one row struct.  Each micro-batch is applied in one step to the multi-table
-state, then the tables the batch touched are published in their own wire
-columns.  A commit carries the stream's id and the batch's number: a micro-batch
+share one row struct.  Each micro-batch is applied in one step to all tables, of
+which it rewrites only the parts that it has keys in.  A commit carries the stream's id and the batch's number: a micro-batch
 replayed after a crash finds its own and only finishes what is missing, while a new stream
 on existing tables always applies its batches.
 
@@ -16,15 +15,12 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.operators import changes as ch
-from lakeshift.operators.envelope import project_images, record_key
-from lakeshift.plans.batches import STATE_KEYS, batch_changes, state_table
-from lakeshift.plans.silver import WINNER_COLUMNS, report_changes, write_current
-from lakeshift.sources.concurrency import run_all
+from lakeshift.operators.envelope import record_key
+from lakeshift.plans.silver import WINNER_COLUMNS
+from lakeshift.plans.state import ShopTables
 from lakeshift.sources.storage import CurrentTable
 from lakeshift.spec import SHOP_TABLES, SPECS, TableSpec, union_row_schema
 
@@ -65,52 +61,19 @@ def stream_id(spark: SparkSession) -> str:
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
 
 
-class ApplyToTables:
-    """The per-batch step of the Silver stream over all tables."""
-
-    def __init__(self, state_path: str, tables_root: str, reports_path: str | None = None, specs=SHOP_TABLES):
-        self.state = state_table(state_path, specs, by_table=True)
-        self.tables_root = tables_root
-        self.reports_path = reports_path
-        self.specs = list(specs)
-
-    def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        self.state.ensure(spark)
-        run_all([
-            lambda s=spec: CurrentTable(f"{self.tables_root}/{s.name}", s.state_schema(False)).ensure(spark) for spec in self.specs
-        ])
-        if changes.isEmpty():
-            return
-        batch = f"{stream_id(spark)}/{batch_id}"
-        # A lost cached block is computed again from the batch's own files.
-        won = batch_changes(changes).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.state.commit(ch.apply_changes(self.state.read(spark), won, STATE_KEYS), batch)
-            touched = {r[0] for r in won.select("table_name").distinct().collect()}
-            state = self.state.read(spark)
-
-            def publish(spec):
-                rows = state.filter(F.col("table_name") == spec.name).select(
-                    project_images(F.col("after"), spec).alias("_r")).select("_r.*")
-                write_current(spark, rows, spec, f"{self.tables_root}/{spec.name}", batch)
-
-            run_all([lambda s=spec: publish(s) for spec in self.specs if spec.name in touched])
-            if self.reports_path:
-                report_changes(won, self.reports_path, batch_id, batch)
-        finally:
-            won.unpersist()
-
-
 def run_silver_stream(spark: SparkSession, log_paths: dict[str, str], root: str, bounded: bool = True,
-                      interval: str = DEFAULT_INTERVAL, max_files_per_trigger: int | None = None) -> CurrentTable:
+                      interval: str = DEFAULT_INTERVAL, max_files_per_trigger: int | None = None) -> ShopTables:
     """Stream the change logs into the current tables under ``root``.
 
-    Layout: ``state`` (all tables, with winner metadata), ``tables/<name>``
-    (each table's wire rows), ``reports`` (changes applied per batch) and
-    ``checkpoint``.
+    Layout: ``tables/<name>``, ``tables/_reports`` (changes applied per batch) and ``checkpoint``.
     """
-    step = ApplyToTables(f"{root}/state", f"{root}/tables", f"{root}/reports")
+    tables = ShopTables(f"{root}/tables")
+    tables.ensure(spark)
+
+    def step(changes: DataFrame, batch_id: int) -> None:
+        if not changes.isEmpty():
+            tables.apply(changes, f"{stream_id(changes.sparkSession)}/{batch_id}")
+
     writer = (
         multiplexed_stream(spark, log_paths, max_files_per_trigger).writeStream.foreachBatch(step)
         .option("checkpointLocation", f"{root}/checkpoint")
@@ -121,7 +84,7 @@ def run_silver_stream(spark: SparkSession, log_paths: dict[str, str], root: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"silver stream failed: {query.exception()}")
-    return step.state
+    return tables
 
 
 class ApplyToCustomers:

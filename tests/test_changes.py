@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from lakeshift.operators import changes as ch
 from lakeshift.plans import batches
+from lakeshift.plans.state import ShopTables, batch_changes
 from lakeshift.sources.storage import shared_root
+from lakeshift.spec import CUSTOMERS
 
 
 def _events(spark, specs):
@@ -29,11 +31,11 @@ def _events(spark, specs):
     return batches.keyed_events(msgs).withColumn("batch_day", batch_of[F.col("offset")])
 
 
-def _run(spark, specs, replay=False):
-    state = batches.state_table(f"{shared_root(spark)}/t-{uuid.uuid4().hex}")
-    batches.apply_in_batches(spark, _events(spark, specs), state, replay=replay)
-    return {r.record_key: (r.operation, r.offset, r.after.city if r.after else None)
-            for r in state.read(spark).collect()}
+def _run(spark, specs, replay=False, **how):
+    tables = ShopTables(f"{shared_root(spark)}/t-{uuid.uuid4().hex}", [CUSTOMERS], buckets=2)
+    batches.apply_in_batches(spark, _events(spark, specs), tables, replay=replay, **how)
+    return {r.record_key: (r.operation, r.offset, r.row.city if r.row else None)
+            for r in tables["customers"].events(spark).collect() if r.row or how}
 
 
 def test_newer_wins_within_a_batch(spark):
@@ -68,10 +70,17 @@ def test_update_to_null_and_replay(spark):
     assert got == {1: ("u", 2, None)}
 
 
+def test_by_event_time_late_events_neither_revive_nor_overwrite(spark):
+    events = [(1, "c", 1, 5, 1), (1, "d", 1, 20, 2), (2, "u", 1, 10, 3), (1, "u", 2, 9, 4), (2, "u", 2, 7, 5), (3, "t", 2, 12, 6), (3, "u", 2, 11, 7)]
+    want = {1: ("d", 2, None), 2: ("t", 6, None)}
+    assert _run(spark, events, replay=True, by_event_time=True) == want
+    # The same events in other batches, in the opposite order.
+    assert _run(spark, [(9 - offset, *rest, offset) for _, *rest, offset in events], by_event_time=True) == want
+
+
 def test_null_key_is_dropped(spark):
     rows = [message(event("c", customer(None)), 1), message(event("c", customer(2)), 2)]
-    won = batches.apply_to_state(spark.createDataFrame([], batches.state_schema()),
-                                 batches.keyed_events(messages_df(spark, rows)).drop("batch_day"))
+    won = batch_changes(batches.keyed_events(messages_df(spark, rows)).drop("batch_day"))
     assert [r.record_key for r in won.collect()] == [2]
 
 

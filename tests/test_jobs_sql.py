@@ -5,13 +5,17 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows, duck_connection
 
-from lakeshift.plans import apply, audits, batches, bronze, gold, monitoring, replay, silver, streams
+from lakeshift.plans import (
+    apply, audits, batches, bronze, gold, history, monitoring, quality, refresh, replay, silver, streams,
+)
 from lakeshift.plans import apply_expected as AX
 from lakeshift.plans import audits_expected as AUX
 from lakeshift.plans import batches_expected as BX
 from lakeshift.plans import bronze_expected as BRX
 from lakeshift.plans import gold_expected as GX
+from lakeshift.plans import history_expected as HX
 from lakeshift.plans import monitoring_expected as MX
+from lakeshift.plans import quality_expected as QX
 from lakeshift.plans import replay_expected as RX
 from lakeshift.plans.expected_sql import current_table_sql
 from lakeshift.spec import SPECS
@@ -34,7 +38,7 @@ CASES = [
     (bronze.demultiplex_log, BRX.ORDERS_LOG_SQL, None, ()),
     (bronze.snapshot_events, BRX.PRODUCT_SNAPSHOT_MESSAGES_SQL, None, ("key", "value")),
     *[(getattr(silver, f"silver_{n}"), current_table_sql(SPECS[n]), None, ()) for n in SPECS],
-    (silver.silver_all_tables, BX.ALL_TABLES_CURRENT_SQL, None, ()),
+    (refresh.silver_all_tables, BX.ALL_TABLES_CURRENT_SQL, None, ()),
     (silver.change_counts, BX.CHANGE_COUNTS_SQL, None, ()),
     (silver.customers_current_from_messages, GX.CUSTOMERS_CURRENT_DECODED_SQL, None, ()),
     (silver.products_current_decoded, GX.PRODUCTS_CURRENT_DECODED_SQL, None, ()),
@@ -42,6 +46,8 @@ CASES = [
     (batches.late_event_keys, BX.LATE_EVENT_KEYS_SQL, None, ()),
     (batches.silver_batchwise_late_events, BX.DAILY_BATCHES_CURRENT_SQL, None, ()),
     (replay.snapshot_replay_idempotent, RX.PRODUCTS_UNCHANGED_SQL, None, ()),
+    (batches.silver_order_safe, BX.LAST_EVENT_PER_KEY_SQL, None, ()),
+    (refresh.incremental_refresh, GX.ORDER_SUMMARY_AFTER_TWO_RUNS_SQL, None, ()),
     (streams.silver_stream_all_tables, BX.ALL_TABLES_CURRENT_SQL, None, ()),
     (streams.silver_stream_customers, AX.CUSTOMERS_AFTER_APPLY_SQL, None, ()),
     (apply.record_keys, AX.RECORD_KEYS_SQL, None, ()),
@@ -63,7 +69,7 @@ CASES = [
     (gold.orders_with_customer, GX.ORDERS_WITH_CUSTOMER_SQL, None, ()),
     (gold.orders_with_payments, GX.ORDERS_WITH_PAYMENTS_SQL, None, ()),
     (gold.gold_order_summary, GX.ORDER_SUMMARY_SQL, None, ()),
-    (gold.order_summary_from_messages, GX.ORDER_SUMMARY_FROM_MESSAGES_SQL, None, ()),
+    (refresh.order_summary_from_messages, GX.ORDER_SUMMARY_FROM_MESSAGES_SQL, None, ()),
     (gold.order_summary_after_customer_changes, GX.ORDER_SUMMARY_AFTER_CUSTOMER_CHANGES_SQL, None, ()),
     (audits.key_uniqueness_audit, AUX.REPEATED_VALUES_SQL, None, ()),
     (audits.column_rule_audit, AUX.RULE_VIOLATIONS_SQL, None, ()),
@@ -74,6 +80,11 @@ CASES = [
     (monitoring.replication_lag, MX.REPLICATION_LAG_SQL, None, ()),
     (monitoring.key_churn, MX.KEY_CHURN_SQL, None, ()),
     (monitoring.log_integrity, MX.LOG_INTEGRITY_SQL, None, ()),
+    (history.row_versions, HX.ROW_VERSIONS_SQL, None, ()),
+    (history.orphan_trend, HX.ORPHAN_TREND_SQL, None, ()),
+    (history.summary_lineage, HX.SUMMARY_LINEAGE_SQL, None, ()),
+    (quality.schema_drift, QX.SCHEMA_DRIFT_SQL, None, ()),
+    (quality.quality_gate, QX.QUARANTINED_ROWS_SQL, None, ()),
     (gold.gold_customer_value, GX.CUSTOMER_VALUE_SQL, None, ()),
     (gold.gold_product_demand, GX.PRODUCT_DEMAND_SQL, None, ()),
 ]
@@ -104,8 +115,8 @@ def test_results_on_odd_rows(spark, odd_dir):
     preview = audits.table_preview(spark, odd_dir).collect()
     assert all(r.position in range(1, 6) and f'{r.row_key}' in r.row_json for r in preview)
     con = duck_connection(odd_dir)
-    assert_same_rows(gold.order_summary_from_messages(spark, odd_dir), con, GX.ORDER_SUMMARY_FROM_MESSAGES_SQL)
-    assert_same_rows(silver.silver_all_tables(spark, odd_dir), con, BX.ALL_TABLES_CURRENT_SQL)
+    assert_same_rows(refresh.order_summary_from_messages(spark, odd_dir), con, GX.ORDER_SUMMARY_FROM_MESSAGES_SQL)
+    assert_same_rows(refresh.silver_all_tables(spark, odd_dir), con, BX.ALL_TABLES_CURRENT_SQL)
     assert_same_rows(gold.gold_customer_value(spark, odd_dir), con, GX.CUSTOMER_VALUE_SQL)
     assert_same_rows(gold.gold_product_demand(spark, odd_dir), con, GX.PRODUCT_DEMAND_SQL)
     assert_same_rows(monitoring.log_integrity(spark, odd_dir), con, MX.LOG_INTEGRITY_SQL)

@@ -8,9 +8,11 @@ from builders import customer, event, message, messages_df
 
 from lakeshift.plans.bronze import bronze_all_tables_job, read_logs
 from lakeshift.sources.messages import stream_messages
-from lakeshift.sources.storage import list_dir, resolve_current, shared_root
+from lakeshift.plans.state import ShopTables
+from lakeshift.sources.keyed import read_current
+from lakeshift.sources.storage import list_dir, shared_root
 from lakeshift.streaming.bronze_stream import run_log_streams
-from lakeshift.streaming.silver_stream import ApplyToTables, keyed_changes, run_silver_stream
+from lakeshift.streaming.silver_stream import keyed_changes, run_silver_stream
 from lakeshift.spec import CUSTOMERS, SHOP_TABLES
 
 
@@ -48,8 +50,8 @@ def test_bronze_restart_neither_loses_nor_repeats(spark):
 
 
 def _silver_state(spark, root):
-    state = run_silver_stream(spark, {n: f"{root}/logs/{n}" for n in ("customers",)}, f"{root}/silver")
-    return {r.record_key: (r.operation, r.after.city) for r in state.read(spark).collect()}
+    tables = run_silver_stream(spark, {n: f"{root}/logs/{n}" for n in ("customers",)}, f"{root}/silver")
+    return {r.record_key: (r.operation, r.row.city) for r in tables["customers"].events(spark).collect() if r.row}
 
 
 def test_insert_update_delete_as_three_batches_and_as_one(spark):
@@ -86,17 +88,14 @@ def test_replayed_batch_changes_nothing(spark):
     root = _root(spark)
     _arrive(spark, root, [message(event("c", customer(1, city="a"), ts=1), 1)])
     paths = _bronze(spark, root)
-    step = ApplyToTables(f"{root}/state", f"{root}/tables")
+    tables = ShopTables(f"{root}/tables")
     tagged = keyed_changes(spark.read.schema(CUSTOMERS.log_schema).parquet(paths["customers"]), CUSTOMERS)
-    empty = tagged.limit(0)
-    step(tagged, 0)
-    first = sorted(r.asDict(recursive=True).__repr__() for r in step.state.read(spark).collect())
-    step(tagged.union(tagged), 0)
-    step(empty, 1)
-    again = sorted(r.asDict(recursive=True).__repr__() for r in step.state.read(spark).collect())
-    assert first == again and len(first) == 1
-    tables = spark.read.parquet(resolve_current(spark, f"{root}/tables/customers")).collect()
-    assert [r.city for r in tables] == ["a"]
+    tables.apply(tagged, "stream/0")
+    first = tables.live(spark).collect()
+    tables.apply(tagged.union(tagged), "stream/0")
+    tables.apply(tagged.limit(0), "stream/1")
+    assert tables.live(spark).collect() == first and len(first) == 1
+    assert [r.city for r in read_current(spark, f"{root}/tables/customers").collect()] == ["a"]
 
 
 def test_each_log_stores_its_own_row_schema_and_feeds_the_silver_stream(spark):
@@ -107,8 +106,8 @@ def test_each_log_stores_its_own_row_schema_and_feeds_the_silver_stream(spark):
     for spec in SHOP_TABLES:
         stored = spark.read.parquet(f"{root}/logs/{spec.name}").schema
         assert [(f.name, f.dataType) for f in stored["after"].dataType] == [(f.name, f.dataType) for f in spec.row_schema]
-    state = run_silver_stream(spark, {s.name: f"{root}/logs/{s.name}" for s in SHOP_TABLES}, f"{root}/silver")
-    assert sorted((r.table_name, r.record_key) for r in state.read(spark).collect()) == [("customers", 1), ("orders", 7)]
+    tables = run_silver_stream(spark, {s.name: f"{root}/logs/{s.name}" for s in SHOP_TABLES}, f"{root}/silver")
+    assert sorted((r.table_name, r.record_key) for r in tables.live(spark).collect()) == [("customers", 1), ("orders", 7)]
 
 
 def test_new_checkpoint_on_an_existing_table_applies_its_batches(spark):
@@ -134,21 +133,22 @@ def test_customers_only_batch_creates_all_tables_and_reports_on_replay(spark):
     _arrive(spark, root, [message(event("c", customer(1), ts=1), 1)])
     paths = _bronze(spark, root)
     changes = keyed_changes(spark.read.schema(CUSTOMERS.log_schema).parquet(paths["customers"]), CUSTOMERS)
-    ApplyToTables(f"{root}/state", f"{root}/tables")(changes, 0)  # stopped before its report
-    assert spark.read.parquet(resolve_current(spark, f"{root}/tables/orders")).count() == 0
-    ApplyToTables(f"{root}/state", f"{root}/tables", f"{root}/reports")(changes, 0)
-    report = spark.read.parquet(resolve_current(spark, f"{root}/reports")).collect()
-    assert [(r.table_name, r.upserts) for r in report] == [("customers", 1)]
+    tables = ShopTables(f"{root}/tables")
+    for _ in range(2):
+        tables.apply(changes, "stream/0")
+    assert read_current(spark, f"{root}/tables/orders").count() == 0
+    tables.apply(keyed_changes(spark.read.schema(CUSTOMERS.log_schema).parquet(paths["customers"]), CUSTOMERS), "stream/1")
+    # Reports of later batches are added to the earlier ones.
+    report = tables.reports.history(spark).collect()
+    assert sorted((r.table_name, r.upserts, r.batch) for r in report) == [("customers", 1, "stream/0"), ("customers", 1, "stream/1")]
 
 
 def test_batch_jobs_run_again_on_the_same_target(spark):
-    from lakeshift.plans.gold import order_summary_from_messages_job
-    from lakeshift.plans.silver import silver_all_tables_job
+    from lakeshift.plans.refresh import order_summary_from_messages_job, silver_all_tables_job
 
     root = _root(spark)
     for i in (1, 2):
         _arrive(spark, root, [message(event("c", {"order_id": i, "status": "new"}, ts=i), i, topic="shopdb.public.orders")])
         silver_all_tables_job(spark, f"{root}/inbox", f"{root}/current")
-        assert spark.read.parquet(resolve_current(spark, f"{root}/current/orders")).count() == i
+        assert read_current(spark, f"{root}/current/current/orders").count() == i
         assert order_summary_from_messages_job(spark, f"{root}/inbox", f"{root}/summary").count() == i
-        assert spark.read.parquet(f"{root}/summary/logs").count() == i
