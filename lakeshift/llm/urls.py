@@ -32,7 +32,7 @@ RULES = {
 
 def path_of(url: Column) -> Column:
     """The part of a url from the end of its host up to ``?``, ``#`` or the end; empty without ``://``."""
-    return F.coalesce(F.regexp_extract(url, r"^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
@@ -77,12 +77,11 @@ class UrlModel:
         return array_to_vector(describe(F.coalesce(url, F.lit(""))))
 
     def judged(self, rows: DataFrame) -> DataFrame:
-        """``rows`` (url, ...) with ``tree_verdict``."""
+        """``rows`` (row, url) with ``tree_verdict``."""
         if self.trees is None:
             return rows.withColumn("tree_verdict", F.lit(ALLOW))
         scored = self.trees.transform(rows.withColumn("url_features", self.features(F.col("url"))))
-        verdict = F.when(F.col("url_prediction") == 1, BLOCK).otherwise(ALLOW)
-        return scored.withColumn("tree_verdict", verdict).drop("url_features", "url_prediction")
+        return scored.withColumn("tree_verdict", F.when(F.col("url_prediction") == 1, BLOCK).otherwise(ALLOW))
 
 
 def fit_urls(labelled: DataFrame, rows: int = 20_000) -> UrlModel:
@@ -107,18 +106,21 @@ def fit_urls(labelled: DataFrame, rows: int = 20_000) -> UrlModel:
     return model
 
 
-def filter_urls(rows: DataFrame, rules: dict[str, str], train_rows: int = 20_000) -> DataFrame:
+def filter_urls(rows: DataFrame, rules: dict[str, str], train_rows: int = 20_000, labelled: DataFrame | None = None) -> DataFrame:
     """``rows`` (url, ...) with ``host``, ``path``, ``rule`` and ``verdict``.
 
-    The longest matching rule decides, and the trees decide where none matches.
+    The longest matching rule decides, and the trees decide where none matches.  They learn from
+    ``labelled`` (url, verdict), or without it from the urls that the rules decide.
     A null url, or one without ``://``, has an empty host and path and is left to the
-    trees.  Columns of those names are replaced; repeated rows get equal verdicts.
+    trees.  Columns of those names are replaced, others kept; repeated rows get equal verdicts; no rows give no rows.
     """
-    split = rows.drop("host", "path", "rule", "verdict").withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+    kept = [F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    split = rows.select(F.struct(*kept).alias("row"), "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     ruled = split.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")]
-    model = fit_urls(ruled.where("rule is not null").select("url", by_rule.alias("verdict")), train_rows)
-    return model.judged(ruled).withColumn("verdict", F.coalesce(by_rule, "tree_verdict")).drop("tree_verdict")
+    known = ruled.where("rule is not null").select("url", by_rule.alias("verdict")) if labelled is None else labelled.select("url", "verdict")
+    judged = fit_urls(known, train_rows).judged(ruled)
+    return judged.select("row.*", "host", "path", "rule", F.coalesce(by_rule, "tree_verdict").alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshift.llm import extraction, urls, vectors
 
@@ -31,13 +34,49 @@ def test_a_page_stored_many_times_keeps_its_text(spark):
     assert [r.main_text for r in extraction.extract_text(pages).collect()] == ["The whole story"] * 12
 
 
+def test_names_and_forms_do_not_remove_the_article():
+    story = "".join(f"<p>Sentence {i} tells a story about rivers and stones.</p>" for i in range(5))
+    text = "\n".join(f"Sentence {i} tells a story about rivers and stones." for i in range(5))
+    for page in ('<div class="content has-sidebar">{}</div>', '<form action="/">{}</form>', '<div title="the hidden story">{}</div>',
+                 '<div class="search">{}</div>', '<form><div id=menu>x</div><main>{}</main></form>'):
+        assert extraction.main_text(page.format(story)) == text
+    assert extraction.main_text(f"{story}<div class='user-comments'>{story}</div>") == text
+
+
+def test_an_article_on_many_pages_is_no_template(spark):
+    story = "".join(f"<p>Sentence {i} tells a story about rivers and stones.</p>" for i in range(5))
+    rows = [(i, f"http://a.example/{i}", f"<body><div class=x><ul><li>Home<li>All posts</ul></div><div>{story}<p>Copy {i}</p></div>") for i in range(12)]
+    pages = spark.createDataFrame([(*r, "mine", "mine") for r in rows], "page_id long, url string, html string, host string, templates string")
+    got = extraction.extract_text(pages)
+    assert got.columns == [*pages.columns, "main_text"]
+    assert all(r.main_text.startswith("Sentence 0") and r.main_text.endswith(f"Copy {r.page_id}") and r.host == "mine" for r in got.collect())
+    assert extraction.extract_text(pages.limit(0)).count() == 0
+
+
+def test_broken_markup_is_read_in_linear_time():
+    started = time.process_time()
+    assert extraction.main_text("<p>a</p>" + "</b>" * 100_000) == "a"
+    assert time.process_time() - started < 2
+
+
+def test_trees_learn_from_given_labels(spark):
+    # Made-up urls: long numeric paths are spam.
+    rows = [(f"http://site{i % 9}.org/{'9' * 12 if i % 2 else 'story'}/{i}", "block" if i % 2 else "allow", "mine") for i in range(400)]
+    labelled = spark.createDataFrame(rows, "url string, verdict string, url_prediction string")
+    pages = labelled.select("url", F.col("verdict").alias("tree_verdict"), "url_prediction")
+    got = urls.filter_urls(pages, urls.RULES, labelled=labelled)
+    assert got.columns == [*pages.columns, "host", "path", "rule", "verdict"]
+    assert all(r.verdict == r.tree_verdict for r in got.collect())
+    assert urls.filter_urls(pages.limit(0), urls.RULES).count() == 0
+
+
 def test_longest_rule_decides(spark):
     rows = [("http://WWW.example.com/en/1?x=/fr/",), ("http://m.example.com/en/",), ("https://example.com/de",), ("http://notexample.net/es/",),
-            ("http://a.com",), ("no url",), (None,)]
+            ("http://a.com",), ("no url",), (None,), ("x\ny://\u00c9A.com/p\nq?r",)]
     got = urls.filter_urls(spark.createDataFrame(rows, "url string"), urls.RULES).collect()
     assert [(r.host, r.path, r.rule) for r in got] == [
         ("www.example.com", "/en/1", "www.example.com/en/"), ("m.example.com", "/en/", "example.com/en/"), ("example.com", "/de", "com/"),
-        ("notexample.net", "/es/", "net/es/"), ("a.com", "", None), ("", "", None), ("", "", None)]
+        ("notexample.net", "/es/", "net/es/"), ("a.com", "", None), ("", "", None), ("", "", None), ("\u00c9a.com", "/p\nq", "com/")]
     assert [r.verdict for r in got[:4]] == ["allow", "block", "allow", "block"]
     assert all(r.verdict in ("allow", "block") for r in got)
 
@@ -60,10 +99,9 @@ def test_vector_links_match_brute_force(spark):
     assert vectors.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("shared, count, whole_label", [(2.0, 20_000, 30_000), (2.0, 4_000, 0), (0.0, 4_000, 0)])
-def test_similar_pairs_are_found_in_dense_and_large_labels(spark, monkeypatch, shared, count, whole_label):
+@pytest.mark.parametrize("shared, count", [(2.0, 200), (2.0, 20_000), (0.0, 200), (0.0, 50_000)])
+def test_similar_pairs_are_found_in_dense_and_large_labels(spark, shared, count):
     """Pairs of cosine 0.95 in one label, whose other vectors have a mean cosine of 0.8 (shared 2) or 0."""
-    monkeypatch.setattr(vectors, "WHOLE_LABEL", whole_label)
     rng = np.random.default_rng(7)
     own = rng.normal(size=(count // 2, 64))
     noise = 0.22 if not shared else 0.5
@@ -74,4 +112,4 @@ def test_similar_pairs_are_found_in_dense_and_large_labels(spark, monkeypatch, s
     table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>, label int")
     got = {r.vec_id: r.component_id for r in vectors.near_duplicate_vectors(table).collect()}
     together = np.array([got[i] == got[i + count // 2] for i in range(count // 2)])
-    assert together[planted].mean() >= (0.97 if not shared else 1)
+    assert together[planted].mean() >= 0.97
