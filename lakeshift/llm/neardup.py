@@ -84,7 +84,7 @@ def estimated_jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
-    """(doc_id, node, n_shingles, registers): ``node`` names the shingle set; null where there is none."""
+    """(doc_id, text_key, node, n_shingles, registers): ``node`` names the shingle set; null where there is none."""
 
     @F.pandas_udf("node binary, n_shingles long, registers binary")
     def sign(texts: pd.Series) -> pd.DataFrame:
@@ -95,7 +95,8 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
             out.append(signed)
         return pd.DataFrame(out, columns=["node", "n_shingles", "registers"])
 
-    return docs.select("doc_id", sign(F.coalesce("text", F.lit(""))).alias("s")).select("doc_id", "s.*")
+    signed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), sign(F.coalesce("text", F.lit(""))).alias("s"))
+    return signed.select("doc_id", "text_key", "s.*")
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
@@ -205,8 +206,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ``percent`` of their union in common.  ``component_id`` is the smallest id that links
     lead to; ``kept`` marks the row that has it.  Texts without words link with
     nothing and are kept.  Rows with an id in common are judged by their own texts; a null id counts
-    as larger than any other.  Other columns are ignored.
+    as larger than any other.  Other columns are ignored; no rows give no rows.
     """
+    return _judged_rows(docs, words, percent).drop("text_key")
+
+
+def _judged_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """:func:`near_duplicates` with ``text_key``, which tells texts with the same id apart."""
     signed = stored(signatures(docs, words), "signatures")
     classes = stored(
         signed.where("node is not null").groupBy("node").agg(
@@ -240,8 +246,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     grouped = classes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = stored(grouped.join(smallest, "root").select("node", "component_id"), "near-components")
-    out = signed.select("doc_id", "node", "n_shingles").join(named, "node", "left")
-    out = out.select("doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    out = signed.select("doc_id", "text_key", "node", "n_shingles").join(named, "node", "left")
+    out = out.select("doc_id", "text_key", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
     return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -249,10 +255,12 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     """The rows of ``docs`` without all but one document of each near-duplicate group, with all their columns.
 
     The smallest id of a group stays.  Rows that share that id and are in the same
-    group all stay, since nothing tells them apart.
+    group all stay, since nothing tells them apart.  An id that stands on several texts is judged for each of them.
     """
-    dropped = stored(near_duplicates(docs, words, percent).where("not kept").select("doc_id").distinct(), "near-duplicate-ids")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = _judged_rows(docs, words, percent).where("not kept").select("doc_id", F.col("text_key").alias("dropped_text")).distinct()
+    dropped = stored(dropped, "near-duplicate-texts").withColumnRenamed("doc_id", "dropped_id")
+    same = (docs["doc_id"] == dropped["dropped_id"]) & (F.xxhash64(docs["text"]) == dropped["dropped_text"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,9 @@ def test_near_duplicates_group_copies_and_near_copies(spark):
     assert got == sorted(want, key=str)
     kept = neardup.without_near_duplicates(docs, 2)
     assert kept.columns == docs.columns and kept.count() == 8
+    # An id on a copy and on a text of its own: only the copy goes.
+    both = neardup.without_near_duplicates(documents(spark, [(1, PROSE), (2, PROSE), (2, "a text of its own that nothing else resembles")]), 2)
+    assert sorted((r.doc_id, r.text[:6]) for r in both.collect()) == [(1, PROSE[:6]), (2, "a text")]
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 
