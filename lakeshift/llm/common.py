@@ -18,8 +18,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # What Python workers get at once: whole texts and shingle sets are large, and a very
 # long document can stand in every row of a batch.
 BATCH_LIMITS = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 
