@@ -53,8 +53,8 @@ def _money(name: str, spec) -> F.Column:
     return decode_money(name, c.precision, c.scale)
 
 
-def decoded_orders(orders: DataFrame) -> DataFrame:
-    """Orders in logical types: amount to decimal, dates to instants."""
+def decoded_orders(orders: DataFrame, *others: str) -> DataFrame:
+    """Orders in logical types: amount to decimal, dates to instants; ``others`` are kept as they are."""
     return orders.select(
         "order_id",
         "customer_id",
@@ -62,6 +62,7 @@ def decoded_orders(orders: DataFrame) -> DataFrame:
         "status",
         _money("total_amount", ORDERS).alias("total_amount"),
         micros_to_timestamp("updated_at").alias("updated_at"),
+        *others,
     )
 
 

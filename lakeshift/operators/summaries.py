@@ -16,7 +16,7 @@ from lakeshift.spec import SPECS
 TOTAL = "decimal(25,2)"
 
 
-def _amount(table: str, column: str) -> F.Column:
+def amount(table: str, column: str) -> F.Column:
     declared = SPECS[table].column(column)
     return decode_money(column, declared.precision, declared.scale)
 
@@ -28,7 +28,7 @@ def customer_value(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """
     bought = orders.where("customer_id IS NOT NULL").groupBy("customer_id").agg(
         F.count("*").alias("order_count"),
-        F.sum(_amount("orders", "total_amount")).cast(TOTAL).alias("ordered_amount"),
+        F.sum(amount("orders", "total_amount")).cast(TOTAL).alias("ordered_amount"),
         micros_to_timestamp(F.min("order_date")).alias("first_order_date"),
         micros_to_timestamp(F.max("order_date")).alias("last_order_date"),
     )
@@ -43,7 +43,7 @@ def product_demand(products: DataFrame, inventory: DataFrame, items: DataFrame)
     ordered = items.where("product_id IS NOT NULL").groupBy("product_id").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.sum("quantity").alias("units_ordered"),
-        F.sum(_amount("order_items", "subtotal")).cast(TOTAL).alias("ordered_amount"),
+        F.sum(amount("order_items", "subtotal")).cast(TOTAL).alias("ordered_amount"),
     )
-    catalogue = products.select("product_id", "product_name", "category", _amount("products", "price").alias("price"), "stock")
+    catalogue = products.select("product_id", "product_name", "category", amount("products", "price").alias("price"), "stock")
     return catalogue.join(on_hand, "product_id", "left").join(ordered, "product_id", "left")

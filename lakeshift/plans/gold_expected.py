@@ -80,9 +80,9 @@ LEFT JOIN (SELECT product_id, count(DISTINCT order_id) AS order_count, sum(quant
            FROM cur_order_items GROUP BY product_id) o ON p.product_id = o.product_id"""
 
 
-def _current_from_messages(name: str) -> str:
+def _current_from_messages(name: str, source: str = "cdc_messages") -> str:
     spec = SPECS[name]
-    return f"""(WITH {events_cte(spec)}, w AS (
+    return f"""(WITH {events_cte(spec, source=source)}, w AS (
   SELECT * FROM ev WHERE coalesce(after.{spec.key}, before.{spec.key}) IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY coalesce(after.{spec.key}, before.{spec.key})
                              ORDER BY ts_ms DESC NULLS LAST, "offset" DESC, "partition" DESC) = 1)
@@ -114,6 +114,14 @@ SELECT {image_columns(spec)} FROM l WHERE op <> 'd')"""
 ORDER_SUMMARY_AFTER_TWO_RUNS_SQL = summary_sql(
     *[_current_after_two_runs(n, "2026-03-15") for n in ("orders", "customers", "payments", "order_items")])
 
+_UNTIL_CUT = "(SELECT * FROM cdc_messages WHERE epoch_us(\"timestamp\") < epoch_us(TIMESTAMP '2026-03-15'))"
+_AFTER_ONE_RUN = summary_sql(*[_current_from_messages(n, _UNTIL_CUT) for n in ("orders", "customers", "payments", "order_items")])
+
+# The summary rows that the second of these runs removes and adds.
+ORDER_SUMMARY_CHANGES_SQL = f"""WITH old AS ({_AFTER_ONE_RUN}), new AS ({ORDER_SUMMARY_AFTER_TWO_RUNS_SQL})
+SELECT 'insert' AS change, * FROM (FROM new EXCEPT ALL FROM old)
+UNION ALL SELECT 'delete' AS change, * FROM (FROM old EXCEPT ALL FROM new)"""
+
 # The order summary after applying the customers log to the customers table.
 ORDER_SUMMARY_AFTER_CUSTOMER_CHANGES_SQL = summary_sql(
     "cur_orders", f"({CUSTOMERS_AFTER_APPLY_SQL})", "cur_payments", "cur_order_items"

@@ -14,7 +14,7 @@ from lakeshift.operators.timeline import nearest
 from lakeshift.sources.concurrency import run_all
 from lakeshift.sources.messages import read_messages, table_path
 from lakeshift.sources.storage import CurrentTable, fresh_path, run_dir
-from lakeshift.spec import FOREIGN_KEYS, SHOP_TABLES, TableSpec
+from lakeshift.spec import FOREIGN_KEYS, ORDERS, SHOP_TABLES, TableSpec
 
 KEYS = ["table_name", "record_key"]
 EVENT = ["operation", "partition", "offset"]
@@ -106,6 +106,30 @@ def orphan_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("changes"), F.count_if("orphan").alias("orphans"))
 
 
+def stays(found: DataFrame, value: str) -> DataFrame:
+    """Successive row versions with an equal ``value``, each beginning when the one before ends, as one stay.
+
+    A gap between two versions ends the stay.  Returns ``record_key``, ``value``, ``entered_at``, ``left_at``
+    (null while the stay lasts) and ``versions``.
+    """
+    span = found.select("record_key", "valid_from", "valid_to", value, F.struct("valid_to", value).alias("_own"))
+    after = nearest(span, ["record_key"], ["valid_from"], "_own", "_last")
+    goes_on = F.col("_last").isNotNull() & F.col("_last.valid_to").eqNullSafe(F.col("valid_from")) & F.col(f"_last.{value}").eqNullSafe(F.col(value))
+    # A struct, since the first version may begin at no known time.
+    begun = after.withColumn("_begin", F.when(~goes_on, F.struct("valid_from"))).drop("_own", "_last")
+    dealt = nearest(begun, ["record_key"], ["valid_from"], "_begin", "_earlier").withColumn("_begin", F.coalesce("_begin", "_earlier"))
+    return dealt.groupBy("record_key", "_begin", value).agg(
+        F.max(F.struct("valid_from", "valid_to"))["valid_to"].alias("left_at"), F.count("*").alias("versions"),
+    ).select("record_key", value, F.col("_begin.valid_from").alias("entered_at"), "left_at", "versions")
+
+
+def order_status_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each order stayed in each status."""
+    events = decode_all_tables(read_messages(spark, table_path(data_dir, "cdc_messages")), [ORDERS])
+    found = versions(events.withColumn("status", F.col("after.status")), carry=("status",))
+    return stays(found, "status").withColumnRenamed("record_key", "order_id")
+
+
 def summary_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every order summary row, the events that set its order, customer, payment and items."""
     from lakeshift.plans.refresh import SUMMARY_TABLES, Refresh

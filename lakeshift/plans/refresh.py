@@ -81,23 +81,31 @@ class Refresh:
             new = messages.join(plan, ["topic", "partition"]).where(
                 (F.col("after").isNull() | (F.col("offset") > F.col("after"))) & (F.col("offset") <= F.col("upto"))).select(*messages.columns)
             self.logs.commit(decode_all_tables(new, self.specs).withColumn("processed_at", F.current_timestamp()), batch)
-        logged = self.logs.read_batch(spark, batch)
-        self.tables.apply(logged, batch)
-        if self.summary is not None:
-            self.summary.commit(self.order_summary(spark), batch)
+        self.apply(self.logs.read_batch(spark, batch), batch)
         self.done.commit(spark.createDataFrame([(run,)], self.done.schema), batch)
         return True
 
+    def apply(self, logged: DataFrame, batch: str) -> None:
+        """Apply the logged rows of one run to the tables and the summary; finished steps are left out."""
+        self.tables.apply(logged, batch)
+        if self.summary is not None:
+            self.summary.commit(self.order_summary(logged.sparkSession), batch)
+
     def order_summary(self, spark: SparkSession) -> DataFrame:
         """The order summary as the current tables give it."""
         return marts.order_summary(*[self.tables[name].read(spark) for name in SUMMARY_TABLES])
 
 
+def until(messages: DataFrame, cut: str) -> DataFrame:
+    """The messages that the broker received before ``cut`` (UTC)."""
+    return messages.where(F.unix_micros("timestamp") < F.unix_micros(F.lit(f"{cut}+00:00").cast("timestamp")))
+
+
 def incremental_refresh(spark: SparkSession, data_dir: str, cut: str = "2026-03-15 00:00:00") -> DataFrame:
     """The order summary after two runs: the messages up to ``cut`` (UTC), then those that came since."""
     messages = read_messages(spark, table_path(data_dir, "cdc_messages"))
     chain = Refresh(run_dir(spark, "refresh"))
-    chain.run(messages.where(F.unix_micros("timestamp") < F.unix_micros(F.lit(f"{cut}+00:00").cast("timestamp"))))
+    chain.run(until(messages, cut))
     chain.run(messages)
     return chain.summary.read(spark)
 

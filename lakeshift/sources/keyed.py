@@ -29,27 +29,21 @@ def is_live(operation: Column) -> Column:
     return operation.isin(*UPSERT_OPS)
 
 
-class KeyedTable(CurrentTable):
-    """A current-state table at ``path`` in ``buckets`` parts by key.
+class BucketedTable(CurrentTable):
+    """A table at ``path`` in ``buckets`` parts by a key; a commit replaces the parts that it holds rows of.
 
     Choose ``buckets`` so that one holds some 100 MB when the table is full-grown; it can't
     change later, since a key would then move to another bucket.
     """
 
-    def __init__(self, path: str, row: T.StructType, buckets: int = BUCKETS):
-        self.row, self.buckets = row, buckets
+    def __init__(self, path: str, stored: T.StructType, buckets: int = BUCKETS):
+        self.stored, self.buckets = stored, buckets
         self.part = f"bucket_of_{buckets}"
-        set_by = [T.StructField(f"_{n}", t) for n, t in zip(SET_BY, SET_BY_TYPES)]
-        super().__init__(path, T.StructType([*row.fields, *set_by, T.StructField(self.part, T.IntegerType())]), (self.part,))
+        super().__init__(path, T.StructType([*stored.fields, T.StructField(self.part, T.IntegerType())]), (self.part,))
 
     def bucket(self, key: str = "record_key") -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
-    def ensure(self, spark: SparkSession) -> None:
-        """Create the table empty when it does not exist: one file without rows, which holds the columns."""
-        if not self.exists(spark):
-            CurrentTable(self.path, self.schema).commit(spark.createDataFrame([], self.schema))
-
     def parts(self, spark: SparkSession) -> dict[int, str]:
         """Bucket -> folder of its newest committed content."""
         committed = {path: version for version, path in self._committed(spark).items()}
@@ -65,15 +59,31 @@ class KeyedTable(CurrentTable):
             newest[int(bucket)] = max(newest.get(int(bucket), (-1, "")), (version, folder))
         return {bucket: folder for bucket, (_, folder) in newest.items()}
 
+    def contents(self, spark: SparkSession, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The stored rows of the given buckets (default: all)."""
+        wanted = None if buckets is None else set(buckets)
+        folders = [folder for bucket, folder in sorted(self.parts(spark).items()) if wanted is None or bucket in wanted]
+        return spark.read.schema(self.stored).parquet(*folders) if folders else spark.createDataFrame([], self.stored)
+
+
+class KeyedTable(BucketedTable):
+    """A current-state table at ``path`` in ``buckets`` parts by record key."""
+
+    def __init__(self, path: str, row: T.StructType, buckets: int = BUCKETS):
+        self.row = row
+        set_by = [T.StructField(f"_{n}", t) for n, t in zip(SET_BY, SET_BY_TYPES)]
+        super().__init__(path, T.StructType([*row.fields, *set_by]), buckets)
+
+    def ensure(self, spark: SparkSession) -> None:
+        """Create the table empty when it does not exist: one file without rows, which holds the columns."""
+        if not self.exists(spark):
+            CurrentTable(self.path, self.schema).commit(spark.createDataFrame([], self.schema))
+
     def events(self, spark: SparkSession, buckets: Iterable[int] | None = None) -> DataFrame:
         """One row per key ever applied: ``SET_BY`` and ``row``, null for deleted keys."""
-        parts = self.parts(spark)
-        folders = [folder for bucket, folder in sorted(parts.items()) if buckets is None or bucket in set(buckets)]
-        stored = T.StructType([f for f in self.schema.fields if f.name != self.part])
-        rows = spark.read.schema(stored).parquet(*folders) if folders else spark.createDataFrame([], stored)
         row = f"named_struct({', '.join(f"'{c}', `{c}`" for c in self.row.names)})"
         live = ", ".join(f"'{op}'" for op in UPSERT_OPS)
-        return rows.selectExpr(*[f"_{n} AS {n}" for n in SET_BY], f"CASE WHEN _operation IN ({live}) THEN {row} END AS row")
+        return self.contents(spark, buckets).selectExpr(*[f"_{n} AS {n}" for n in SET_BY], f"CASE WHEN _operation IN ({live}) THEN {row} END AS row")
 
     def read(self, spark: SparkSession, version: int | None = None, event_time: bool = False) -> DataFrame:
         """The rows of the live keys; with ``event_time``, each with the time of the event that set it.

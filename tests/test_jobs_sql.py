@@ -6,17 +6,21 @@ import pytest
 from compare import assert_same_rows, duck_connection
 
 from lakeshift.plans import (
-    apply, audits, batches, bronze, gold, history, monitoring, quality, refresh, replay, silver, streams,
+    apply, audits, batches, bronze, erasure, gold, history, monitoring, quality, reconcile, refresh, replay, sales, silver, streams,
+    summary_changes,
 )
 from lakeshift.plans import apply_expected as AX
 from lakeshift.plans import audits_expected as AUX
 from lakeshift.plans import batches_expected as BX
 from lakeshift.plans import bronze_expected as BRX
+from lakeshift.plans import erasure_expected as EX
 from lakeshift.plans import gold_expected as GX
 from lakeshift.plans import history_expected as HX
 from lakeshift.plans import monitoring_expected as MX
 from lakeshift.plans import quality_expected as QX
+from lakeshift.plans import reconcile_expected as RCX
 from lakeshift.plans import replay_expected as RX
+from lakeshift.plans import sales_expected as SX
 from lakeshift.plans.expected_sql import current_table_sql
 from lakeshift.spec import SPECS
 
@@ -87,6 +91,12 @@ CASES = [
     (quality.quality_gate, QX.QUARANTINED_ROWS_SQL, None, ()),
     (gold.gold_customer_value, GX.CUSTOMER_VALUE_SQL, None, ()),
     (gold.gold_product_demand, GX.PRODUCT_DEMAND_SQL, None, ()),
+    (sales.gold_sales_cube, SX.SALES_CUBE_SQL, None, ()),
+    (sales.gold_orders_as_sold, SX.ORDERS_AS_SOLD_SQL, None, ()),
+    (history.order_status_stays, SX.STATUS_STAYS_SQL, None, ()),
+    (reconcile.snapshot_reconciliation, RCX.STATE_DIFFERENCES_SQL, None, ()),
+    (summary_changes.order_summary_changes, GX.ORDER_SUMMARY_CHANGES_SQL, None, ()),
+    (erasure.customer_erasure, EX.ERASED_LOG_SQL, None, ()),
 ]
 
 
