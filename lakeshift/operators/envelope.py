@@ -9,6 +9,7 @@ operators run unchanged on a batch DataFrame or a streaming one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +59,9 @@ def route_topics(
 
 
 # -- envelope parsing ---------------------------------------------------------
+_FRAME = f"frame_{uuid.uuid4().hex}"
+
+
 def _event_fields(row: T.StructType) -> list[T.StructField]:
     """The event's fields as they are parsed: text as variants, which keep the JSON type.
 
@@ -134,6 +138,23 @@ def typed_events(parsed: DataFrame, row: T.StructType, envelope: str) -> DataFra
     )
 
 
+def parse_framed(text: Column, schema: T.StructType) -> Column:
+    """``text`` parsed as the first of two array elements; :func:`sole_value` picks it in the next projection.
+
+    Spark's JSON functions stop reading after the first value.  In a frame whose name no message can
+    know, text behind the value breaks the array or moves the second element, so one parse also finds that.
+    """
+    element = T.StructType([*schema.fields, T.StructField(_FRAME, T.IntegerType())])
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_FRAME}":1}}]}}'))
+    return F.from_json(framed, T.StructType([T.StructField(_FRAME, T.ArrayType(element))]))
+
+
+def sole_value(framed: Column) -> Column:
+    """The value parsed by :func:`parse_framed`, null unless it was all of the text."""
+    values = framed.getField(_FRAME)
+    return F.when((F.size(values) == 2) & (F.get(values, F.lit(1)).getField(_FRAME) == 1), F.get(values, F.lit(0)))
+
+
 def parse_messages(messages: DataFrame, row: T.StructType, envelope: str = "auto", keep=("*",)) -> DataFrame:
     """Messages with their value parsed into ``before, after, op, ts_ms``.
 
@@ -141,9 +162,9 @@ def parse_messages(messages: DataFrame, row: T.StructType, envelope: str = "auto
     are dropped; an absent or mistyped field is null; a value that is not
     exactly one JSON text in UTF-8 gives nulls.  ``keep`` lists the message columns carried along.
     """
-    text = single_json(utf8_text("value"))
-    return typed_events(
-        messages.select(*keep, F.from_json(text, envelope_schema(row, envelope)).alias("_parsed")), row, envelope)
+    framed = messages.select(*keep, parse_framed(utf8_text("value"), envelope_schema(row, envelope)).alias("_framed"))
+    others = [c for c in framed.columns if c != "_framed"]
+    return typed_events(framed.select(*others, sole_value(F.col("_framed")).alias("_parsed")), row, envelope)
 
 
 def envelope_shape(text: Column, row: T.StructType) -> Column:

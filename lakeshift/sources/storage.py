@@ -58,11 +58,19 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``, in the form in which the pattern names its root."""
+    """The paths that match ``pattern``, in the form in which the pattern names its root.
+
+    They cross the JVM gateway as one text, since a table's history can match thousands.
+    """
     fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    if not found:
+        return []
+    jvm = spark.sparkContext._jvm
+    listed = jvm.org.apache.commons.lang3.ArrayUtils.toString(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))  # {a,b,...}
     root = pattern.split("*", 1)[0].rsplit("/", 1)[0]
-    depth = pattern[len(root):].count("/")
-    return [f"{root}/{'/'.join(str(s.getPath()).rsplit('/', depth)[1:])}" for s in (fs.globStatus(p) or [])]
+    full_root = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(root)).toString()
+    return [f"{root}/{name.rstrip(',')}" for name in listed[1:-1].split(f"{full_root}/")[1:]]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -114,9 +122,7 @@ class CurrentTable:
 
         One glob for the ``_SUCCESS`` markers finds every committed attempt.
         """
-        fs, pattern = _fs(spark, f"{self.path}/{VERSION_PREFIX}*/_SUCCESS")
-        statuses = fs.globStatus(pattern) or []
-        names = sorted(str(st.getPath().getParent().getName()) for st in statuses)
+        names = sorted(path.split("/")[-2] for path in glob_paths(spark, f"{self.path}/{VERSION_PREFIX}*/_SUCCESS"))
         out: dict[int, str] = {}
         for name in names:
             digits = name[len(VERSION_PREFIX):].split(".", 1)[0]

@@ -87,9 +87,11 @@ def test_text_fields_hold_only_json_strings(spark):
 def test_text_after_the_event_makes_it_broken(spark):
     # Made-up corruption: something follows a valid event.
     whole = event("c", customer(1))
-    msgs = messages_df(spark, [message(whole + tail, i) for i, tail in enumerate([" \n", " garbage", whole, "," + whole, "]", "}"])])
-    assert [r.operation for r in env.bronze_log(msgs, CUSTOMERS).orderBy("offset").collect()] == ["c"] + [None] * 5
-    assert {r.offset for r in env.broken_messages(msgs).collect()} == {1, 2, 3, 4, 5}
+    tails = [" \n", " garbage", whole, "," + whole, "]", "}"]
+    msgs = messages_df(spark, [message(whole + tail, i) for i, tail in enumerate([*tails, ",0] junk", '],"x":[0', "]} junk"])])
+    assert [r.operation for r in env.bronze_log(msgs, CUSTOMERS).orderBy("offset").collect()] == ["c"] + [None] * 8
+    assert {r.offset for r in env.broken_messages(msgs).collect()} == set(range(1, 9))
+    msgs = msgs.where(F.col("offset") < len(tails))
     peeked = env.event_peek(msgs, {"op": "$.payload.op"}).orderBy("offset").collect()
     assert [r.op for r in peeked] == ["c"] + [None] * 5
     shapes = env.decode_envelope(msgs, CUSTOMERS, with_shape=True).orderBy("offset").collect()
