@@ -1,8 +1,9 @@
 """URL filter: host and path rules, and gradient-boosted trees for the urls that no rule covers.
 
 The trees see only how a url is written: its length and depth, its digits and
-entropy, its parameters, and how often labelled urls with the same suffix are blocked.  Labelled
-urls are those that the rules decide, so the trees carry the rules' judgement over to the rest.
+entropy, its parameters, and how often labelled urls with the same suffix are blocked.  Where no
+labelled urls are given, the rules label them, and urls that no rule covers count as allowed:
+the trees then block only what is written like blocked urls far more than like those passed over.
 """
 
 from __future__ import annotations
@@ -110,7 +111,7 @@ def filter_urls(rows: DataFrame, rules: dict[str, str], train_rows: int = 20_000
     """``rows`` (url, ...) with ``host``, ``path``, ``rule`` and ``verdict``.
 
     The longest matching rule decides, and the trees decide where none matches.  They learn from
-    ``labelled`` (url, verdict), or without it from the urls that the rules decide.
+    ``labelled`` (url, verdict), or without it from ``rows``, blocked where a rule blocks them.
     A null url, or one without ``://``, has an empty host and path and is left to the
     trees.  Columns of those names are replaced, others kept; repeated rows get equal verdicts; no rows give no rows.
     """
@@ -118,7 +119,7 @@ def filter_urls(rows: DataFrame, rules: dict[str, str], train_rows: int = 20_000
     split = rows.select(F.struct(*kept).alias("row"), "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     ruled = split.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")]
-    known = ruled.where("rule is not null").select("url", by_rule.alias("verdict")) if labelled is None else labelled.select("url", "verdict")
+    known = ruled.select("url", F.coalesce(by_rule, F.lit(ALLOW)).alias("verdict")) if labelled is None else labelled.select("url", "verdict")
     judged = fit_urls(known, train_rows).judged(ruled)
     return judged.select("row.*", "host", "path", "rule", F.coalesce(by_rule, "tree_verdict").alias("verdict"))
 

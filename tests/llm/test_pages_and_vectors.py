@@ -81,6 +81,39 @@ def test_longest_rule_decides(spark):
     assert all(r.verdict in ("allow", "block") for r in got)
 
 
+def _decide(url):
+    """Host, path and rule of a url by plain text search."""
+    if url is None or "://" not in url:
+        return "", "", None
+    rest = url[url.index("://") + 3:]
+    rest = rest[:min([rest.index(c) for c in "?#" if c in rest], default=len(rest))]
+    host, slash, path = rest.partition("/")
+    host, path = "".join(c.lower() if "A" <= c <= "Z" else c for c in host), slash + path
+    fits = []
+    for rule in urls.RULES:
+        name, _, start = rule.partition("/")
+        if host.split(".")[-len(name.split(".")):] == name.split(".") and path.startswith("/" + start):
+            fits.append(rule)
+    return host, path, max(fits, key=len, default=None)
+
+
+def test_rules_match_a_plain_search(spark):
+    hosts = ["example.com", "WWW.example.com", "a.www.example.com", "badexample.com", "com", "x.net", "net", "É.net", "x.org", "", "net."]
+    ends = ["", "/", "/en/", "/en", "/EN/1", "/es/a?b=/fr/", "/fr/#x", "?/es/", "#/es/", "/es/http://a.com/en/", "/de/\n/es/"]
+    made = [start + host + end for start in ("http://", "\nx://", "://", "") for host in hosts for end in ends] + [None]
+    got = urls.filter_urls(spark.createDataFrame([(u,) for u in made], "url string"), urls.RULES).collect()
+    assert len(got) == len(made)
+    for r in got:
+        assert (r.host, r.path, r.rule) == _decide(r.url)
+        assert r.verdict == urls.RULES[r.rule] if r.rule else r.verdict in (urls.ALLOW, urls.BLOCK)
+
+
+def test_urls_without_a_rule_are_not_blocked_for_their_suffix(spark):
+    made = [(f"http://site{i % 7}.net/{lang}/{i}",) for i in range(400) for lang in ("es", "en", "de", "it")]
+    got = urls.filter_urls(spark.createDataFrame(made, "url string"), urls.RULES)
+    assert {(r.rule, r.verdict) for r in got.select("rule", "verdict").distinct().collect()} == {("net/es/", urls.BLOCK), (None, urls.ALLOW)}
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(40, 32))
