@@ -160,7 +160,9 @@ def parse_messages(messages: DataFrame, row: T.StructType, envelope: str = "auto
 
     Undeclared JSON fields (connector ``source`` metadata, extra image fields)
     are dropped; an absent or mistyped field is null; a value that is not
-    exactly one JSON text in UTF-8 gives nulls.  ``keep`` lists the message columns carried along.
+    exactly one JSON text in UTF-8 gives nulls.  In a session that turns
+    ``spark.sql.json.enablePartialResults`` off, one mistyped field gives nulls
+    for the whole event.  ``keep`` lists the message columns carried along.
     """
     framed = messages.select(*keep, parse_framed(utf8_text("value"), envelope_schema(row, envelope)).alias("_framed"))
     others = [c for c in framed.columns if c != "_framed"]
