@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.operators import envelope as env
 from lakeshift.operators.audits import redeliveries
-from lakeshift.sources.messages import read_change_log, read_messages, read_state, stream_messages, table_path
+from lakeshift.sources.messages import read_change_log, read_messages, read_state, stream_messages, stream_path, table_path
 from lakeshift.sources.storage import run_dir
 from lakeshift.spec import SHOP_TABLES, SPECS, TableSpec
 from lakeshift.streaming.bronze_stream import run_log_streams, start_log_stream
@@ -59,19 +59,19 @@ def bronze_all_tables_job(spark: SparkSession, messages_folder: str, log_root: s
 def bronze_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed change logs of the six tables from the raw messages, every message kept."""
     root = run_dir(spark, "bronze")
-    return bronze_all_tables_job(spark, data_dir, f"{root}/logs", f"{root}/checkpoints", "cdc_messages.parquet")
+    return bronze_all_tables_job(spark, stream_path(data_dir, "cdc_messages"), f"{root}/logs", f"{root}/checkpoints")
 
 
 def bronze_stream_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change-log streams of all tables as they run continuously, here until the messages are read."""
     root = run_dir(spark, "bronze_stream")
-    return bronze_all_tables_job(spark, data_dir, f"{root}/logs", f"{root}/checkpoints", "cdc_messages.parquet")
+    return bronze_all_tables_job(spark, stream_path(data_dir, "cdc_messages"), f"{root}/logs", f"{root}/checkpoints")
 
 
 def _single_log(spark: SparkSession, data_dir: str, name: str, bare: bool) -> DataFrame:
     root = run_dir(spark, f"bronze_{name}")
     q = start_log_stream(
-        stream_messages(spark, data_dir, "cdc_messages.parquet"), SPECS[name], f"{root}/log", f"{root}/checkpoint",
+        stream_messages(spark, stream_path(data_dir, "cdc_messages")), SPECS[name], f"{root}/log", f"{root}/checkpoint",
         bounded=True, bare=bare,
     )
     q.awaitTermination()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshift.plans import apply as customer_apply
-from lakeshift.sources.messages import stream_messages
+from lakeshift.sources.messages import stream_messages, stream_path
 from lakeshift.sources.storage import run_dir
 from lakeshift.streaming.bronze_stream import run_log_streams
 from lakeshift.streaming.silver_stream import run_customers_stream, run_silver_stream
@@ -27,12 +27,12 @@ def silver_stream_all_tables_job(spark: SparkSession, messages_folder: str, root
 
 def silver_stream_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six current-state tables kept by the Silver stream over the change logs."""
-    return silver_stream_all_tables_job(spark, data_dir, run_dir(spark, "silver_stream"), glob="cdc_messages.parquet")
+    return silver_stream_all_tables_job(spark, stream_path(data_dir, "cdc_messages"), run_dir(spark, "silver_stream"))
 
 
 def silver_stream_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers change log streamed into the current customers table."""
     target = customer_apply.load_target(spark, data_dir, "customers_stream")
-    run_customers_stream(spark, data_dir, target, f"{target.path}_checkpoint", customer_apply.apply_batch,
-                         glob="customer_log.parquet")
+    run_customers_stream(spark, stream_path(data_dir, "customer_log"), target, f"{target.path}_checkpoint",
+                         customer_apply.apply_batch)
     return target.read(spark)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import uuid
 
 from builders import customer, event, message, messages_df
@@ -152,3 +153,27 @@ def test_batch_jobs_run_again_on_the_same_target(spark):
         silver_all_tables_job(spark, f"{root}/inbox", f"{root}/current")
         assert read_current(spark, f"{root}/current/current/orders").count() == i
         assert order_summary_from_messages_job(spark, f"{root}/inbox", f"{root}/summary").count() == i
+
+
+def test_streams_read_a_table_kept_as_one_file_or_as_a_folder(spark):
+    from lakeshift.plans.apply import STATE_SCHEMA
+    from lakeshift.plans.bronze import bronze_all_tables
+    from lakeshift.plans.streams import silver_stream_customers
+
+    root = _root(spark)
+    messages_df(spark, [message(event("c", customer(i), ts=i), i) for i in (1, 2)]).repartition(2).write.parquet(f"{root}/cdc_messages.parquet")
+    assert bronze_all_tables(spark, root).count() == 2
+    log = run_log_streams(spark, lambda spec: stream_messages(spark, f"{root}/cdc_messages.parquet"), f"{root}/logs", f"{root}/ckpt", [CUSTOMERS])
+    spark.read.parquet(log["customers"]).repartition(2).write.parquet(f"{root}/customer_log.parquet")
+    spark.createDataFrame([], STATE_SCHEMA).write.parquet(f"{root}/cur_customers.parquet")
+    assert {r.customer_id for r in silver_stream_customers(spark, root).collect()} == {1, 2}
+
+    single = _root(spark)
+    for name in ("cdc_messages", "customer_log", "cur_customers"):
+        rows = spark.read.parquet(f"{root}/{name}.parquet").coalesce(1)
+        rows.write.parquet(f"{single}/parts/{name}")
+        part = next(n for n in list_dir(spark, f"{single}/parts/{name}") if n.startswith("part-"))
+        local = f"{single}/parts/{name}/{part}".removeprefix("file:")
+        shutil.copy(local, f"{single}/{name}.parquet".removeprefix("file:"))
+    assert bronze_all_tables(spark, single).count() == 2
+    assert {r.customer_id for r in silver_stream_customers(spark, single).collect()} == {1, 2}
