@@ -13,7 +13,7 @@ from lakeshift.operators.envelope import decode_all_tables, project_images
 from lakeshift.operators.timeline import nearest
 from lakeshift.sources.concurrency import run_all
 from lakeshift.sources.messages import read_messages, table_path
-from lakeshift.sources.storage import CurrentTable, fresh_path, run_dir
+from lakeshift.sources.storage import CurrentTable, fresh_path, run_dir, written_down
 from lakeshift.spec import FOREIGN_KEYS, ORDERS, SHOP_TABLES, TableSpec
 
 KEYS = ["table_name", "record_key"]
@@ -25,10 +25,10 @@ def versions(events: DataFrame, carry: tuple[str, ...] = ("after",)) -> DataFram
     """Every version of every row, with the time span [valid_from, valid_to) in which it held.
 
     ``events`` are keyed events of all tables.  Of events with one time only the last counts.  A version ends when the
-    next event of its key begins, whatever that does; the newest has no end.
+    next event of its key begins, whatever that does; the newest has no end.  The events are decoded once and written down.
     """
     counted = ch.latest_per_key(events, [*KEYS, "event_timestamp"], [*EVENT, *carry], order=("offset", "partition"), skip_null_keys=False)
-    counted = counted.where(F.col("record_key").isNotNull())
+    counted = written_down(counted, "counted_events").where(F.col("record_key").isNotNull())
     ends = nearest(counted, KEYS, ["event_timestamp"], "event_timestamp", "valid_to", later=True)
     return ends.where(F.col("operation").isin(*ch.UPSERT_OPS)).select(
         *KEYS, F.col("event_timestamp").alias("valid_from"), "valid_to", *EVENT, *carry)

@@ -56,3 +56,11 @@ def test_changed_source_columns_are_found(spark):
     missing = {("products", c, "missing"): 1 for c in ("product_name", "category", "price", "created_at", "updated_at")}
     assert got == missing | {("products", "stock", "mistyped"): 1, ("customers", "loyalty", "undeclared"): 1, ("customers", "city", "missing"): 1,
                              ("customers", "city", "mistyped"): 1, ("customers", "created_at", "mistyped"): 1, ("customers", "updated_at", "mistyped"): 1}
+
+
+def test_events_are_decoded_once_before_versions_are_searched(spark, capsys):
+    rows = [message(event("u", customer(1), ts=t), t) for t in (1, 2)]
+    found = versions(decode_all_tables(messages_df(spark, rows)))
+    found.explain()
+    assert "from_json" not in capsys.readouterr().out
+    assert sorted((r.valid_from, r.valid_to, r.after.city) for r in found.collect()) == [(1, 2, "Lund"), (2, None, "Lund")]
