@@ -26,11 +26,15 @@ def nearest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: s
     directed = [F.col(c).desc_nulls_last() if later else F.col(c).asc_nulls_first() for c in order]
     inside = Window.partitionBy(*keys, "_slice").orderBy(*directed).rowsBetween(Window.unboundedPreceding, -1)
 
+    # With a set number the partitions stay apart; merged by their compressed size, such rows make sorts of gigabytes.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sliced.repartition(partitions, *keys, "_slice")
+
     # The value nearest to the end of each slice that the search leaves it by.
     last = F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(value).alias("_value")))
     edges = sliced.groupBy(*keys, "_slice").agg((F.min if later else F.max)(last).getField("_value").alias("_edge"))
     beyond = Window.partitionBy(*keys).orderBy(F.desc("_slice") if later else F.asc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     carried = edges.select(*keys, "_slice", F.last("_edge", ignorenulls=True).over(beyond).alias("_carried"))
 
-    found = sliced.withColumn("_near", F.last(value, ignorenulls=True).over(inside)).join(carried, [*keys, "_slice"])
+    found = dealt.withColumn("_near", F.last(value, ignorenulls=True).over(inside)).join(carried, [*keys, "_slice"])
     return found.select(*rows.columns, F.coalesce("_near", "_carried").alias(name))

@@ -71,9 +71,10 @@ def orphan_changes(messages: DataFrame) -> DataFrame:
     ``orphan`` is true when the parent was absent at that time: deleted by its last event so far, or never seen.
     Copies of a message count once.
     """
-    # One digest stands for the message's bytes; the key's length keeps key and value apart.
-    length = F.coalesce(F.length("key").cast("string"), F.lit("none")).cast("binary")
-    copy = F.sha2(F.concat(length, F.lit(b":"), F.coalesce("key", F.lit(b"")), F.coalesce("value", F.lit(b""))), 256)
+    # One digest stands for the message's place and bytes; the lengths keep its parts apart.
+    parts = [F.col("topic").cast("binary"), F.col("partition").cast("string").cast("binary"), F.col("key"), F.col("value")]
+    lengths = F.concat_ws(",", *[F.coalesce(F.length(p).cast("string"), F.lit("none")) for p in parts]).cast("binary")
+    copy = F.unhex(F.sha2(F.concat(lengths, F.lit(b":"), *[F.coalesce(p, F.lit(b"")) for p in parts]), 256))
     events = decode_all_tables(messages.withColumn("copy", copy), keep=("copy",))
     reference = F.array(*[
         F.when((F.col("table_name") == spec.name) & F.col("operation").isin("c", "u"),
@@ -81,11 +82,13 @@ def orphan_changes(messages: DataFrame) -> DataFrame:
                         F.col("after").getField(fk.column).alias("record_key")))
         for spec in SHOP_TABLES for fk in FOREIGN_KEYS if fk in spec.foreign_keys
     ])
+    references = F.filter(reference, lambda r: r.isNotNull() & r["record_key"].isNotNull())
+    events = written_down(events.select(*KEYS, "event_timestamp", *EVENT, "copy", references.alias("references")), "references")
     nothing = F.lit(None)
-    changes = events.where(F.col("event_timestamp").isNotNull()).select(
-        "topic", "partition", "copy", "event_timestamp", F.explode(F.filter(reference, lambda r: r.isNotNull() & r["record_key"].isNotNull())).alias("r"))
-    children = changes.dropDuplicates(["topic", "partition", "copy", "r"]).select(
-        "r.constraint_name", "r.table_name", "r.record_key", "event_timestamp", F.lit(1).alias("child"), nothing.cast("boolean").alias("present"))
+    changes = events.where(F.col("event_timestamp").isNotNull()).select("copy", "event_timestamp", F.inline("references"))
+    # Dealt out first: nearly all messages differ, so a task that drops copies holds as many as it reads.
+    children = changes.repartition("copy").distinct().select(
+        "constraint_name", *KEYS, "event_timestamp", F.lit(1).alias("child"), nothing.cast("boolean").alias("present"))
     parents = ch.latest_per_key(
         events.where(F.col("table_name").isin(*{fk.parent for fk in FOREIGN_KEYS})), [*KEYS, "event_timestamp"], ["operation"],
         order=("offset", "partition"), skip_null_keys=False)

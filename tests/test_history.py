@@ -64,3 +64,14 @@ def test_events_are_decoded_once_before_versions_are_searched(spark, capsys):
     found.explain()
     assert "from_json" not in capsys.readouterr().out
     assert sorted((r.valid_from, r.valid_to, r.after.city) for r in found.collect()) == [(1, 2, "Lund"), (2, None, "Lund")]
+
+
+def test_a_history_stays_dealt_over_all_partitions(spark):
+    rows = spark.range(200).selectExpr("id % 20 AS k", "id AS t")
+    found = nearest(rows, ["k"], ["t"], "t", "before")
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_orphans_are_found_among_events_decoded_once(spark, capsys):
+    orphan_changes(messages_df(spark, [message(event("c", customer(1), ts=1), 1)])).explain()
+    assert "from_json" not in capsys.readouterr().out
