@@ -74,7 +74,9 @@ def batchwise_job(spark: SparkSession, messages_path: str, root: str, replay: bo
                   by_event_time: bool = False) -> ShopTables:
     """Apply the table-topic events day by day (UTC broker day) to empty tables."""
     events = stage_events(spark, messages_path, root)
-    return apply_in_batches(spark, events, ShopTables(f"{root}/current"), replay=replay, by_event_time=by_event_time)
+    tables = apply_in_batches(spark, events, ShopTables(f"{root}/current"), replay=replay, by_event_time=by_event_time)
+    tables.settle(spark)
+    return tables
 
 
 def silver_batchwise_late_events(spark: SparkSession, data_dir: str) -> DataFrame:

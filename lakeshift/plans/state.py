@@ -6,7 +6,6 @@ from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +13,7 @@ from pyspark.sql import types as T
 from lakeshift.operators import changes as ch
 from lakeshift.sources.concurrency import run_all
 from lakeshift.sources.keyed import BUCKETS, SET_BY, KeyedTable, is_live
-from lakeshift.sources.storage import CurrentTable
+from lakeshift.sources.storage import CurrentTable, written_down
 from lakeshift.spec import SHOP_TABLES, TableSpec
 
 STATE_KEYS = ["table_name", "record_key"]
@@ -63,28 +62,28 @@ class ShopTables:
         """
         spark = events.sparkSession
         self.ensure(spark)
-        # A lost cached block is computed again from the batch's own events.
-        won = batch_changes(events).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            bucket = next(iter(self.tables.values())).bucket()
-            counts = ch.change_counts(won.withColumn("bucket", bucket), ["table_name", "bucket"]).collect()  # tables times buckets
-            touched = defaultdict(list)
-            for r in counts:
-                if by_event_time or r.deletes + r.upserts:
-                    touched[r.table_name].append(r.bucket)
-
-            def merge(name: str) -> None:
-                image = ", ".join(f"'{c}', after.{c}" for c in self.specs[name].column_names)
-                own = won.where(F.col("table_name") == name).selectExpr(*SET_BY, f"if(after IS NULL, NULL, named_struct({image})) AS row")
-                self.tables[name].merge(own, batch, touched[name], by_event_time)
-
-            run_all([lambda n=name: merge(n) for name in self.tables if name in touched])
-            if counts:
-                names = sorted({r.table_name for r in counts})
-                report = [(n, *[sum(r[c] for r in counts if r.table_name == n) for c in ("deletes", "upserts", "ignored")], batch) for n in names]
-                self.reports.commit(spark.createDataFrame(report, REPORT_SCHEMA).coalesce(1), batch)
-        finally:
-            won.unpersist()
+        won = written_down(batch_changes(events), "winners", ("table_name",))
+        bucket = next(iter(self.tables.values())).bucket()
+        counts = ch.change_counts(won.withColumn("bucket", bucket), ["table_name", "bucket"]).collect()  # tables times buckets
+        touched = defaultdict(list)
+        for r in counts:
+            if by_event_time or r.deletes + r.upserts:
+                touched[r.table_name].append(r.bucket)
+
+        def merge(name: str) -> None:
+            image = ", ".join(f"'{c}', after.{c}" for c in self.specs[name].column_names)
+            own = won.where(F.col("table_name") == name).selectExpr(*SET_BY, f"if(after IS NULL, NULL, named_struct({image})) AS row")
+            self.tables[name].merge(own, batch, touched[name], by_event_time)
+
+        run_all([lambda n=name: merge(n) for name in self.tables if name in touched])
+        if counts:
+            names = sorted({r.table_name for r in counts})
+            report = [(n, *[sum(r[c] for r in counts if r.table_name == n) for c in ("deletes", "upserts", "ignored")], batch) for n in names]
+            self.reports.commit(spark.createDataFrame(report, REPORT_SCHEMA).coalesce(1), batch)
+
+    def settle(self, spark: SparkSession) -> None:
+        """Write what batches have added to the tables' parts into whole parts."""
+        run_all([lambda t=t: t.settle(spark) for t in self.tables.values()])
 
     def events(self, spark: SparkSession) -> DataFrame:
         """Per table and key ever seen, the event last applied and whether the key has a row."""

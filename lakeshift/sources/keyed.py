@@ -1,8 +1,8 @@
 """Current-state tables split by key, so that a batch rewrites only the parts it touches.
 
-A row belongs to one of a fixed number of buckets by the hash of its key.  A merge reads
-the buckets that the batch has keys in, applies the batch and commits just these
-buckets as the table's next version; readers take each bucket from the newest version that has it.
+A row belongs to one of a fixed number of buckets by the hash of its key.  A merge adds the
+batch's changes as a layer to the buckets that it has keys in, so its cost depends on the batch, not
+on the table; readers take each key from the layer that counts.  Now and then a bucket's layers are written as one.
 
 Deleted keys stay as rows without values.  They keep the time of the event that deleted
 them, which late events are compared with, and an emptied bucket needs no special case.
@@ -20,6 +20,10 @@ from lakeshift.operators.changes import DELETE_OP, UPSERT_OPS, WINNER_ORDER, lat
 from lakeshift.sources.storage import CurrentTable, glob_paths, resolve_current
 
 BUCKETS = 16
+# The kinds of layers of a part: all its keys, or a batch that counts by its place among batches or by event time.
+WHOLE, BY_BATCH, BY_TIME = "whole", "batch", "time"
+# A part with this many layers is written whole before the next one is added.
+MAX_LAYERS = 32
 # What is kept of the event that set a key's row, besides the row.
 SET_BY = ["record_key", "operation", "event_timestamp", "partition", "offset"]
 SET_BY_TYPES = [T.LongType(), T.StringType(), T.LongType(), T.IntegerType(), T.LongType()]
@@ -67,12 +71,50 @@ class BucketedTable(CurrentTable):
 
 
 class KeyedTable(BucketedTable):
-    """A current-state table at ``path`` in ``buckets`` parts by record key."""
+    """A current-state table at ``path`` in ``buckets`` parts by record key.
+
+    A part is one whole layer and the layers that later batches added to it.
+    """
 
     def __init__(self, path: str, row: T.StructType, buckets: int = BUCKETS):
         self.row = row
         set_by = [T.StructField(f"_{n}", t) for n, t in zip(SET_BY, SET_BY_TYPES)]
-        super().__init__(path, T.StructType([*row.fields, *set_by]), buckets)
+        super().__init__(path, T.StructType([*row.fields, *set_by, T.StructField("_rank", T.LongType())]), buckets)
+        self.schema = T.StructType([*self.schema.fields, T.StructField("_layer", T.StringType())])
+        self.partition_by = (self.part, "_layer")
+
+    def layers(self, spark: SparkSession) -> dict[int, list[tuple[str, str]]]:
+        """Bucket -> kind and folder of its newest whole layer and of those added since, oldest first."""
+        self.parts(spark)  # refuses a table with another number of buckets
+        committed = {path.rsplit("/", 1)[1] for path in self._committed(spark).values()}
+        found: dict[int, list[tuple[str, str]]] = {}
+        for folder in sorted(glob_paths(spark, f"{self.path}/v=*/{self.part}=*/_layer=*")):
+            attempt, bucket, kind = (name.split("=", 1)[1] for name in folder.rsplit("/", 3)[1:])
+            if f"v={attempt}" in committed:
+                added = [] if kind == WHOLE else found.get(int(bucket), [])
+                found[int(bucket)] = [*added, (kind, folder)]
+        return found
+
+    def contents(self, spark: SparkSession, buckets: Iterable[int] | None = None) -> DataFrame:
+        """One stored row per key of the given buckets (default: all)."""
+        wanted = None if buckets is None else set(buckets)
+        layers = [found for bucket, found in sorted(self.layers(spark).items()) if wanted is None or bucket in wanted]
+        if not layers:
+            return spark.createDataFrame([], self.stored)
+        rows = spark.read.schema(self.stored).parquet(*[folder for found in layers for _, folder in found])
+        if all(len(found) == 1 for found in layers):
+            return rows
+        order = ("_rank", *[f"_{n}" for n in WINNER_ORDER])
+        carried = [n for n in self.stored.names if n != "_record_key"]
+        return latest_per_key(rows, ["_record_key"], carried, order=order).select(*self.stored.names)
+
+    def settle(self, spark: SparkSession, buckets: Iterable[int] | None = None) -> None:
+        """Write the given buckets (default: all with several layers) as one whole layer each."""
+        wanted = None if buckets is None else set(buckets)
+        layered = [b for b, found in self.layers(spark).items() if (len(found) > 1 if wanted is None else b in wanted)]
+        if layered:
+            rows = self.contents(spark, layered).withColumn("_rank", F.lit(0).cast("long"))
+            self.commit(rows.withColumn(self.part, self.bucket("_record_key")).withColumn("_layer", F.lit(WHOLE)).repartition(self.part))
 
     def ensure(self, spark: SparkSession) -> None:
         """Create the table empty when it does not exist: one file without rows, which holds the columns."""
@@ -114,13 +156,15 @@ class KeyedTable(BucketedTable):
         touched = list(touched)
         if not touched:
             return False
-        columns = [*SET_BY, "row"]
-        both = self.events(spark, touched).selectExpr(*columns, "0 AS _new").union(changes.selectExpr(*columns, "1 AS _new"))
-        # Dealt by bucket, each task writes whole buckets and finds each key's events in one place.
-        dealt = both.withColumn(self.part, self.bucket()).repartition(self.part)
-        order = WINNER_ORDER if by_event_time else ("_new",)
-        last = latest_per_key(dealt, [self.part, "record_key"], [*SET_BY[1:], "row"], order=order)
-        return self.commit(last.selectExpr(self.part, *[f"{n} AS _{n}" for n in SET_BY], *[f"row.`{c}`" for c in self.row.names]), batch)
+        kind = BY_TIME if by_event_time else BY_BATCH
+        found = self.layers(spark)
+        # Event times decide only between layers that no order of batches has ranked.
+        full = [b for b in touched if len(found.get(b, [])) >= MAX_LAYERS or (by_event_time and BY_BATCH in dict(found.get(b, [])))]
+        self.settle(spark, full)
+        rank = 0 if by_event_time else self.next_version(spark) + 1
+        rows = changes.selectExpr(*[f"{n} AS _{n}" for n in SET_BY], *[f"row.`{c}`" for c in self.row.names])
+        rows = rows.withColumn("_rank", F.lit(rank).cast("long")).withColumn("_layer", F.lit(kind))
+        return self.commit(rows.withColumn(self.part, self.bucket("_record_key")).repartition(self.part), batch)
 
 
 def read_current(spark: SparkSession, location: str, event_time: bool = False) -> DataFrame:
@@ -133,6 +177,6 @@ def read_current(spark: SparkSession, location: str, event_time: bool = False) -
     stored = spark.read.parquet(split[0] if split else resolve_current(spark, location))
     if "_record_key" not in stored.columns:
         return stored
-    row = T.StructType([f for f in stored.schema if f.name not in {f"_{n}" for n in SET_BY} and not f.name.startswith("bucket_of_")])
+    row = T.StructType([f for f in stored.schema if f.name not in {f"_{n}" for n in [*SET_BY, "rank", "layer"]} and not f.name.startswith("bucket_of_")])
     part = split[0].rsplit("/", 1)[1].split("=")[0] if split else next(c for c in stored.columns if c.startswith("bucket_of_"))
     return KeyedTable(location, row, int(part.rsplit("_", 1)[1])).read(spark, event_time=event_time)

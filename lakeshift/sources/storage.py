@@ -214,14 +214,14 @@ def fresh_path(parent: str, name: str) -> str:
     return f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def written_down(rows: DataFrame, name: str) -> DataFrame:
+def written_down(rows: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """``rows`` written to a new folder of the shared root and read back.
 
     For results of costly expressions that a plan uses more than once.  A filter on the rows, also
     one that Spark derives from a join, then reads the result instead of repeating the expressions.
     """
     path = run_dir(rows.sparkSession, name)
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
