@@ -62,6 +62,8 @@ class ShopTables:
         """
         spark = events.sparkSession
         self.ensure(spark)
+        if self.reports.has_applied(spark, batch):  # written last
+            return
         won = written_down(batch_changes(events), "winners", ("table_name",))
         bucket = next(iter(self.tables.values())).bucket()
         counts = ch.change_counts(won.withColumn("bucket", bucket), ["table_name", "bucket"]).collect()  # tables times buckets
