@@ -88,3 +88,26 @@ def test_a_batch_writes_only_the_buckets_it_touches(spark):
     plain = CurrentTable(f"{table.path}-plain", CUSTOMERS.row_schema)
     plain.commit(table.read(spark))
     assert read_current(spark, plain.path).count() == 40 - len(keys)
+
+
+def test_a_batch_adds_to_a_part_without_writing_its_other_rows_again(spark, monkeypatch):
+    monkeypatch.setattr("lakeshift.sources.keyed.MAX_LAYERS", 3)
+    table = KeyedTable(f"{shared_root(spark)}/keyed-{uuid.uuid4().hex}", CUSTOMERS.row_schema, buckets=1)
+
+    def merge(batch, *rows, by_event_time=False):
+        fields = "record_key long, operation string, event_timestamp long, partition int, offset long"
+        changes = spark.createDataFrame([(k, op, t, 0, t, tuple(customer(k).values()) if op != "d" else None) for k, op, t in rows],
+                                        f"{fields}, row {CUSTOMERS.row_schema.simpleString()}")
+        table.merge(changes, batch, by_event_time=by_event_time)
+        return {r.record_key: (r.operation, r.event_timestamp) for r in table.events(spark).collect()}
+
+    merge("a", *[(k, "c", 5) for k in range(20)])
+    assert merge("b", (1, "u", 3))[1] == ("u", 3)  # a later batch counts, whatever its event time
+    assert table.read_batch(spark, "b").count() == 1
+    state = merge("c", (1, "d", 2), (2, "u", 4), (3, "u", 6), by_event_time=True)
+    assert (state[1], state[2], state[3]) == (("u", 3), ("c", 5), ("u", 6))
+    for i in range(4):
+        state = merge(f"d{i}", (4, "u", -i))
+    assert state[4] == ("u", -3) and len(state) == 20 and len(table.layers(spark)[0]) <= 3
+    table.settle(spark)
+    assert len(table.layers(spark)[0]) == 1 and table.read(spark).count() == 20
