@@ -62,18 +62,21 @@ def route_topics(
 _FRAME = f"frame_{uuid.uuid4().hex}"
 
 
-def _event_fields(row: T.StructType) -> list[T.StructField]:
+def _parsed_row(row: T.StructType) -> T.StructType:
+    return T.StructType([
+        T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType, True)
+        for f in row.fields
+    ])
+
+
+def _event_fields(row: T.StructType, before: T.StructType | None = None) -> list[T.StructField]:
     """The event's fields as they are parsed: text as variants, which keep the JSON type.
 
     Parsed as text, a number or an object would arrive as its JSON source.
     """
-    parsed_row = T.StructType([
-        T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType, True)
-        for f in row.fields
-    ])
     return [
-        T.StructField("before", parsed_row, True),
-        T.StructField("after", parsed_row, True),
+        T.StructField("before", _parsed_row(before or row), True),
+        T.StructField("after", _parsed_row(row), True),
         T.StructField("op", T.VariantType(), True),
         T.StructField("ts_ms", T.LongType(), True),
     ]
@@ -93,19 +96,20 @@ def _typed_image(image: Column, row: T.StructType) -> Column:
     return F.when(image.isNotNull(), F.struct(*fields))
 
 
-def envelope_schema(row: T.StructType, envelope: str = "auto") -> T.StructType:
+def envelope_schema(row: T.StructType, envelope: str = "auto", before: T.StructType | None = None) -> T.StructType:
     """The JSON schema to parse a message with, for one envelope shape.
 
     ``auto`` declares both the ``payload`` object and the top-level event
-    fields, so one parse serves both shapes.
+    fields, so one parse serves both shapes.  ``before`` are the fields wanted of the
+    before image (default: those of ``row``).
     """
-    event = T.StructType(_event_fields(row))
+    event = T.StructType(_event_fields(row, before))
     if envelope == "wrapped":
         return T.StructType([T.StructField("payload", event, True)])
     if envelope == "bare":
         return event
     if envelope == "auto":
-        return T.StructType([T.StructField("payload", event, True)] + _event_fields(row))
+        return T.StructType([T.StructField("payload", event, True)] + _event_fields(row, before))
     raise ValueError(f"envelope must be one of {ENVELOPES}, not {envelope!r}")
 
 
@@ -125,13 +129,13 @@ def event_fields(parsed: Column, envelope: str = "auto") -> dict[str, Column]:
     return {f: F.when(payload.isNotNull(), payload.getField(f)).otherwise(parsed.getField(f)) for f in names}
 
 
-def typed_events(parsed: DataFrame, row: T.StructType, envelope: str) -> DataFrame:
+def typed_events(parsed: DataFrame, row: T.StructType, envelope: str, before: T.StructType | None = None) -> DataFrame:
     """Replace the column ``_parsed`` by the typed event fields ``before, after, op, ts_ms``."""
     others = [c for c in parsed.columns if c != "_parsed"]
     picked = parsed.select(*others, *[v.alias(k) for k, v in event_fields(F.col("_parsed"), envelope).items()])
     return picked.select(
         *others,
-        _typed_image(F.col("before"), row).alias("before"),
+        _typed_image(F.col("before"), before or row).alias("before"),
         _typed_image(F.col("after"), row).alias("after"),
         _text(F.col("op")).alias("op"),
         "ts_ms",
@@ -155,18 +159,20 @@ def sole_value(framed: Column) -> Column:
     return F.when((F.size(values) == 2) & (F.get(values, F.lit(1)).getField(_FRAME) == 1), F.get(values, F.lit(0)))
 
 
-def parse_messages(messages: DataFrame, row: T.StructType, envelope: str = "auto", keep=("*",)) -> DataFrame:
+def parse_messages(messages: DataFrame, row: T.StructType, envelope: str = "auto", keep=("*",),
+                   before: T.StructType | None = None) -> DataFrame:
     """Messages with their value parsed into ``before, after, op, ts_ms``.
 
     Undeclared JSON fields (connector ``source`` metadata, extra image fields)
     are dropped; an absent or mistyped field is null; a value that is not
     exactly one JSON text in UTF-8 gives nulls.  In a session that turns
     ``spark.sql.json.enablePartialResults`` off, one mistyped field gives nulls
-    for the whole event.  ``keep`` lists the message columns carried along.
+    for the whole event.  ``keep`` lists the message columns carried along, ``before`` the
+    fields wanted of the before image (default: those of ``row``).
     """
-    framed = messages.select(*keep, parse_framed(utf8_text("value"), envelope_schema(row, envelope)).alias("_framed"))
+    framed = messages.select(*keep, parse_framed(utf8_text("value"), envelope_schema(row, envelope, before)).alias("_framed"))
     others = [c for c in framed.columns if c != "_framed"]
-    return typed_events(framed.select(*others, sole_value(F.col("_framed")).alias("_parsed")), row, envelope)
+    return typed_events(framed.select(*others, sole_value(F.col("_framed")).alias("_parsed")), row, envelope, before)
 
 
 def envelope_shape(text: Column, row: T.StructType) -> Column:
@@ -246,7 +252,7 @@ def project_images(image: Column, spec: TableSpec) -> Column:
 
 def decode_all_tables(
     messages: DataFrame, specs: Iterable[TableSpec] = SHOP_TABLES, prefix: str = "shopdb", schema: str = "public",
-    keep: tuple[str, ...] = (),
+    keep: tuple[str, ...] = (), before_keys_only: bool = False,
 ) -> DataFrame:
     """Decode the messages of every listed table with a single JSON parse.
 
@@ -256,11 +262,14 @@ def decode_all_tables(
     ``table_name, kafka_key, record_key, operation, event_timestamp, topic,
     partition, offset, kafka_timestamp, before, after`` where the images
     hold the union struct; use :func:`project_images` for a table's own row.
-    ``keep`` names further message columns to carry along.
+    ``keep`` names further message columns to carry along.  With ``before_keys_only`` the
+    before images hold the tables' key fields only, which takes about half the time.
     """
     specs = list(specs)
     routed = route_topics(messages, specs, prefix, schema)
-    events = parse_messages(routed, union_row_schema(specs), "auto")
+    row = union_row_schema(specs)
+    keys = T.StructType([f for f in row.fields if f.name in {s.key for s in specs}]) if before_keys_only else None
+    events = parse_messages(routed, row, "auto", before=keys)
     decoded = events.select(
         "table_name",
         bytes_to_text("key").alias("kafka_key"),

@@ -24,7 +24,7 @@ from lakeshift.operators.envelope import decode_all_tables
 from lakeshift.plans.silver import WINNER_COLUMNS
 from lakeshift.plans.state import STATE_KEYS, ShopTables
 from lakeshift.sources.messages import read_messages, table_path
-from lakeshift.sources.storage import fresh_path, run_dir
+from lakeshift.sources.storage import run_dir, written_down
 from lakeshift.spec import SHOP_TABLES
 
 MICROS_PER_DAY = 86_400_000_000
@@ -38,7 +38,7 @@ def utc_day(ts: F.Column) -> F.Column:
 def keyed_events(messages: DataFrame, specs=SHOP_TABLES) -> DataFrame:
     """Decoded events of all tables with their UTC broker day; events without a
     record key are dropped by the winner aggregation."""
-    return decode_all_tables(messages, specs).select(
+    return decode_all_tables(messages, specs, before_keys_only=True).select(
         *STATE_KEYS, *WINNER_COLUMNS, "after", utc_day(F.col("kafka_timestamp")).alias("batch_day")
     )
 
@@ -51,29 +51,25 @@ def apply_in_batches(spark: SparkSession, events: DataFrame, tables: ShopTables,
     a new one, so its batches are always applied.  With ``replay`` every batch is
     submitted a second time right after its commit, as a restart between a
     batch's write and its checkpoint would; the tables have applied it, so nothing changes.
+
+    The events are read once: the winners per key of all batches are stored first, apart for each
+    batch and table, since they don't depend on what the tables hold.
     """
     source = source or uuid.uuid4().hex
     tables.ensure(spark)
-    batches = [r[0] for r in events.select(batch_column).distinct().orderBy(batch_column).collect()]
-    for value in batches:
-        batch = events.filter(F.col(batch_column) == F.lit(value)).drop(batch_column)
+    stored_by = (batch_column, "table_name")
+    won = written_down(batch_winners(events, batch_column).hint("rebalance", *stored_by), "winners", stored_by)
+    for value in [r[0] for r in won.select(batch_column).distinct().orderBy(batch_column).collect()]:
+        batch = won.filter(F.col(batch_column) == F.lit(value)).drop(batch_column)
         for _ in range(2 if replay else 1):
-            tables.apply(batch, f"{source}/{value}", by_event_time)
+            tables.apply_winners(batch, f"{source}/{value}", by_event_time)
     return tables
 
 
-def stage_events(spark: SparkSession, messages_path: str, root: str) -> DataFrame:
-    """Decode the messages once into a day-partitioned event table and read it back."""
-    path = fresh_path(root, "events")
-    keyed_events(read_messages(spark, messages_path)).write.mode("errorifexists").partitionBy("batch_day").parquet(
-        path)
-    return spark.read.parquet(path)
-
-
 def batchwise_job(spark: SparkSession, messages_path: str, root: str, replay: bool = False,
                   by_event_time: bool = False) -> ShopTables:
     """Apply the table-topic events day by day (UTC broker day) to empty tables."""
-    events = stage_events(spark, messages_path, root)
+    events = keyed_events(read_messages(spark, messages_path))
     tables = apply_in_batches(spark, events, ShopTables(f"{root}/current"), replay=replay, by_event_time=by_event_time)
     tables.settle(spark)
     return tables

@@ -60,11 +60,18 @@ class ShopTables:
         Each table commits on its own.  A batch that comes again, because a run stopped half-way, is
         applied only where it is missing.
         """
-        spark = events.sparkSession
+        if not self.reports.has_applied(events.sparkSession, batch):  # written last
+            self.apply_winners(written_down(batch_changes(events), "winners", ("table_name",)), batch, by_event_time)
+
+    def apply_winners(self, won: DataFrame, batch: str, by_event_time: bool = False) -> None:
+        """:meth:`apply` for a batch already reduced to the winning event per table and key.
+
+        ``won`` is read several times, so it should be stored rows.
+        """
+        spark = won.sparkSession
         self.ensure(spark)
-        if self.reports.has_applied(spark, batch):  # written last
+        if self.reports.has_applied(spark, batch):
             return
-        won = written_down(batch_changes(events), "winners", ("table_name",))
         bucket = next(iter(self.tables.values())).bucket()
         counts = ch.change_counts(won.withColumn("bucket", bucket), ["table_name", "bucket"]).collect()  # tables times buckets
         touched = defaultdict(list)

@@ -104,17 +104,23 @@ class KeyedTable(BucketedTable):
         rows = spark.read.schema(self.stored).parquet(*[folder for found in layers for _, folder in found])
         if all(len(found) == 1 for found in layers):
             return rows
+        return self._newest(rows, ["_record_key"]).select(*self.stored.names)
+
+    def _newest(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Of the rows of several layers, the one that counts per key."""
         order = ("_rank", *[f"_{n}" for n in WINNER_ORDER])
-        carried = [n for n in self.stored.names if n != "_record_key"]
-        return latest_per_key(rows, ["_record_key"], carried, order=order).select(*self.stored.names)
+        return latest_per_key(rows, keys, [n for n in self.stored.names if n != "_record_key"], order=order)
 
     def settle(self, spark: SparkSession, buckets: Iterable[int] | None = None) -> None:
         """Write the given buckets (default: all with several layers) as one whole layer each."""
         wanted = None if buckets is None else set(buckets)
-        layered = [b for b, found in self.layers(spark).items() if (len(found) > 1 if wanted is None else b in wanted)]
+        layered = [found for b, found in self.layers(spark).items() if (len(found) > 1 if wanted is None else b in wanted)]
         if layered:
-            rows = self.contents(spark, layered).withColumn("_rank", F.lit(0).cast("long"))
-            self.commit(rows.withColumn(self.part, self.bucket("_record_key")).withColumn("_layer", F.lit(WHOLE)).repartition(self.part))
+            rows = spark.read.schema(self.stored).parquet(*[folder for found in layered for _, folder in found])
+            # Dealt out by part before the newest rows are found, so that they are written where they are; a key
+            # has at most one row a layer, so no key is frequent.
+            rows = self._newest(rows.withColumn(self.part, self.bucket("_record_key")).repartition(self.part), [self.part, "_record_key"])
+            self.commit(rows.withColumn("_rank", F.lit(0).cast("long")).withColumn("_layer", F.lit(WHOLE)))
 
     def ensure(self, spark: SparkSession) -> None:
         """Create the table empty when it does not exist: one file without rows, which holds the columns."""

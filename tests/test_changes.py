@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakeshift.operators import changes as ch
+from lakeshift.operators.envelope import decode_all_tables
 from lakeshift.plans import batches
 from lakeshift.plans.state import ShopTables, batch_changes
 from lakeshift.sources.storage import shared_root
-from lakeshift.spec import CUSTOMERS
+from lakeshift.spec import CUSTOMERS, SHOP_TABLES
 
 
 def _events(spark, specs):
@@ -78,6 +79,29 @@ def test_by_event_time_late_events_neither_revive_nor_overwrite(spark):
     assert _run(spark, [(9 - offset, *rest, offset) for _, *rest, offset in events], by_event_time=True) == want
 
 
+def test_events_are_read_once_for_all_batches(spark):
+    specs = [(i % 4, "u", i % 3, i, i) for i in range(1, 13)]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(batch):
+        read.add(1)
+        return batch
+
+    events = _events(spark, specs).withColumn("batch_day", counted(F.col("batch_day").cast("long")))
+    tables = ShopTables(f"{shared_root(spark)}/t-{uuid.uuid4().hex}", [CUSTOMERS], buckets=2)
+    batches.apply_in_batches(spark, events, tables, by_event_time=True)
+    assert {r.record_key: r.offset for r in tables.events(spark).collect()} == {0: 12, 1: 10, 2: 11}
+    assert read.value == len(specs)
+
+
+def test_keys_come_from_before_images_parsed_for_keys_only(spark):
+    rows = [message(event("d", None, customer(4)), 1), message(event("c", customer(5)), 2)]
+    decoded = decode_all_tables(messages_df(spark, rows), before_keys_only=True)
+    assert set(decoded.schema["before"].dataType.names) == {s.key for s in SHOP_TABLES}
+    assert sorted((r.record_key, r.after.city if r.after else None) for r in decoded.collect()) == [(4, None), (5, customer(5)["city"])]
+
+
 def test_null_key_is_dropped(spark):
     rows = [message(event("c", customer(None)), 1), message(event("c", customer(2)), 2)]
     won = batch_changes(batches.keyed_events(messages_df(spark, rows)).drop("batch_day"))
